@@ -1,0 +1,23 @@
+"""Folder-level forms of the four loaders (the typed tables, without writing them)."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cardmart.plans import inputs
+
+
+def load_card_txns_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inputs.credit(spark, source_dir)
+
+
+def load_card_holders_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inputs.customers(spark, source_dir)
+
+
+def load_branches_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inputs.branches(spark, source_dir)
+
+
+def load_loan_apps_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inputs.loans(spark, source_dir)
