@@ -280,3 +280,65 @@ def holder_type_pivot_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def holders_by_state_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return holders_by_state(inputs.customers(spark, source_dir))
+
+
+# ------------------------------------------------------------ ordered windows
+
+def card_latest_txns(ct: DataFrame, k: int = 5) -> DataFrame:
+    """The k newest transactions of every card (TIMEID, then TRANSACTION_ID, descending).
+
+    A row_number window with ``<= k``: Spark inserts a partial group limit
+    before the shuffle, so each map task forwards at most k rows per card and
+    the hot corporate card costs no more than any other.
+    """
+    w = Window.partitionBy("CUST_CC_NO").orderBy(
+        F.col("TIMEID").desc_nulls_last(), F.col("TRANSACTION_ID").desc_nulls_last())
+    ranked = ct.where(F.col("CUST_CC_NO").isNotNull()).withColumn("POSITION", F.row_number().over(w).cast("int"))
+    return ranked.where(F.col("POSITION") <= k).select(
+        "CUST_CC_NO", "POSITION", "TRANSACTION_ID", "TIMEID", "TRANSACTION_VALUE")
+
+
+def card_running_spend(ct: DataFrame) -> DataFrame:
+    """Each card's cumulative value after every dated transaction (TIMEID, then id).
+
+    Two levels keep any one card from landing in a single task: totals per
+    card and day (map-side combined) give each day's starting offset through
+    a window over at most one row per calendar day, and the running sum
+    within a day is a window partitioned by card and day.  NULL values are
+    skipped; the total stays NULL until a value is seen.
+    """
+    rows = ct.where(F.col("CUST_CC_NO").isNotNull() & F.col("TIMEID").isNotNull()).select(
+        "CUST_CC_NO", "TIMEID", "TRANSACTION_ID", "TRANSACTION_VALUE")
+    per_day = rows.groupBy("CUST_CC_NO", "TIMEID").agg(
+        F.sum("TRANSACTION_VALUE").alias("_day_sum"), F.count("TRANSACTION_VALUE").alias("_day_n"))
+    before = Window.partitionBy("CUST_CC_NO").orderBy("TIMEID").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.select("CUST_CC_NO", "TIMEID",
+                             F.sum("_day_sum").over(before).alias("_prev_sum"),
+                             F.sum("_day_n").over(before).alias("_prev_n"))
+    upto = Window.partitionBy("CUST_CC_NO", "TIMEID").orderBy("TRANSACTION_ID").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    within = rows.select("*", F.sum("TRANSACTION_VALUE").over(upto).alias("_run"),
+                         F.count("TRANSACTION_VALUE").over(upto).alias("_run_n"))
+    joined = within.join(offsets, ["CUST_CC_NO", "TIMEID"])
+    seen = F.coalesce(F.col("_prev_n"), F.lit(0)) + F.col("_run_n") > 0
+    total = F.when(seen, F.coalesce(F.col("_prev_sum"), F.lit(0)) + F.coalesce(F.col("_run"), F.lit(0)))
+    return joined.select("CUST_CC_NO", "TRANSACTION_ID", "TIMEID", "TRANSACTION_VALUE",
+                         total.cast(schemas.MONEY_SUM).alias("RUNNING_TOTAL"))
+
+
+def holder_running_spend(ct: DataFrame, ch: DataFrame) -> DataFrame:
+    """Each customer's cumulative spend after every transaction, through the card.
+
+    A customer holds one card, so the customer's running total is the card's;
+    holders of a shared card each get the card's rows.
+    """
+    return card_running_spend(ct).join(_holders(ch, "SSN"), "CUST_CC_NO").select(
+        "SSN", "TRANSACTION_ID", "TIMEID", "TRANSACTION_VALUE", "RUNNING_TOTAL")
+
+
+def card_latest_txns_job(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    return card_latest_txns(inputs.credit(spark, source_dir), k)
+
+
+def holder_running_spend_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return holder_running_spend(inputs.credit(spark, source_dir), inputs.customers(spark, source_dir))

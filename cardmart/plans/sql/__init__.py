@@ -14,7 +14,7 @@ import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-_ORDER = ["ct", "ch", "br", "la"]
+_ORDER = ["ct", "ch", "br", "la", "ed"]
 
 
 def available() -> list[str]:
