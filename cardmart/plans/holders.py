@@ -33,3 +33,30 @@ def rejected_holder_edits_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 def holder_edit_changes_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return holder_edit_changes(inputs.customers(spark, source_dir), inputs.edits(spark, source_dir))
+
+
+def holder_link_groups(ch: DataFrame) -> DataFrame:
+    """Households and duplicate identities: customers linked by a card or e-mail.
+
+    Two customers are linked when they share a non-null card number or the
+    same e-mail after trimming and lower-casing; groups are the connected
+    components.  GROUP_ID is the smallest SSN in the group.
+    """
+    from pyspark.sql import functions as F
+
+    from cardmart.functions.columns import strip_ws
+    from cardmart.operators.links import min_label_components
+
+    cards = ch.where(F.col("CREDIT_CARD_NO").isNotNull()).select(
+        F.col("SSN").alias("node"), F.concat(F.lit("card:"), "CREDIT_CARD_NO").alias("key"))
+    email = F.lower(strip_ws("CUST_EMAIL"))
+    mails = ch.where(F.col("CUST_EMAIL").isNotNull()).select(
+        F.col("SSN").alias("node"), F.concat(F.lit("mail:"), email).alias("key"))
+    labels = min_label_components(cards.unionByName(mails), ch.select(F.col("SSN").alias("node")))
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("GROUP_SIZE"))
+    return labels.join(sizes, "label").select(
+        F.col("node").alias("SSN"), F.col("label").alias("GROUP_ID"), "GROUP_SIZE")
+
+
+def holder_link_groups_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return holder_link_groups(inputs.customers(spark, source_dir))

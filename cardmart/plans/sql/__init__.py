@@ -33,6 +33,7 @@ def reference_sql(name: str) -> str:
     ctes = ",\n".join(f"{u} AS (\n{(_HERE / f'_{u}.sql').read_text().strip()}\n)"
                       for u in _ORDER if u in uses)
     body = body.strip()
-    if body[:4].upper() == "WITH":
-        return f"WITH {ctes},\n{body[4:].lstrip()}"
+    m = re.match(r"WITH(\s+RECURSIVE)?\s", body, re.IGNORECASE)
+    if m:
+        return f"WITH{m.group(1) or ''} {ctes},\n{body[m.end():]}"
     return f"WITH {ctes}\n{body}"
