@@ -13,10 +13,14 @@ from pyspark.sql.types import StructType
 from cardmart.operators.load import require_non_null
 from cardmart.schemas import required_fields
 
+# ISO-8601 instants with microseconds and offset, as the landing files carry them.
+JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 def scan_json_lines(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
     """Read JSON-lines files with ``schema``; any malformed line fails the job."""
-    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+    return (spark.read.schema(schema).option("mode", "FAILFAST")
+            .option("timestampFormat", JSON_TIMESTAMP).json(path))
 
 
 def enforce_schema(df: DataFrame, schema: StructType, table: str) -> DataFrame:
@@ -29,4 +33,4 @@ def enforce_schema(df: DataFrame, schema: StructType, table: str) -> DataFrame:
 
 def write_json_lines(df: DataFrame, path: str) -> None:
     """Write a table as JSON-lines files (timestamps keep their offset)."""
-    df.write.mode("overwrite").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path)
+    df.write.mode("errorifexists").option("timestampFormat", JSON_TIMESTAMP).json(path)
