@@ -19,7 +19,12 @@ from cardmart.functions.columns import date_key_to_date, is_calendar_date, pct_h
 from cardmart.operators.aggregates import category_share, rank_desc, top_n, totals_by
 from cardmart.plans import inputs
 
-MONTH = F.substring("TIMEID", 1, 6)
+
+
+def _month() -> F.Column:
+    """The yyyymm month of TIMEID."""
+    return F.substring("TIMEID", 1, 6)
+
 # The eight transaction types, as stored when clean.
 TXN_TYPES = ["Grocery", "Fuel", "Dining", "Travel", "Utilities", "Healthcare", "Education", "Entertainment"]
 
@@ -56,12 +61,12 @@ def all_state_totals(ct: DataFrame, br: DataFrame) -> DataFrame:
 def all_card_statements(ct: DataFrame) -> DataFrame:
     """Statement count and total for every card and month."""
     rows = ct.where(F.col("CUST_CC_NO").isNotNull() & F.col("TIMEID").isNotNull())
-    return totals_by(rows, "CUST_CC_NO", MONTH.alias("STATEMENT_MONTH"))
+    return totals_by(rows, "CUST_CC_NO", _month().alias("STATEMENT_MONTH"))
 
 
 def monthly_type_totals(ct: DataFrame) -> DataFrame:
     """Count and total per month (yyyymm) and exact transaction type."""
-    return totals_by(ct.where(F.col("TIMEID").isNotNull()), MONTH.alias("MONTH"), "TRANSACTION_TYPE")
+    return totals_by(ct.where(F.col("TIMEID").isNotNull()), _month().alias("MONTH"), "TRANSACTION_TYPE")
 
 
 def type_month_over_month(ct: DataFrame) -> DataFrame:
@@ -119,7 +124,7 @@ def txn_type_shares(ct: DataFrame) -> DataFrame:
 
 def top_months_by_volume(ct: DataFrame, n: int = 3) -> DataFrame:
     """The n months with the most transactions, ties to the earlier month."""
-    per_month = totals_by(ct.where(F.col("TIMEID").isNotNull()), MONTH.alias("MONTH"))
+    per_month = totals_by(ct.where(F.col("TIMEID").isNotNull()), _month().alias("MONTH"))
     top = top_n(per_month, n, [F.col("TRANSACTION_COUNT").desc(), F.col("MONTH").asc()])
     return top.select("RANK", "MONTH", "TRANSACTION_COUNT", "TOTAL_VALUE")
 
@@ -157,7 +162,7 @@ def state_branch_rollup(ct: DataFrame, br: DataFrame) -> DataFrame:
 
 def zip_month_totals(ct: DataFrame, ch: DataFrame) -> DataFrame:
     """Count and total per customer ZIP and month, every ZIP at once (through the card)."""
-    per_card = _per_card(ct.where(F.col("TIMEID").isNotNull()), MONTH.alias("MONTH"))
+    per_card = _per_card(ct.where(F.col("TIMEID").isNotNull()), _month().alias("MONTH"))
     holders = _holders(ch.where(F.col("CUST_ZIP").isNotNull()), "CUST_ZIP")
     return per_card.join(holders, "CUST_CC_NO").groupBy("CUST_ZIP", "MONTH").agg(
         F.sum("TRANSACTION_COUNT").cast("long").alias("TRANSACTION_COUNT"),
@@ -166,7 +171,7 @@ def zip_month_totals(ct: DataFrame, ch: DataFrame) -> DataFrame:
 
 def holder_monthly_spend(ct: DataFrame, ch: DataFrame) -> DataFrame:
     """Each customer's count and total per month, through the card."""
-    per_card = _per_card(ct.where(F.col("TIMEID").isNotNull()), MONTH.alias("MONTH"))
+    per_card = _per_card(ct.where(F.col("TIMEID").isNotNull()), _month().alias("MONTH"))
     return per_card.join(_holders(ch, "SSN"), "CUST_CC_NO").select(
         "SSN", "MONTH", "TRANSACTION_COUNT", "TOTAL_VALUE")
 

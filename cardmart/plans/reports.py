@@ -20,7 +20,6 @@ from cardmart.plans import inputs
 
 CREDIT_COLUMNS = schemas.column_names(schemas.CREDIT)
 LINE_COLUMNS = ["TRANSACTION_ID", "TRANSACTION_TYPE", "TRANSACTION_VALUE", "TIMEID"]
-NEWEST_FIRST = [F.col("TIMEID").desc_nulls_last(), F.col("TRANSACTION_ID").desc_nulls_last()]
 
 
 def _digits(value: str, length: int, what: str) -> str:
@@ -31,7 +30,7 @@ def _digits(value: str, length: int, what: str) -> str:
 
 def newest_first(df: DataFrame) -> DataFrame:
     """Order by TIMEID then TRANSACTION_ID, newest first, NULLs last."""
-    return df.orderBy(*NEWEST_FIRST)
+    return df.orderBy(F.col("TIMEID").desc_nulls_last(), F.col("TRANSACTION_ID").desc_nulls_last())
 
 
 def txns_by_zip_month(ct: DataFrame, ch: DataFrame, zip5: str, yyyymm: str) -> DataFrame:

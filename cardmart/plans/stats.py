@@ -42,8 +42,8 @@ def approx_value_quantiles_by_type(ct: DataFrame, accuracy: int = 10_000) -> Dat
                       F.col("_q")[2].alias("P99"))
 
 
-def approx_top_cards(ct: DataFrame, share: float = 0.01) -> DataFrame:
-    """Cards used in at least ``share`` of the rows with a card, with their counts.
+def approx_top_cards(ct: DataFrame, percent: int = 1) -> DataFrame:
+    """Cards used in at least ``percent`` % of the rows with a card, with their counts.
 
     Counts per card are exact (map-side combined, so the hot card is one row
     per map task); the total N is a single number brought to the driver.
@@ -51,7 +51,7 @@ def approx_top_cards(ct: DataFrame, share: float = 0.01) -> DataFrame:
     rows = ct.where(F.col("CUST_CC_NO").isNotNull()).select("CUST_CC_NO")
     n = rows.count()
     counts = rows.groupBy("CUST_CC_NO").agg(F.count(F.lit(1)).alias("EST_COUNT"))
-    return counts.where(F.col("EST_COUNT") >= F.lit(share * n))
+    return counts.where(F.col("EST_COUNT") * 100 >= F.lit(percent * n))
 
 
 def sample_txns_by_type(ct: DataFrame, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
