@@ -31,13 +31,14 @@ def strip_ws(col) -> Column:
 
 
 def read_int(col) -> Column:
-    """Read text as a 32-bit integer after stripping white space.
+    """Read text as a 32-bit integer, ignoring surrounding white space.
 
-    Anything that is not an optionally signed run of ASCII digits, or that
-    overflows, gives NULL in every ANSI mode.  One regular-expression pass.
+    Anything that is not an optionally signed run of ASCII digits ('7.0',
+    '2O18', '') or that overflows gives NULL in every ANSI mode.  A plain
+    ``try_cast`` does exactly that (it trims white space itself) and stays in
+    generated code, unlike a regular expression.
     """
-    digits = F.regexp_extract(_c(col), r"(?U)^\s*([+-]?[0-9]+)\s*\z", 1)
-    return digits.try_cast("int")
+    return _c(col).try_cast("int")
 
 
 def format_phone(col) -> Column:

@@ -59,9 +59,22 @@ def clean_credit(raw: DataFrame) -> DataFrame:
     )
 
 
+def latest_by_time(df: DataFrame, key: str, ts: str) -> DataFrame:
+    """Keep, for each ``key``, one row with the latest ``ts`` (rows tied on both are copies).
+
+    One shuffle on the key: the maximum per key comes from a window without
+    ordering, and the copies are then collapsed on the same partitioning.
+    Unlike a ranked window this needs no sort on the map side, which would
+    be wasted work on a nearly unique key.
+    """
+    newest = F.max(ts).over(Window.partitionBy(key))
+    return (df.withColumn("_newest", newest).where(F.col(ts) == F.col("_newest")).drop("_newest")
+            .dropDuplicates([key]))
+
+
 def latest_deliveries(raw: DataFrame) -> DataFrame:
     """One raw row per TRANSACTION_ID: the one delivered last (latest RECEIVED_AT)."""
-    return latest_per_key(raw, "TRANSACTION_ID", [F.col("RECEIVED_AT").desc()])
+    return latest_by_time(raw, "TRANSACTION_ID", "RECEIVED_AT")
 
 
 def load_card_txns(raw: DataFrame) -> DataFrame:
