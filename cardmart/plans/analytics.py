@@ -347,3 +347,18 @@ def card_latest_txns_job(spark: SparkSession, source_dir: str, k: int = 5) -> Da
 
 def holder_running_spend_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return holder_running_spend(inputs.credit(spark, source_dir), inputs.customers(spark, source_dir))
+
+
+def branch_monthly_totals(ct: DataFrame, br: DataFrame) -> DataFrame:
+    """Count and total per known branch and month, with the branch's state (branch trend report)."""
+    per = totals_by(ct.where(F.col("TIMEID").isNotNull()), "BRANCH_CODE", _month().alias("MONTH"))
+    return per.join(br.select("BRANCH_CODE", "BRANCH_STATE"), "BRANCH_CODE").select(
+        "BRANCH_CODE", "BRANCH_STATE", "MONTH", "TRANSACTION_COUNT", "TOTAL_VALUE")
+
+
+def card_running_spend_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return card_running_spend(inputs.credit(spark, source_dir))
+
+
+def branch_monthly_totals_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return branch_monthly_totals(inputs.credit(spark, source_dir), inputs.branches(spark, source_dir))
