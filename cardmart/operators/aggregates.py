@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardmart import schemas
 from cardmart.functions.columns import pct_half_up
+from cardmart.session import shared_root
 
 
 def count_and_total(df: DataFrame, value: str = "TRANSACTION_VALUE") -> DataFrame:
@@ -55,3 +56,32 @@ def rank_desc(df: DataFrame, value: str, rank_name: str = "RANK", partition: lis
     """Standard competition rank (1, 1, 3) by ``value`` descending."""
     w = Window.partitionBy(*(partition or [])).orderBy(F.col(value).desc())
     return df.withColumn(rank_name, F.rank().over(w).cast("int"))
+
+
+def rank_desc_within(df: DataFrame, group: str, value: str, rank_name: str = "RANK",
+                     partitions: int | None = None) -> DataFrame:
+    """Competition rank (1, 1, 3) of ``value`` descending within ``group``, skew-safe.
+
+    A plain window puts each group in one task, so a group holding a third
+    of all rows would sort a third of the data alone.  Instead rows are
+    range-partitioned on (group, value descending): a large group spreads
+    over many partitions, while equal keys stay in one.  Each partition ranks
+    its rows per group locally; the rows of the same group in earlier
+    partitions, which all have larger values, are counted from a small
+    per-partition summary and added as an offset.  The partitioned rows are
+    checkpointed so both uses see the same partition ids.
+    """
+    spark = df.sparkSession
+    shared_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(n, F.col(group).asc_nulls_first(), F.col(value).desc_nulls_last())
+              .withColumn("_part", F.spark_partition_id())
+              .checkpoint())
+    counts = ranged.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(F.col("_part").alias("_opart"), F.col(group).alias("_ogroup"),
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    local = Window.partitionBy("_part", group).orderBy(F.col(value).desc())
+    ranked = ranged.withColumn("_local", F.rank().over(local))
+    joined = ranked.join(offsets, (ranked["_part"] == offsets["_opart"]) & ranked[group].eqNullSafe(offsets["_ogroup"]))
+    return joined.select(*df.columns, (F.col("_local") + F.col("_offset")).cast("int").alias(rank_name))

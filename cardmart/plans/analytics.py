@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cardmart import schemas
 from cardmart.functions.columns import date_key_to_date, is_calendar_date, pct_half_up
-from cardmart.operators.aggregates import category_share, rank_desc, top_n, totals_by
+from cardmart.operators.aggregates import category_share, rank_desc, rank_desc_within, top_n, totals_by
 from cardmart.plans import inputs
 
 
@@ -188,9 +188,12 @@ def top_holders_by_spend(ct: DataFrame, ch: DataFrame, n: int = 10) -> DataFrame
 
 
 def holder_spend_rank_in_state(ct: DataFrame, ch: DataFrame) -> DataFrame:
-    """Rank customers by total spend within their state of residence (1, 1, 3)."""
+    """Rank customers by total spend within their state of residence (1, 1, 3).
+
+    A populous state is ranked across many tasks (see ``rank_desc_within``).
+    """
     totals = _holder_totals(ct, ch, "CUST_STATE").select("SSN", "CUST_STATE", "TOTAL_VALUE")
-    return rank_desc(totals, "TOTAL_VALUE", "STATE_RANK", partition=["CUST_STATE"])
+    return rank_desc_within(totals, "CUST_STATE", "TOTAL_VALUE", "STATE_RANK")
 
 
 def holder_type_pivot(ct: DataFrame, ch: DataFrame) -> DataFrame:

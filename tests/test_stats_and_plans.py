@@ -106,3 +106,19 @@ def test_customer_listing_broadcasts_the_single_card(spark):
 def test_no_python_in_the_plan(spark, job):
     plan = plan_text(job(spark, data_dir("sf0.001")))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_rank_within_a_hot_group_matches_a_plain_window(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from cardmart.operators.aggregates import rank_desc_within
+
+    rnd = random.Random(1)
+    # One group holds a third of the rows; ties and a NULL group included.
+    rows = [("A" if i % 3 == 0 else rnd.choice(["B", "C", None]), float(rnd.randint(0, 50))) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = sorted(map(tuple, rank_desc_within(df, "g", "v", "r", partitions=7).collect()), key=str)
+    expected = df.withColumn("r", F.rank().over(Window.partitionBy("g").orderBy(F.desc("v"))))
+    assert got == sorted(map(tuple, expected.collect()), key=str)
