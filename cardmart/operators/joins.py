@@ -11,6 +11,20 @@ from cardmart.session import shared_root
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+def checked_side(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
+    """Materialize a join side once and say whether it is small enough to broadcast.
+
+    Returns the checkpointed side (hinted for broadcast when it holds at most
+    ``max_rows`` rows) and that verdict, so a caller can pick another plan
+    for a large side.
+    """
+    shared_root(side.sparkSession)
+    saved = side.checkpoint(eager=True)
+    if saved.count() <= max_rows:
+        return F.broadcast(saved), True
+    return saved, False
+
+
 def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Materialize a side expected to be small; broadcast it only if it is.
 
@@ -19,8 +33,4 @@ def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> D
     at most ``max_rows`` rows.  Otherwise it is returned as is and Spark plans
     a shuffle join (adaptive execution still splits skewed partitions).
     """
-    shared_root(side.sparkSession)
-    saved = side.checkpoint(eager=True)
-    if saved.count() <= max_rows:
-        return F.broadcast(saved)
-    return saved
+    return checked_side(side, max_rows)[0]

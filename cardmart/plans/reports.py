@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from cardmart import schemas
 from cardmart.operators.aggregates import count_and_total
 from cardmart.operators.joins import broadcast_if_small
+from cardmart.functions.columns import build_date_key
 from cardmart.plans import inputs
+from cardmart.session import shared_root
 
 CREDIT_COLUMNS = schemas.column_names(schemas.CREDIT)
 LINE_COLUMNS = ["TRANSACTION_ID", "TRANSACTION_TYPE", "TRANSACTION_VALUE", "TIMEID"]
@@ -33,7 +35,14 @@ def newest_first(df: DataFrame) -> DataFrame:
     return df.orderBy(F.col("TIMEID").desc_nulls_last(), F.col("TRANSACTION_ID").desc_nulls_last())
 
 
-def txns_by_zip_month(ct: DataFrame, ch: DataFrame, zip5: str, yyyymm: str) -> DataFrame:
+def zip_holders(ch: DataFrame, zip5: str) -> DataFrame:
+    """Cards of the customers living in a ZIP (one row per holder), checked for broadcast."""
+    holders = ch.where(F.col("CUST_ZIP") == F.lit(zip5)).select(F.col("CREDIT_CARD_NO").alias("CUST_CC_NO"))
+    return broadcast_if_small(holders)
+
+
+def txns_by_zip_month(ct: DataFrame, ch: DataFrame, zip5: str, yyyymm: str,
+                      holders: DataFrame | None = None) -> DataFrame:
     """One month's transactions made with cards of customers living in a ZIP.
 
     Joined through the card, so a card with two holders in the ZIP lists
@@ -41,9 +50,9 @@ def txns_by_zip_month(ct: DataFrame, ch: DataFrame, zip5: str, yyyymm: str) -> D
     """
     _digits(zip5, 5, "zip")
     _digits(yyyymm, 6, "month")
-    holders = ch.where(F.col("CUST_ZIP") == F.lit(zip5)).select(F.col("CREDIT_CARD_NO").alias("CUST_CC_NO"))
+    holders = holders if holders is not None else zip_holders(ch, zip5)
     month = ct.where(F.col("TIMEID").startswith(yyyymm))
-    return newest_first(month.join(broadcast_if_small(holders), "CUST_CC_NO").select(*CREDIT_COLUMNS))
+    return newest_first(month.join(holders, "CUST_CC_NO").select(*CREDIT_COLUMNS))
 
 
 def newest_txns_by_zip(ct: DataFrame, ch: DataFrame, zip5: str, yyyymm: str, n: int = 20) -> DataFrame:
@@ -101,6 +110,9 @@ def monthly_card_statement(ct: DataFrame, card: str, yyyymm: str) -> DataFrame:
     _digits(card, 16, "card")
     _digits(yyyymm, 6, "month")
     lines = ct.where((F.col("CUST_CC_NO") == F.lit(card)) & F.col("TIMEID").startswith(yyyymm))
+    # The lines feed both the totals and the listing: materialize them once.
+    shared_root(ct.sparkSession)
+    lines = lines.checkpoint(eager=True)
     # One card: the totals side is a single row, so broadcasting it is bounded.
     totals = lines.groupBy("CUST_CC_NO").agg(
         F.count(F.lit(1)).alias("TRANSACTION_COUNT"),
@@ -124,15 +136,33 @@ def holder_txns_between(ct: DataFrame, ch: DataFrame, ssn: str, start: str, end:
 # ------------------------------------------------------------ folder-level jobs
 # Default arguments are example values; callers pass their own.
 
+def _delivered_in_month(yyyymm: str) -> F.Column:
+    return build_date_key("YEAR", "MONTH", "DAY").startswith(yyyymm)
+
+
+def _zip_month_inputs(spark: SparkSession, source_dir: str, zip5: str, yyyymm: str):
+    _digits(zip5, 5, "zip")
+    _digits(yyyymm, 6, "month")
+    ch = inputs.customers(spark, source_dir)
+    holders = zip_holders(ch, zip5)
+    cards = [r[0] for r in holders.select("CUST_CC_NO").distinct().limit(10_001).collect()]
+    if len(cards) <= 10_000:
+        ct = inputs.credit_matching(spark, source_dir, F.col("CREDIT_CARD_NO").isin(cards) & _delivered_in_month(yyyymm))
+    else:
+        ct = inputs.credit(spark, source_dir)
+    return ct, ch, holders
+
+
 def txns_by_zip_month_job(spark: SparkSession, source_dir: str, zip5: str = "34675",
                           yyyymm: str = "201712") -> DataFrame:
-    return txns_by_zip_month(inputs.credit(spark, source_dir), inputs.customers(spark, source_dir), zip5, yyyymm)
+    ct, ch, holders = _zip_month_inputs(spark, source_dir, zip5, yyyymm)
+    return txns_by_zip_month(ct, ch, zip5, yyyymm, holders)
 
 
 def newest_txns_by_zip_job(spark: SparkSession, source_dir: str, zip5: str = "34675",
                            yyyymm: str = "201712", n: int = 20) -> DataFrame:
-    return newest_txns_by_zip(inputs.credit(spark, source_dir), inputs.customers(spark, source_dir),
-                              zip5, yyyymm, n)
+    ct, ch, holders = _zip_month_inputs(spark, source_dir, zip5, yyyymm)
+    return txns_by_zip_month(ct, ch, zip5, yyyymm, holders).limit(n)
 
 
 def totals_by_type_job(spark: SparkSession, source_dir: str, txn_type: str = "grocery") -> DataFrame:
@@ -149,10 +179,18 @@ def holder_lookup_job(spark: SparkSession, source_dir: str, ssn: str = "10077700
 
 def monthly_card_statement_job(spark: SparkSession, source_dir: str, card: str = "4990534748853624",
                                yyyymm: str = "201712") -> DataFrame:
-    return monthly_card_statement(inputs.credit(spark, source_dir), card, yyyymm)
+    _digits(card, 16, "card")
+    _digits(yyyymm, 6, "month")
+    delivered = (F.col("CREDIT_CARD_NO") == F.lit(card)) & _delivered_in_month(yyyymm)
+    return monthly_card_statement(inputs.credit_matching(spark, source_dir, delivered), card, yyyymm)
 
 
 def holder_txns_between_job(spark: SparkSession, source_dir: str, ssn: str = "100777001",
                             start: str = "20171201", end: str = "20180131") -> DataFrame:
-    return holder_txns_between(inputs.credit(spark, source_dir), inputs.customers(spark, source_dir),
-                               ssn, start, end)
+    _digits(ssn, 9, "ssn")
+    ch = inputs.customers(spark, source_dir)
+    # One customer holds one card: bring that single value to the driver.
+    found = ch.where(F.col("SSN") == F.lit(int(ssn))).select("CREDIT_CARD_NO").first()
+    card = found[0] if found else None
+    delivered = (F.col("CREDIT_CARD_NO") == F.lit(card)) & build_date_key("YEAR", "MONTH", "DAY").between(start, end)
+    return holder_txns_between(inputs.credit_matching(spark, source_dir, delivered), ch, ssn, start, end)
