@@ -120,3 +120,17 @@ def edit_changes(customers: DataFrame, edits: DataFrame) -> DataFrame:
         old_value = F.when(F.col("FIELD") == f, F.col(f)).otherwise(old_value)
     out = joined.select("SSN", "FIELD", old_value.alias("OLD_VALUE"), F.col("NEW_VALUE"), "LAST_SEQ")
     return out.where(~F.col("OLD_VALUE").eqNullSafe(F.col("NEW_VALUE")))
+
+
+def update_customer(customers: DataFrame, ssn: str, field: str, value: str | None,
+                    value2: str | None = None) -> DataFrame:
+    """Apply one typed edit (the single-customer form of :func:`apply_edits`).
+
+    ``field`` is one of :data:`EDITABLE_FIELDS`; for FULL_STREET_ADDRESS,
+    ``value`` is the house number and ``value2`` the street.  An invalid
+    edit or an unknown SSN leaves the table unchanged.
+    """
+    spark = customers.sparkSession
+    edit = spark.createDataFrame([(1, ssn, field, value, value2)],
+                                 "SEQ long, SSN string, FIELD string, VALUE string, VALUE2 string")
+    return apply_edits(customers, edit)

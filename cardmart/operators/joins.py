@@ -34,3 +34,23 @@ def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> D
     a shuffle join (adaptive execution still splits skewed partitions).
     """
     return checked_side(side, max_rows)[0]
+
+
+def join_credit_customer(ct: DataFrame, ch: DataFrame) -> DataFrame:
+    """Transactions with their card holders (inner join on the card number).
+
+    Unowned and NULL cards drop out; a card with two holders gives one row
+    per holder.  Adaptive execution splits the partition of a very busy card.
+    For totals per customer, reduce the transactions per card first.
+    """
+    holders = ch.withColumnRenamed("CREDIT_CARD_NO", "CUST_CC_NO")
+    return ct.join(holders, "CUST_CC_NO", "inner")
+
+
+def join_credit_branch(ct: DataFrame, br: DataFrame, max_branches: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Transactions with their branch (inner join on BRANCH_CODE; unknown codes drop out).
+
+    The branch table is broadcast after its size has been checked.
+    """
+    branches = br.withColumnRenamed("LAST_UPDATED", "BRANCH_LAST_UPDATED")
+    return ct.join(broadcast_if_small(branches, max_branches), "BRANCH_CODE", "inner")

@@ -30,6 +30,16 @@ def _digits(value: str, length: int, what: str) -> str:
     return value
 
 
+def filter_month(df: DataFrame, yyyymm: str) -> DataFrame:
+    """Rows whose TIMEID falls in a month (a prefix test, pushed down where possible)."""
+    return df.where(F.col("TIMEID").startswith(_digits(yyyymm, 6, "month")))
+
+
+def filter_date_range(df: DataFrame, start: str, end: str) -> DataFrame:
+    """Rows with start <= TIMEID <= end, compared as text; reversed bounds give no rows."""
+    return df.where(F.col("TIMEID").between(_digits(start, 8, "start"), _digits(end, 8, "end")))
+
+
 def newest_first(df: DataFrame) -> DataFrame:
     """Order by TIMEID then TRANSACTION_ID, newest first, NULLs last."""
     return df.orderBy(F.col("TIMEID").desc_nulls_last(), F.col("TRANSACTION_ID").desc_nulls_last())
@@ -51,8 +61,7 @@ def txns_by_zip_month(ct: DataFrame, ch: DataFrame, zip5: str, yyyymm: str,
     _digits(zip5, 5, "zip")
     _digits(yyyymm, 6, "month")
     holders = holders if holders is not None else zip_holders(ch, zip5)
-    month = ct.where(F.col("TIMEID").startswith(yyyymm))
-    return newest_first(month.join(holders, "CUST_CC_NO").select(*CREDIT_COLUMNS))
+    return newest_first(filter_month(ct, yyyymm).join(holders, "CUST_CC_NO").select(*CREDIT_COLUMNS))
 
 
 def newest_txns_by_zip(ct: DataFrame, ch: DataFrame, zip5: str, yyyymm: str, n: int = 20) -> DataFrame:
@@ -129,7 +138,7 @@ def holder_txns_between(ct: DataFrame, ch: DataFrame, ssn: str, start: str, end:
     _digits(end, 8, "end")
     # CH has one row per SSN, so this side holds at most one card.
     card = ch.where(F.col("SSN") == F.lit(int(ssn))).select(F.col("CREDIT_CARD_NO").alias("CUST_CC_NO"))
-    rows = ct.where(F.col("TIMEID").between(start, end))
+    rows = filter_date_range(ct, start, end)
     return newest_first(rows.join(F.broadcast(card), "CUST_CC_NO").select(*LINE_COLUMNS))
 
 

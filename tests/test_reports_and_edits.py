@@ -149,3 +149,16 @@ def test_batch_equals_one_at_a_time_and_is_idempotent(spark, ch, edits):
     key = F.col("SSN")
     assert sorted(once.orderBy(key).collect()) == sorted(twice.orderBy(key).collect())
     assert sorted(once.orderBy(key).collect()) == sorted(stepwise.orderBy(key).collect())
+
+
+def test_single_edit_and_joins(spark, ct, ch):
+    from cardmart.operators.edits import update_customer
+    from cardmart.operators.joins import join_credit_customer
+
+    updated = update_customer(ch, " 900000002 ", "CUST_STATE", " ca ")
+    assert updated.where("SSN = 900000002").first()["CUST_STATE"] == "CA"
+    unchanged = update_customer(ch, "900000002", "CUST_STATE", "C4")
+    assert unchanged.where("SSN = 900000002").first()["CUST_STATE"] == "NV"
+    joined = join_credit_customer(ct, ch)
+    # Card ...0002 has two holders: rows 4 and 6 each appear twice; row 5 has no card.
+    assert sorted(r["TRANSACTION_ID"] for r in joined.collect()) == [1, 2, 3, 4, 4, 6, 6]
