@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from cardmart import schemas
 from cardmart.functions.columns import build_date_key, date_key_to_date, is_calendar_date, to_money, utc_date
 from cardmart.operators import load
+from cardmart.operators.joins import checked_side
 from cardmart.operators.quality import txn_quarantine_reason
 from cardmart.streaming.state import BatchVersions, batch_log_path, read_log
 
@@ -58,9 +59,14 @@ class DeliveryLog:
         self.root = root.rstrip("/")
 
     def previous(self, batch_id: int, ids: DataFrame) -> DataFrame:
-        """For the given ids, the latest delivery recorded by earlier batches."""
+        """For the given ids, the latest delivery recorded by earlier batches.
+
+        A micro-batch's ids are usually few: after a size check they are
+        broadcast, so the log is only scanned, not shuffled.
+        """
         earlier = read_log(self.spark, self.root, RAW, before=batch_id).select(*RAW_COLUMNS)
-        return load.latest_deliveries(earlier.join(ids, "TRANSACTION_ID", "left_semi"))
+        wanted, _ = checked_side(ids)
+        return load.latest_deliveries(earlier.join(wanted, "TRANSACTION_ID", "left_semi"))
 
     def append(self, batch_id: int, latest: DataFrame) -> None:
         latest.select(*RAW_COLUMNS).write.mode("overwrite").parquet(batch_log_path(self.root, batch_id))
