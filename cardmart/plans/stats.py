@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardmart import schemas
 from cardmart.operators.stats import median_and_mad
 from cardmart.plans import inputs
+from cardmart.session import shared_root
 
 
 def txn_value_outliers(ct: DataFrame, threshold: int = 10) -> DataFrame:
@@ -46,11 +47,13 @@ def approx_top_cards(ct: DataFrame, percent: int = 1) -> DataFrame:
     """Cards used in at least ``percent`` % of the rows with a card, with their counts.
 
     Counts per card are exact (map-side combined, so the hot card is one row
-    per map task); the total N is a single number brought to the driver.
+    per map task).  They are checkpointed once; the total N is their sum, a
+    single number brought to the driver, so the transactions are read once.
     """
-    rows = ct.where(F.col("CUST_CC_NO").isNotNull()).select("CUST_CC_NO")
-    n = rows.count()
-    counts = rows.groupBy("CUST_CC_NO").agg(F.count(F.lit(1)).alias("EST_COUNT"))
+    shared_root(ct.sparkSession)
+    counts = (ct.where(F.col("CUST_CC_NO").isNotNull()).groupBy("CUST_CC_NO")
+              .agg(F.count(F.lit(1)).alias("EST_COUNT")).checkpoint())
+    n = counts.agg(F.sum("EST_COUNT")).first()[0] or 0
     return counts.where(F.col("EST_COUNT") * 100 >= F.lit(percent * n))
 
 
