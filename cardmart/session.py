@@ -7,7 +7,6 @@ folder that the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -56,14 +55,3 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return path
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True if a file or folder exists at ``path`` (any Hadoop filesystem)."""
-    lp = local_path(path)
-    if lp is not None:
-        return os.path.exists(lp)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)

@@ -162,3 +162,13 @@ def test_single_edit_and_joins(spark, ct, ch):
     joined = join_credit_customer(ct, ch)
     # Card ...0002 has two holders: rows 4 and 6 each appear twice; row 5 has no card.
     assert sorted(r["TRANSACTION_ID"] for r in joined.collect()) == [1, 2, 3, 4, 4, 6, 6]
+
+
+def test_branch_join_drops_unknown_codes(spark, ct):
+    from cardmart import schemas
+    from cardmart.operators.joins import join_credit_branch
+
+    br = spark.createDataFrame([(1, "Example Bank", None, "Reno", "NV", "07501", None, None)], schemas.BRANCH)
+    joined = join_credit_branch(ct, br)
+    assert sorted(r["TRANSACTION_ID"] for r in joined.collect()) == [1, 2, 6]
+    assert "BRANCH_STATE" in joined.columns
