@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardmart import schemas
-from cardmart.functions.columns import date_key_to_date, is_calendar_date, pct_half_up
+from cardmart.functions.columns import date_key_to_date, is_calendar_date
 from cardmart.operators.aggregates import category_share, rank_desc, rank_desc_within, top_n, totals_by
 from cardmart.plans import inputs
 

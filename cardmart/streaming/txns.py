@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardmart import schemas
-from cardmart.functions.columns import build_date_key, date_key_to_date, is_calendar_date, to_money, utc_date
+from cardmart.functions.columns import build_date_key, date_key_to_date, to_money, utc_date
 from cardmart.operators import load
 from cardmart.operators.joins import checked_side
 from cardmart.operators.quality import txn_quarantine_reason
