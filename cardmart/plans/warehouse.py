@@ -8,6 +8,8 @@ views registered under the short table names.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,13 +38,14 @@ def load_into(wh: Warehouse, table: str, raw: DataFrame) -> DataFrame:
     """Check, load and store one table; returns the stored table read back.
 
     Required fields are enforced (a NULL key fails the job), repeated keys
-    are written to ``_audits/<raw name>`` before the table is replaced, and
+    are written to a new folder under ``_audits/<raw name>`` before the
+    table is replaced, and
     the view named after the table is refreshed.
     """
     raw_name, raw_schema, loader = LOADS[table]
     typed = enforce_schema(raw, raw_schema, raw_name)
     audit = key_audit(typed, raw_name, schemas.KEYS[raw_name])
-    audit.write.mode("overwrite").parquet(f"{wh.root}/_audits/{raw_name}")
+    audit.write.parquet(f"{wh.root}/_audits/{raw_name}/{uuid.uuid4().hex}")
     return wh.replace(table, loader(typed))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from cardmart import schemas
 from cardmart.operators.edits import apply_winners, rejected_edits, winning_edits
-from cardmart.streaming.state import BatchVersions, batch_log_path
+from cardmart.streaming.state import BatchLog, BatchVersions
 from cardmart.streaming.txns import run_to_end
 
 WINNERS = T.StructType([
@@ -28,6 +28,9 @@ WINNERS = T.StructType([
 ])
 
 
+REJECTED = T.StructType([T.StructField("SEQ", T.LongType()), T.StructField("REASON", T.StringType())])
+
+
 def read_edit_landing(spark: SparkSession, landing_dir: str, fmt: str = "parquet",
                       max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schemas.RAW_EDITS).format(fmt)
@@ -48,10 +51,10 @@ def stream_holder_edits(spark: SparkSession, landing_dir: str, customers: DataFr
     """Keep the stored customer table current as edits arrive; returns it after catching up."""
     winners = BatchVersions(spark, f"{work_dir}/winners", WINNERS)
     table = BatchVersions(spark, f"{work_dir}/customer", schemas.CUSTOMER, initial=customers)
+    rejected = BatchLog(spark, f"{work_dir}/rejected", REJECTED)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        rejected_edits(customers, batch).write.mode("overwrite").parquet(
-            batch_log_path(f"{work_dir}/rejected", batch_id))
+        rejected.append(batch_id, rejected_edits(customers, batch))
         folded = winners.commit(batch_id, fold_winners(winners.before(batch_id), winning_edits(batch)))
         table.commit(batch_id, apply_winners(customers, folded))
 

@@ -64,20 +64,39 @@ class BatchVersions:
         return self.spark.read.schema(self.schema).parquet(path)
 
 
-def batch_log_path(root: str, batch_id: int) -> str:
-    """Folder of one batch's rows in an append-only log partitioned by ``batch``."""
-    return f"{root.rstrip('/')}/batch={batch_id}"
+class BatchLog:
+    """An append-only log with one committed folder per micro-batch.
 
+    A batch writes its rows to a fresh folder and then records it; a replay
+    of the same batch writes another folder and records that one too, and
+    readers take one recorded folder per batch.  Nothing is ever deleted or
+    overwritten, so a crash at any point leaves the log consistent.
+    """
 
-def read_log(spark: SparkSession, root: str, schema: StructType, before: int | None = None) -> DataFrame:
-    """Rows of an append-only batch log, optionally only batches before ``before``.
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
 
-    The ``batch`` partition column prunes folders, so a lookup reads only the
-    committed batches it needs.
-    """
-    full = StructType(schema.fields + [StructField("batch", LongType())])
-    try:
-        log = spark.read.schema(full).parquet(root)
-    except AnalysisException:
-        return spark.createDataFrame([], full)
-    return log.where(F.col("batch") < before) if before is not None else log
+    def append(self, batch_id: int, df: DataFrame) -> None:
+        path = f"{self.root}/b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.parquet(path)
+        self.spark.createDataFrame([(batch_id, path)], "batch long, path string").coalesce(1).write.mode(
+            "append").option("sep", "\t").csv(f"{self.root}/_commits")
+
+    def paths(self, before: int | None = None) -> list[str]:
+        """One committed folder per batch (batches before ``before`` only, if given)."""
+        try:
+            commits = self.spark.read.schema("batch long, path string").option("sep", "\t").csv(
+                f"{self.root}/_commits")
+        except AnalysisException:
+            return []
+        if before is not None:
+            commits = commits.where(F.col("batch") < before)
+        return [r[0] for r in commits.groupBy("batch").agg(F.max("path")).select("max(path)").collect()]
+
+    def read(self, before: int | None = None) -> DataFrame:
+        paths = self.paths(before)
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)

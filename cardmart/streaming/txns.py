@@ -25,10 +25,11 @@ from cardmart.functions.columns import build_date_key, date_key_to_date, to_mone
 from cardmart.operators import load
 from cardmart.operators.joins import checked_side
 from cardmart.operators.quality import txn_quarantine_reason
-from cardmart.streaming.state import BatchVersions, batch_log_path, read_log
+from cardmart.streaming.state import BatchLog, BatchVersions
 
 RAW = schemas.RAW_CREDIT
 RAW_COLUMNS = schemas.column_names(RAW)
+QUARANTINE = T.StructType(RAW.fields + [T.StructField("REASON", T.StringType())])
 
 
 def read_landing(spark: SparkSession, landing_dir: str, fmt: str = "parquet",
@@ -55,8 +56,7 @@ class DeliveryLog:
     """Latest delivery per transaction id, kept as an append-only per-batch log."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
+        self.log = BatchLog(spark, root, RAW)
 
     def previous(self, batch_id: int, ids: DataFrame) -> DataFrame:
         """For the given ids, the latest delivery recorded by earlier batches.
@@ -64,16 +64,16 @@ class DeliveryLog:
         A micro-batch's ids are usually few: after a size check they are
         broadcast, so the log is only scanned, not shuffled.
         """
-        earlier = read_log(self.spark, self.root, RAW, before=batch_id).select(*RAW_COLUMNS)
+        earlier = self.log.read(before=batch_id)
         wanted, _ = checked_side(ids)
         return load.latest_deliveries(earlier.join(wanted, "TRANSACTION_ID", "left_semi"))
 
     def append(self, batch_id: int, latest: DataFrame) -> None:
-        latest.select(*RAW_COLUMNS).write.mode("overwrite").parquet(batch_log_path(self.root, batch_id))
+        self.log.append(batch_id, latest)
 
     def current(self) -> DataFrame:
         """The latest delivery of every transaction over all committed batches."""
-        return load.latest_deliveries(read_log(self.spark, self.root, RAW).select(*RAW_COLUMNS))
+        return load.latest_deliveries(self.log.read())
 
 
 def replaced_deliveries(batch: DataFrame, log: DeliveryLog, batch_id: int) -> tuple[DataFrame, DataFrame]:
@@ -150,15 +150,16 @@ def stream_txn_ingest(spark: SparkSession, landing_dir: str, work_dir: str, fmt:
     """Continuously merge arriving records into the typed transaction table.
 
     Each batch appends its latest deliveries to the log (the merge by
-    TRANSACTION_ID happens on read: the latest delivery wins) and writes its
-    quarantined rows, with their reasons, to ``quarantine/batch=<id>``.
+    TRANSACTION_ID happens on read: the latest delivery wins) and appends
+    its quarantined rows, with their reasons, to the ``quarantine`` log.
     Returns the stored transaction table after the stream has caught up.
     """
     log = DeliveryLog(spark, f"{work_dir}/deliveries")
+    quarantine = BatchLog(spark, f"{work_dir}/quarantine", QUARANTINE)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("REASON", txn_quarantine_reason(batch)).where(F.col("REASON").isNotNull()).write.mode(
-            "overwrite").parquet(batch_log_path(f"{work_dir}/quarantine", batch_id))
+        quarantine.append(batch_id, batch.withColumn("REASON", txn_quarantine_reason(batch)).where(
+            F.col("REASON").isNotNull()))
         log.append(batch_id, load.latest_deliveries(batch))
 
     stream = read_landing(spark, landing_dir, fmt, max_files_per_trigger)
@@ -203,16 +204,17 @@ def stream_card_daily_velocity(spark: SparkSession, landing_dir: str, work_dir:
                                fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """Card-days with more than ``limit`` transactions.
 
-    Flags are appended to ``flags/batch=<id>`` by the batch in which a
-    card-day first passes the limit; the returned table is the current set.
+    Flags are appended to the ``flags`` log by the batch in which a card-day
+    first passes the limit; the returned table is the current set.
     """
     keys = ["CUST_CC_NO", "TIMEID"]
+    flags = BatchLog(spark, f"{work_dir}/flags", T.StructType(
+        [T.StructField(k, T.StringType()) for k in keys] + [T.StructField("TRANSACTION_COUNT", T.LongType())]))
 
     def emit(prior: DataFrame, updated: DataFrame, batch_id: int) -> None:
         over = updated.where(F.col("TRANSACTION_COUNT") > limit)
         before = prior.where(F.col("TRANSACTION_COUNT") > limit).select(*keys)
-        over.join(before, [over[k].eqNullSafe(before[k]) for k in keys], "left_anti").select(
-            *keys, "TRANSACTION_COUNT").write.mode("overwrite").parquet(batch_log_path(f"{work_dir}/flags", batch_id))
+        flags.append(batch_id, over.join(before, [over[k].eqNullSafe(before[k]) for k in keys], "left_anti"))
 
     totals = _totals_stream(spark, landing_dir, work_dir, keys, fmt, max_files_per_trigger, emit)
     return totals.where(F.col("CUST_CC_NO").isNotNull() & F.col("TIMEID").isNotNull()

@@ -110,5 +110,5 @@ def test_edit_stream_equals_batch(spark):
                                                max_files_per_trigger=1)
     expected = apply_edits(customers, spark.createDataFrame(rows, schemas.RAW_EDITS))
     assert_same_rows(spark_rows(got), spark_rows(expected))
-    rejected = spark.read.parquet(f"{root}/work/rejected").select("SEQ", "REASON").collect()
+    rejected = edit_streams.BatchLog(spark, f"{root}/work/rejected", edit_streams.REJECTED).read().collect()
     assert sorted(map(tuple, rejected)) == [(3, "value"), (5, "unmatched"), (6, "value")]

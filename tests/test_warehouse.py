@@ -50,7 +50,7 @@ def test_branch_load_from_json_lines(spark):
     assert got[1]["BRANCH_ZIP"] == "99999" and got[1]["BRANCH_PHONE"] == "(123)45-"
     assert got[1]["LAST_UPDATED"] == dt.datetime(2019, 1, 1, 0, 0, 0)
     assert got[2]["BRANCH_ZIP"] is None and got[2]["BRANCH_STATE"] == "nv"
-    audit = spark.read.parquet(f"{root}/wh/_audits/bank_branches").collect()
+    audit = spark.read.parquet(f"{root}/wh/_audits/bank_branches/*").collect()
     assert [(r["KEY_VALUE"], r["ROW_COUNT"]) for r in audit] == [("1", 2)]
     assert spark.table("branch").count() == 2
 
