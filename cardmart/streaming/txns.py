@@ -53,19 +53,34 @@ def run_to_end(stream_writer, checkpoint: str) -> None:
 # ------------------------------------------------------------ delivery log
 
 class DeliveryLog:
-    """Latest delivery per transaction id, kept as an append-only per-batch log."""
+    """Latest delivery per transaction id, kept as an append-only per-batch log.
+
+    ``max_redelivery_days`` bounds how long after a delivery the same
+    transaction can be delivered again (corrections and copies).  When it is
+    given, a batch's lookup skips logged batches whose newest delivery is
+    older than that window before the batch's oldest delivery, so the lookup
+    reads a bounded recent part of the log.  Left unset, every earlier batch
+    is searched, which is exact for any data.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.log = BatchLog(spark, root, RAW)
+    def __init__(self, spark: SparkSession, root: str, max_redelivery_days: int | None = None):
+        self.spark = spark
+        self.log = BatchLog(spark, root, RAW, time_col="RECEIVED_AT")
+        self.max_redelivery_days = max_redelivery_days
 
-    def previous(self, batch_id: int, ids: DataFrame) -> DataFrame:
-        """For the given ids, the latest delivery recorded by earlier batches.
+    def previous(self, batch_id: int, latest: DataFrame) -> DataFrame:
+        """For the ids in ``latest``, the latest delivery recorded by earlier batches.
 
         A micro-batch's ids are usually few: after a size check they are
         broadcast, so the log is only scanned, not shuffled.
         """
-        earlier = self.log.read(before=batch_id)
-        wanted, _ = checked_side(ids)
+        newest_from = None
+        if self.max_redelivery_days is not None:
+            oldest = latest.agg(F.min(F.unix_micros("RECEIVED_AT"))).first()[0]
+            if oldest is not None:
+                newest_from = oldest - self.max_redelivery_days * 86_400_000_000
+        earlier = self.log.read(before=batch_id, newest_from_micros=newest_from)
+        wanted, _ = checked_side(latest.select("TRANSACTION_ID"))
         return load.latest_deliveries(earlier.join(wanted, "TRANSACTION_ID", "left_semi"))
 
     def append(self, batch_id: int, latest: DataFrame) -> None:
@@ -84,7 +99,7 @@ def replaced_deliveries(batch: DataFrame, log: DeliveryLog, batch_id: int) -> tu
     ``old_`` (NULL for a first delivery).  Copies and older deliveries drop out.
     """
     latest = load.latest_deliveries(batch)
-    previous = log.previous(batch_id, latest.select("TRANSACTION_ID"))
+    previous = log.previous(batch_id, latest)
     old = previous.select(*[F.col(c).alias(f"old_{c}") for c in RAW_COLUMNS])
     joined = latest.join(old, latest["TRANSACTION_ID"] == old["old_TRANSACTION_ID"], "left")
     changed = joined.where(F.col("old_RECEIVED_AT").isNull() | (F.col("RECEIVED_AT") > F.col("old_RECEIVED_AT")))
@@ -168,8 +183,9 @@ def stream_txn_ingest(spark: SparkSession, landing_dir: str, work_dir: str, fmt:
 
 
 def _totals_stream(spark: SparkSession, landing_dir: str, work_dir: str, keys: list[str], fmt: str,
-                   max_files_per_trigger: int | None, on_update=None) -> DataFrame:
-    log = DeliveryLog(spark, f"{work_dir}/deliveries")
+                   max_files_per_trigger: int | None, on_update=None,
+                   max_redelivery_days: int | None = None) -> DataFrame:
+    log = DeliveryLog(spark, f"{work_dir}/deliveries", max_redelivery_days)
     totals = BatchVersions(spark, f"{work_dir}/totals", totals_schema(keys))
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -186,22 +202,27 @@ def _totals_stream(spark: SparkSession, landing_dir: str, work_dir: str, keys: l
 
 
 def stream_daily_type_totals(spark: SparkSession, landing_dir: str, work_dir: str, fmt: str = "parquet",
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None,
+                             max_redelivery_days: int | None = None) -> DataFrame:
     """Daily totals per transaction type, corrected as later deliveries arrive."""
     keys = ["TIMEID", "TRANSACTION_TYPE"]
-    return totals_view(_totals_stream(spark, landing_dir, work_dir, keys, fmt, max_files_per_trigger), keys)
+    return totals_view(_totals_stream(spark, landing_dir, work_dir, keys, fmt, max_files_per_trigger,
+                                      max_redelivery_days=max_redelivery_days), keys)
 
 
 def stream_card_spend_totals(spark: SparkSession, landing_dir: str, work_dir: str, fmt: str = "parquet",
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None,
+                             max_redelivery_days: int | None = None) -> DataFrame:
     """Each card's all-time count and total value, kept current batch by batch."""
     keys = ["CUST_CC_NO"]
-    totals = _totals_stream(spark, landing_dir, work_dir, keys, fmt, max_files_per_trigger)
+    totals = _totals_stream(spark, landing_dir, work_dir, keys, fmt, max_files_per_trigger,
+                            max_redelivery_days=max_redelivery_days)
     return totals_view(totals.where(F.col("CUST_CC_NO").isNotNull()), keys)
 
 
 def stream_card_daily_velocity(spark: SparkSession, landing_dir: str, work_dir: str, limit: int = 5,
-                               fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+                               fmt: str = "parquet", max_files_per_trigger: int | None = None,
+                               max_redelivery_days: int | None = None) -> DataFrame:
     """Card-days with more than ``limit`` transactions.
 
     Flags are appended to the ``flags`` log by the batch in which a card-day
@@ -216,7 +237,8 @@ def stream_card_daily_velocity(spark: SparkSession, landing_dir: str, work_dir:
         before = prior.where(F.col("TRANSACTION_COUNT") > limit).select(*keys)
         flags.append(batch_id, over.join(before, [over[k].eqNullSafe(before[k]) for k in keys], "left_anti"))
 
-    totals = _totals_stream(spark, landing_dir, work_dir, keys, fmt, max_files_per_trigger, emit)
+    totals = _totals_stream(spark, landing_dir, work_dir, keys, fmt, max_files_per_trigger, emit,
+                            max_redelivery_days)
     return totals.where(F.col("CUST_CC_NO").isNotNull() & F.col("TIMEID").isNotNull()
                         & (F.col("TRANSACTION_COUNT") > limit)).select(*keys, "TRANSACTION_COUNT")
 

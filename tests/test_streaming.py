@@ -64,8 +64,9 @@ def test_ingest_equals_batch_load_after_restart(spark, all_raw):
     assert_same_rows(spark_rows(got), spark_rows(load.load_card_txns(all_raw)))
 
 
-def test_daily_type_totals_apply_corrections(spark, all_raw):
-    got = run_in_two_parts(spark, streams.stream_daily_type_totals)
+@pytest.mark.parametrize("window", [None, 30])
+def test_daily_type_totals_apply_corrections(spark, all_raw, window):
+    got = run_in_two_parts(spark, streams.stream_daily_type_totals, max_redelivery_days=window)
     ct = load.load_card_txns(all_raw)
     expected = ct.groupBy("TIMEID", "TRANSACTION_TYPE").agg(
         F.count(F.lit(1)).alias("n"), F.sum("TRANSACTION_VALUE").cast("decimal(20,2)").alias("v"))
