@@ -1,15 +1,14 @@
 """Loaders that turn delivered records into the typed warehouse tables.
 
 Each loader keeps one row per declared key and standardizes the columns.
-Choosing the surviving row is a window over the key (one shuffle on a
-high-cardinality key, so it spreads evenly); the cleaning is one projection.
-Only the columns a downstream query reads survive column pruning, so a report
-on two columns does not drag the whole record through the shuffle.
+Choosing the surviving row is one aggregation on the key whose partial step
+runs before the shuffle, so repeated deliveries of one key (even a third of
+all rows) collapse map-side; the cleaning is one projection after it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmart import schemas
@@ -20,9 +19,19 @@ from cardmart.functions.columns import (
 
 
 def latest_per_key(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
-    """Keep, for each value of ``key``, the first row under ``order``."""
-    w = Window.partitionBy(key).orderBy(*order)
-    return df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
+    """Keep, for each value of ``key``, the greatest row by the ``order`` columns.
+
+    ``order`` lists ascending column expressions, most significant first; a
+    NULL counts as smaller than any value.  This is one aggregation: the
+    maximum of a struct made of the order columns and the rest of the row.
+    Partial aggregation keeps one row per key in every map task before the
+    shuffle, so even a key whose copies make up a third of all rows costs
+    one row per task, not one task holding them all.
+    """
+    rest = [c for c in df.columns if c != key]
+    ranked = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(c) for c in rest])
+    picked = df.groupBy(key).agg(F.max(ranked).alias("_pick"))
+    return picked.select(*[F.col(key) if c == key else F.col(f"_pick.{c}").alias(c) for c in df.columns])
 
 
 def require_non_null(df: DataFrame, fields: list[str], table: str) -> DataFrame:
@@ -37,7 +46,7 @@ def require_non_null(df: DataFrame, fields: list[str], table: str) -> DataFrame:
 
 def _latest_record_order(instant: Column, other_cols: list[str]) -> list[Column]:
     # Latest instant first (NULL is oldest), then the greatest remaining text.
-    return [instant.desc_nulls_last()] + [F.col(c).desc_nulls_last() for c in other_cols]
+    return [instant] + [F.col(c) for c in other_cols]
 
 
 # ---------------------------------------------------------------- transactions
@@ -62,14 +71,12 @@ def clean_credit(raw: DataFrame) -> DataFrame:
 def latest_by_time(df: DataFrame, key: str, ts: str) -> DataFrame:
     """Keep, for each ``key``, one row with the latest ``ts`` (rows tied on both are copies).
 
-    One shuffle on the key: the maximum per key comes from a window without
-    ordering, and the copies are then collapsed on the same partitioning.
-    Unlike a ranked window this needs no sort on the map side, which would
-    be wasted work on a nearly unique key.
+    ``max_by`` in one aggregation: map-side partial aggregation collapses a
+    key's rows, copies included, before the single shuffle on the key.
     """
-    newest = F.max(ts).over(Window.partitionBy(key))
-    return (df.withColumn("_newest", newest).where(F.col(ts) == F.col("_newest")).drop("_newest")
-            .dropDuplicates([key]))
+    rest = [c for c in df.columns if c != key]
+    picked = df.groupBy(key).agg(F.max_by(F.struct(*rest), ts).alias("_pick"))
+    return picked.select(*[F.col(key) if c == key else F.col(f"_pick.{c}").alias(c) for c in df.columns])
 
 
 def latest_deliveries(raw: DataFrame) -> DataFrame:

@@ -182,11 +182,11 @@ HISTORY_VALUES = ["FULL_STREET_ADDRESS", "CUST_ZIP", "CUST_PHONE"]
 
 def customer_versions(raw: DataFrame) -> DataFrame:
     """One raw record per (SSN, LAST_UPDATED instant), ties broken as the loader does."""
-    dated = raw.where(parse_instant("LAST_UPDATED").isNotNull())
-    tiebreak = [c for c in schemas.column_names(schemas.RAW_CUSTOMER) if c not in ("SSN",)]
-    w = Window.partitionBy("SSN", parse_instant("LAST_UPDATED")).orderBy(
-        *[F.col(c).desc_nulls_last() for c in tiebreak])
-    return dated.withColumn("_pick", F.row_number().over(w)).where("_pick = 1").drop("_pick")
+    dated = raw.where(parse_instant("LAST_UPDATED").isNotNull()).withColumn("_instant", parse_instant("LAST_UPDATED"))
+    tiebreak = [c for c in schemas.column_names(schemas.RAW_CUSTOMER) if c != "SSN"]
+    keyed = dated.withColumn("_version", F.struct("SSN", "_instant"))
+    latest = load.latest_per_key(keyed.drop("SSN", "_instant"), "_version", [F.col(c) for c in tiebreak])
+    return latest.select(F.col("_version.SSN").alias("SSN"), *tiebreak)
 
 
 HISTORY = schemas.T.StructType([
