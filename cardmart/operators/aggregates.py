@@ -85,3 +85,34 @@ def rank_desc_within(df: DataFrame, group: str, value: str, rank_name: str = "RA
     ranked = ranged.withColumn("_local", F.rank().over(local))
     joined = ranked.join(offsets, (ranked["_part"] == offsets["_opart"]) & ranked[group].eqNullSafe(offsets["_ogroup"]))
     return joined.select(*df.columns, (F.col("_local") + F.col("_offset")).cast("int").alias(rank_name))
+
+
+def running_total_within(df: DataFrame, group: list[str], order: list[str], value: str, out: str,
+                         partitions: int | None = None) -> DataFrame:
+    """Cumulative sum of ``value`` per ``group``, rows ordered by ``order`` ascending.
+
+    ``order`` must be unique within a group.  NULL values are skipped and the
+    total stays NULL until a value is seen.  Rows are range-partitioned on
+    (group, order), so a group of any size spreads over many tasks; each
+    task sums its rows locally, and the sums of the same group's rows in
+    earlier partitions (a small per-partition summary) are added.
+    """
+    spark = df.sparkSession
+    shared_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(g).asc_nulls_first() for g in group] + [F.col(o).asc_nulls_first() for o in order]
+    ranged = df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id()).checkpoint()
+    summary = ranged.groupBy("_part", *group).agg(F.sum(value).alias("_psum"), F.count(value).alias("_pn"))
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = summary.select(F.col("_part").alias("_opart"), *[F.col(g).alias(f"_o_{g}") for g in group],
+                             F.sum("_psum").over(earlier).alias("_osum"), F.sum("_pn").over(earlier).alias("_on"))
+    upto = Window.partitionBy("_part", *group).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    local = ranged.select("*", F.sum(value).over(upto).alias("_lsum"), F.count(value).over(upto).alias("_ln"))
+    cond = local["_part"] == offsets["_opart"]
+    for g in group:
+        cond = cond & local[g].eqNullSafe(offsets[f"_o_{g}"])
+    joined = local.join(offsets, cond)
+    seen = F.coalesce(F.col("_on"), F.lit(0)) + F.col("_ln") > 0
+    total = F.when(seen, F.coalesce(F.col("_osum"), F.lit(0)) + F.coalesce(F.col("_lsum"), F.lit(0)))
+    return joined.select(*df.columns, total.alias(out))

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from cardmart import schemas
 from cardmart.functions.columns import date_key_to_date, is_calendar_date
-from cardmart.operators.aggregates import category_share, rank_desc, rank_desc_within, top_n, totals_by
+from cardmart.operators.aggregates import (
+    category_share, rank_desc, rank_desc_within, running_total_within, top_n, totals_by,
+)
 from cardmart.plans import inputs
 
 
@@ -309,29 +311,15 @@ def card_latest_txns(ct: DataFrame, k: int = 5) -> DataFrame:
 def card_running_spend(ct: DataFrame) -> DataFrame:
     """Each card's cumulative value after every dated transaction (TIMEID, then id).
 
-    Two levels keep any one card from landing in a single task: totals per
-    card and day (map-side combined) give each day's starting offset through
-    a window over at most one row per calendar day, and the running sum
-    within a day is a window partitioned by card and day.  NULL values are
-    skipped; the total stays NULL until a value is seen.
+    A card of any size is spread over many tasks by range partitioning (see
+    ``running_total_within``), so the corporate card is no bottleneck.  NULL
+    values are skipped; the total stays NULL until a value is seen.
     """
     rows = ct.where(F.col("CUST_CC_NO").isNotNull() & F.col("TIMEID").isNotNull()).select(
-        "CUST_CC_NO", "TIMEID", "TRANSACTION_ID", "TRANSACTION_VALUE")
-    per_day = rows.groupBy("CUST_CC_NO", "TIMEID").agg(
-        F.sum("TRANSACTION_VALUE").alias("_day_sum"), F.count("TRANSACTION_VALUE").alias("_day_n"))
-    before = Window.partitionBy("CUST_CC_NO").orderBy("TIMEID").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_day.select("CUST_CC_NO", "TIMEID",
-                             F.sum("_day_sum").over(before).alias("_prev_sum"),
-                             F.sum("_day_n").over(before).alias("_prev_n"))
-    upto = Window.partitionBy("CUST_CC_NO", "TIMEID").orderBy("TRANSACTION_ID").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    within = rows.select("*", F.sum("TRANSACTION_VALUE").over(upto).alias("_run"),
-                         F.count("TRANSACTION_VALUE").over(upto).alias("_run_n"))
-    joined = within.join(offsets, ["CUST_CC_NO", "TIMEID"])
-    seen = F.coalesce(F.col("_prev_n"), F.lit(0)) + F.col("_run_n") > 0
-    total = F.when(seen, F.coalesce(F.col("_prev_sum"), F.lit(0)) + F.coalesce(F.col("_run"), F.lit(0)))
-    return joined.select("CUST_CC_NO", "TRANSACTION_ID", "TIMEID", "TRANSACTION_VALUE",
-                         total.cast(schemas.MONEY_SUM).alias("RUNNING_TOTAL"))
+        "CUST_CC_NO", "TRANSACTION_ID", "TIMEID", "TRANSACTION_VALUE")
+    run = running_total_within(rows, ["CUST_CC_NO"], ["TIMEID", "TRANSACTION_ID"], "TRANSACTION_VALUE",
+                               "RUNNING_TOTAL")
+    return run.withColumn("RUNNING_TOTAL", F.col("RUNNING_TOTAL").cast(schemas.MONEY_SUM))
 
 
 def holder_running_spend(ct: DataFrame, ch: DataFrame) -> DataFrame:

@@ -122,3 +122,22 @@ def test_rank_within_a_hot_group_matches_a_plain_window(spark):
     got = sorted(map(tuple, rank_desc_within(df, "g", "v", "r", partitions=7).collect()), key=str)
     expected = df.withColumn("r", F.rank().over(Window.partitionBy("g").orderBy(F.desc("v"))))
     assert got == sorted(map(tuple, expected.collect()), key=str)
+
+
+def test_running_total_of_a_hot_group_matches_a_plain_window(spark):
+    import random
+    from decimal import Decimal
+
+    from pyspark.sql import Window
+
+    from cardmart.operators.aggregates import running_total_within
+
+    rnd = random.Random(2)
+    # One card holds a third of the rows; NULL values included.
+    rows = [("hot" if i % 3 == 0 else rnd.choice(["a", "b"]), i,
+             None if i % 17 == 0 else Decimal(rnd.randint(-500, 5000)) / 100) for i in range(3000)]
+    df = spark.createDataFrame(rows, "card string, id long, v decimal(10,2)")
+    got = running_total_within(df, ["card"], ["id"], "v", "total", partitions=7)
+    w = Window.partitionBy("card").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    expected = df.withColumn("total", F.sum("v").over(w))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
