@@ -63,3 +63,12 @@ def scan_json_api(spark: SparkSession, urls: list[str], schema: StructType) -> D
     """Fetch every URL's JSON array and return its elements as rows of ``schema``."""
     spark.dataSource.register(JsonApiDataSource)
     return spark.read.format("json_api").schema(schema).load(",".join(urls))
+
+
+def scan_saved_payload(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
+    """Read saved payload files (each one JSON array) with ``schema``, one row per element.
+
+    The multi-line JSON reader parses each file whole, so files are the unit
+    of parallelism; a malformed file fails the read.
+    """
+    return spark.read.schema(schema).option("multiLine", "true").option("mode", "FAILFAST").json(path)

@@ -85,3 +85,10 @@ def test_pct_half_up_is_exact(spark, part, whole, expected):
     df = spark.createDataFrame([(part, whole)], "p long, w long")
     got = df.select(C.pct_half_up(F.col("p"), F.col("w"))).first()[0]
     assert got == (Decimal(expected) if expected is not None else None)
+
+
+def test_normalize_text_and_state_code(spark):
+    assert one_col(spark, ["\t NEW YORK \n", None], lambda c: C.normalize_text(c, "capitalize")) == ["New york", None]
+    assert one_col(spark, [" MiXed "], lambda c: C.normalize_text(c, "lower")) == ["mixed"]
+    assert one_col(spark, [" MiXed "], C.normalize_text) == ["MiXed"]
+    assert one_col(spark, [" nj\t"], C.upper_state_code) == ["NJ"]

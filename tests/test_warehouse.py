@@ -78,6 +78,8 @@ def test_payload_source_reads_urls_and_fails_on_http_error(spark, monkeypatch):
     got = sorted(df.collect())
     assert [r["Application_ID"] for r in got] == ["LA000000001", "LA000000002"]
     assert got[0]["Credit_History"] == 1 and got[1]["Married"] == "No"
+    saved = sorted(json_api.scan_saved_payload(spark, [f"{root}/p0.json", f"{root}/p1.json"], schemas.RAW_LOAN).collect())
+    assert saved == got
 
     class Failing:
         status = 503
