@@ -65,13 +65,14 @@ def load_loans_from_api(spark: SparkSession, urls: list[str], warehouse_root: st
 
 
 def refresh_warehouse(spark: SparkSession, branch_json: str, credit_json: str, customer_json: str,
-                      loan_urls: list[str], warehouse_root: str) -> DataFrame:
+                      loan_urls: list[str], warehouse_root: str, monthly_layout: bool = False) -> DataFrame:
     """Full refresh of all four tables, then register the views branch, credit, customer, loan.
 
     Returns TABLE_NAME and ROW_COUNT of each stored table.  Safe to rerun
     after a stop: each table is replaced as a whole, so a rerun ends with
     the same four tables.  Customer edits applied since the last refresh
-    are replaced by the delivered records.
+    are replaced by the delivered records.  With ``monthly_layout`` the
+    transactions are also stored by purchase month for month reports.
     """
     wh = Warehouse(spark, warehouse_root)
     wh.ensure()
@@ -82,6 +83,8 @@ def refresh_warehouse(spark: SparkSession, branch_json: str, credit_json: str, c
         "loan": load_into(wh, "loan", scan_json_api(spark, loan_urls, schemas.RAW_LOAN)),
     }
     wh.register_views()
+    if monthly_layout:
+        publish_credit_by_month(wh, stored["credit"])
     counts = [df.agg(F.count(F.lit(1)).alias("ROW_COUNT")).select(F.lit(t).alias("TABLE_NAME"), "ROW_COUNT")
               for t, df in stored.items()]
     out = counts[0]
@@ -90,6 +93,26 @@ def refresh_warehouse(spark: SparkSession, branch_json: str, credit_json: str, c
     return out
 
 
+# ------------------------------------------------------------ monthly layout
+
+MONTH_COLUMN = "TXN_MONTH"
+
+
+def publish_credit_by_month(wh: Warehouse, ct: DataFrame) -> DataFrame:
+    """Store the transaction table in one folder per purchase month (yyyymm).
+
+    Month reports (statements, ZIP listings, month totals) then read one
+    month's folder instead of the whole table; see :func:`credit_month`.
+    """
+    return wh.replace_partitioned("credit_by_month", ct, MONTH_COLUMN, F.substring("TIMEID", 1, 6),
+                                  schemas.CREDIT)
+
+
+def credit_month(wh: Warehouse, yyyymm: str) -> DataFrame:
+    """The stored transactions of one purchase month, read from that month's folder only."""
+    return wh.read_partition("credit_by_month", MONTH_COLUMN, yyyymm, schemas.CREDIT)
+
+
 # ---------------------------------------------------------------- CSV export
 
 def export_clean_csv(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:

@@ -103,6 +103,38 @@ class Warehouse:
         stored.createOrReplaceTempView(table)
         return stored
 
+    def replace_partitioned(self, table: str, df: DataFrame, column: str, value,
+                            schema: StructType | None = None) -> DataFrame:
+        """Write ``df`` as a new version laid out in folders by ``value`` (a Column).
+
+        The folder column ``column`` is derived from the rows, so readers that
+        filter on it (see :meth:`read_partition`) list and read only the
+        matching folders.  The table is exposed as a view, without the
+        folder column; it is not put in the catalog.
+        """
+        schema = schema or TABLES[table]
+        version = self._new_version(table)
+        conform(df, schema).withColumn(column, value.cast("string")).write.partitionBy(column).parquet(version)
+        self.spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("append").text(
+            self._commits(table))
+        stored = self._read_partitioned(version, schema, column).drop(column)
+        stored.createOrReplaceTempView(table)
+        return stored
+
+    def _read_partitioned(self, location: str, schema: StructType, column: str) -> DataFrame:
+        from pyspark.sql.types import StringType, StructField
+
+        full = StructType(schema.fields + [StructField(column, StringType())])
+        return self.spark.read.schema(full).parquet(location)
+
+    def read_partition(self, table: str, column: str, value: str, schema: StructType | None = None) -> DataFrame:
+        """The rows of one folder of a partitioned table (pruned at listing time)."""
+        location = self.current_version(table)
+        if location is None:
+            raise FileNotFoundError(f"table {table} has no committed version under {self.root}")
+        part = self._read_partitioned(location, schema or TABLES[table], column)
+        return part.where(F.col(column) == F.lit(value)).drop(column)
+
     # ----------------------------------------------------------------- reads
     def read(self, table: str) -> DataFrame:
         """The latest committed version of a table."""

@@ -143,3 +143,26 @@ def test_history_closes_previous_versions(spark):
     assert rows[0]["VALID_TO"] == rows[1]["VALID_FROM"]
     again = warehouse.merge_history(h, later)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, h.collect()))
+
+
+def test_monthly_layout_reads_one_folder(spark):
+    import contextlib
+    import io
+
+    from cardmart.plans import reports
+
+    rows = [(1, "Fuel", None, "4000000000000001", 9, 1, "20180301"),
+            (2, "Fuel", None, "4000000000000001", 9, 1, "20180415"),
+            (3, "Fuel", None, "4000000000000002", 9, 1, None)]
+    ct = spark.createDataFrame(rows, schemas.CREDIT)
+    wh = Warehouse(spark, f"{scratch()}/wh")
+    stored = warehouse.publish_credit_by_month(wh, ct)
+    assert sorted(r["TRANSACTION_ID"] for r in stored.collect()) == [1, 2, 3]
+    march = warehouse.credit_month(wh, "201803")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        march.explain()
+    assert "PartitionFilters: [isnotnull(TXN_MONTH" in out.getvalue()
+    assert march.columns == schemas.column_names(schemas.CREDIT)
+    lines = reports.monthly_card_statement(march, "4000000000000001", "201803").collect()
+    assert [r["TRANSACTION_ID"] for r in lines] == [1]
