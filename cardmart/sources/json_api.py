@@ -9,9 +9,12 @@ error status fails the read.
 from __future__ import annotations
 
 import json
+import sys
 import urllib.request
 from typing import Iterator
 
+from pyspark import cloudpickle
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
@@ -60,7 +63,12 @@ class JsonApiDataSource(DataSource):
 
 
 def scan_json_api(spark: SparkSession, urls: list[str], schema: StructType) -> DataFrame:
-    """Fetch every URL's JSON array and return its elements as rows of ``schema``."""
+    """Fetch every URL's JSON array and return its elements as rows of ``schema``.
+
+    The source's classes are shipped to the Python workers by value, so the
+    workers need not be able to import this package.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(JsonApiDataSource)
     return spark.read.format("json_api").schema(schema).load(",".join(urls))
 
