@@ -15,7 +15,7 @@ def checked_side(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[D
     """Materialize a join side once and say whether it is small enough to broadcast.
 
     Returns the checkpointed side (hinted for broadcast when it holds at most
-    ``max_rows`` rows) and that verdict, so a caller can pick another plan
+    ``max_rows`` rows) and whether it is, so a caller can pick another plan
     for a large side.
     """
     shared_root(side.sparkSession)
