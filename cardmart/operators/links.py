@@ -1,11 +1,11 @@
-"""Connected components of customers linked by shared identifiers.
-
-Customers and identifiers (cards, e-mail addresses) form a bipartite graph.
-Labels start as each customer's SSN and are propagated as minimums, customer
-to identifier and back, until no label changes; each round is two
-aggregations with map-side combining, so an identifier shared by a huge
-number of customers is reduced before any shuffle.  No pairs of customers are
-ever generated.  Every round is checkpointed to cut the lineage.
+"""Connected components of records linked by shared identifiers or by pairs.
+
+Each round maps every node to its smallest neighbour (or itself), follows that
+map once more, and contracts the links onto the labels reached.  Links inside a
+component disappear, so the work shrinks from round to round, and the number of
+rounds grows with the logarithm of the longest chain.  Every round is stored in
+the shared folder, which cuts the lineage and gives Spark exact sizes to choose
+its joins by.
 """
 
 from __future__ import annotations
@@ -13,26 +13,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardmart.session import shared_root
+from cardmart.session import save_table
+
+
+def connected_components(pairs: DataFrame) -> DataFrame:
+    """Label each linked node with the smallest node of its component.
+
+    ``pairs`` has two columns of one orderable type, the linked nodes, in any
+    order and with repeats.  Returns (node, label) for nodes with a link to
+    another node; rows with a NULL or with a node linked to itself add nothing.
+    """
+    first, second = pairs.columns
+    links = save_table(pairs.select(F.least(first, second).alias("a"), F.greatest(first, second).alias("b"))
+                       .where(F.col(first).isNotNull() & F.col(second).isNotNull() & (F.col("a") < F.col("b")))
+                       .distinct(), "links")
+    labels = None
+    while labels is None or not links.isEmpty():
+        both = links.union(links.select("b", "a")).toDF("node", "other")
+        parent = save_table(both.groupBy("node").agg(F.min("other").alias("other"))
+                            .select("node", F.least("node", "other").alias("parent")), "parents")
+        above = parent.select(F.col("node").alias("parent"), F.col("parent").alias("label"))
+        step = save_table(parent.join(above, "parent").select("node", "label"), "steps")
+        moved = step.withColumnRenamed("label", "to")
+        if labels is None:
+            labels = step
+        else:
+            labels = save_table(labels.join(moved.withColumnRenamed("node", "label"), "label", "left")
+                                .select("node", F.coalesce("to", "label").alias("label")), "labels")
+        links = save_table(links.join(moved.toDF("a", "to_a"), "a").join(moved.toDF("b", "to_b"), "b")
+                           .where(F.col("to_a") != F.col("to_b"))
+                           .select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b"))
+                           .distinct(), "links")
+    return labels
 
 
-def min_label_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label each node with the smallest node id in its component.
+def min_label_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Label each node with the smallest node of its component, nodes being linked through shared keys.
 
-    ``edges`` has columns (node, key): node ids (long) linked through shared
-    key values.  ``nodes`` has column node.  Returns (node, label).
+    ``edges`` has columns (node, key) and ``nodes`` column node.  Every node of
+    a key is paired with the key's smallest node, so a key costs one pair for
+    each of its nodes however many share it.  Returns (node, label); a node
+    without links is its own label.
     """
-    shared_root(nodes.sparkSession)
-    edges = edges.select("node", "key").distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        key_label = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
-        pulled = edges.join(key_label, "key").groupBy("node").agg(F.min("klabel").alias("pulled"))
-        updated = labels.join(pulled, "node", "left").select(
-            "node", F.least("label", F.coalesce("pulled", "label")).alias("label"),
-            (F.col("pulled") < F.col("label")).alias("_changed")).checkpoint()
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    hubs = edges.groupBy("key").agg(F.min("node").alias("hub"))
+    labels = connected_components(edges.join(hubs, "key").select("node", "hub"))
+    return (nodes.select("node").distinct().join(labels, "node", "left")
+            .select("node", F.coalesce("label", "node").alias("label")))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job over these tables relies on: UTC session time, adaptive
 # execution (runtime join choice, partition coalescing, skew-join splitting).
@@ -48,6 +48,17 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/cardmart/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def save_table(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` once under the shared root and return it as read from there.
+
+    This cuts the lineage, survives the loss of executors, and lets Spark plan
+    what follows by the table's true size.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str | None:
     """The filesystem path of a ``file:`` or plain path, else None."""
     if path.startswith("file:"):
