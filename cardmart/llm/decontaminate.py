@@ -151,6 +151,26 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, blocks) if blocks else spark.createDataFrame([], EMPTY_RESULT)
 
 
+def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents that hold no copy of a benchmark item; NULL texts stay."""
+    for items in item_blocks(benchmark):
+        block = documents.sparkSession.sparkContext.broadcast(items)
+        documents = documents.where(~holds_item(block)(F.coalesce("text", F.lit(""))))
+    return documents
+
+
+def holds_item(block: Broadcast):
+    """A column function: does the text hold a copy of an item of the block?"""
+
+    @F.pandas_udf("boolean")
+    def holds(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        matcher = worker_matcher(block)
+        for texts in batches:
+            yield pd.Series([next(matcher.matches(text), None) is not None for text in texts], dtype=bool)
+
+    return holds
+
+
 def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item found in a document."""
     return benchmark_matches(spark.read.parquet(f"{folder}/documents.parquet"),

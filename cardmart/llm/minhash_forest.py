@@ -142,7 +142,8 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     similarity of ``percent`` hundredths or more; groups are the connected
     components.  Returns one row per row of ``documents``: doc_id, n_shingles
     (set size), component_id (the group's smallest doc_id), kept (this row has
-    that doc_id), and text_id, a hash that tells rows of one doc_id apart.
+    that doc_id), text_id (a hash that tells rows of one doc_id apart) and
+    group_key (the group's own identity, NULL for a text without words).
 
     A NULL or wordless text has no shingles and is a group of its own.  Rows
     without a doc_id take part; a group of such rows alone has a NULL
@@ -180,11 +181,25 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     grouped = sets.select("set_id", "first_id").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
     grouped = grouped.select("set_id", "first_id", F.coalesce("label", "set_id").alias("label"))
     smallest = grouped.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    groups = save_table(grouped.join(smallest, "label").select("set_id", "component_id"), "groups")
+    groups = save_table(grouped.join(smallest, "label").select("set_id", "component_id", F.col("label").alias("group_key")), "groups")
     component = F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return (described.join(groups, "set_id", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),
-                    F.col("doc_id").eqNullSafe(component).alias("kept"), "text_id"))
+                    F.col("doc_id").eqNullSafe(component).alias("kept"), "text_id", "group_key"))
+
+
+def one_of_each_group(documents: DataFrame, percent: int = 75) -> DataFrame:
+    """``documents`` without near-duplicates: the row with the smallest doc_id of each group stays.
+
+    Of repeated rows (same doc_id and text) one stays; texts without words all stay.
+    """
+    rows = near_duplicates(documents, percent)
+    first = rows.where("group_key IS NOT NULL").groupBy("group_key").agg(F.min(F.struct("doc_id", "text_id")).alias("row"))
+    staying = save_table(first.select("row.*").union(rows.where("group_key IS NULL").select("doc_id", "text_id"))
+                         .distinct().toDF("_doc", "_text"), "staying")
+    known = documents.withColumn("_own", F.xxhash64("text"))
+    kept = known.join(staying, known["doc_id"].eqNullSafe(staying["_doc"]) & (known["_own"] == staying["_text"]))
+    return kept.dropDuplicates(["_doc", "_text"]).select(*[F.col(f"`{c}`") for c in documents.columns])
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
