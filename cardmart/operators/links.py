@@ -1,9 +1,9 @@
 """Connected components of records linked by shared identifiers or by pairs.
 
-Each round maps every node to its smallest neighbour (or itself), follows that
-map once more, and contracts the links onto the labels reached.  Links inside a
-component disappear, so the work shrinks from round to round, and the number of
-rounds grows with the logarithm of the longest chain.  Every round is stored in
+Each round maps every node to its smallest neighbour (or itself) and contracts
+the links onto the nodes reached.  Links inside a component disappear, so the
+work shrinks from round to round, and the number of rounds grows with the
+logarithm of the component, not with its longest chain.  Every round is stored in
 the shared folder, which cuts the lineage and gives Spark exact sizes to choose
 its joins by.
 """
@@ -25,23 +25,20 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     """
     first, second = pairs.columns
     links = save_table(pairs.select(F.least(first, second).alias("a"), F.greatest(first, second).alias("b"))
-                       .where(F.col(first).isNotNull() & F.col(second).isNotNull() & (F.col("a") < F.col("b")))
-                       .distinct(), "links")
+                       .where(F.col(first).isNotNull() & F.col(second).isNotNull() & (F.col("a") < F.col("b"))), "links")
     labels = None
     while labels is None or not links.isEmpty():
-        both = links.union(links.select("b", "a")).toDF("node", "other")
-        parent = save_table(both.groupBy("node").agg(F.min("other").alias("other"))
-                            .select("node", F.least("node", "other").alias("parent")), "parents")
-        above = parent.select(F.col("node").alias("parent"), F.col("parent").alias("label"))
-        step = save_table(parent.join(above, "parent").select("node", "label"), "steps")
-        moved = step.withColumnRenamed("label", "to")
+        neighbours = links.select(F.inline(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("other")),
+                                                   F.struct(F.col("b").alias("node"), F.col("a").alias("other")))))
+        parents = save_table(neighbours.groupBy("node").agg(F.min("other").alias("other"))
+                             .select("node", F.least("node", "other").alias("parent")), "parents")
         if labels is None:
-            labels = step
+            labels = parents.withColumnRenamed("parent", "label")
         else:
-            labels = save_table(labels.join(moved.withColumnRenamed("node", "label"), "label", "left")
-                                .select("node", F.coalesce("to", "label").alias("label")), "labels")
-        links = save_table(links.join(moved.toDF("a", "to_a"), "a").join(moved.toDF("b", "to_b"), "b")
-                           .where(F.col("to_a") != F.col("to_b"))
+            labels = save_table(labels.join(parents.toDF("label", "parent"), "label", "left")
+                                .select("node", F.coalesce("parent", "label").alias("label")), "labels")
+        moved = links.join(parents.toDF("a", "to_a"), "a").join(parents.toDF("b", "to_b"), "b")
+        links = save_table(moved.where(F.col("to_a") != F.col("to_b"))
                            .select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b"))
                            .distinct(), "links")
     return labels
