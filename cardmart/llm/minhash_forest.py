@@ -31,12 +31,14 @@ from cardmart.session import save_table
 
 HASHES = 128
 ORDERS = 16
+# Later drawings only look at sets that already had a candidate, so they can afford more orders.
+LATER_ORDERS = 64
 KEY_VALUES = 8
 MIN_DEPTH = 2
-# Share of equal MinHash values below which a pair is not compared in full: at a
-# similarity of 0.75 it is more than six standard deviations away.
+# Estimated similarity below which a pair is not compared in full; a pair of 0.75 is
+# six standard deviations away from it.
 LEAST_AGREEMENT = 0.5
-DESCRIPTION = (T.StructType().add("n_shingles", T.LongType()).add("set_id", T.BinaryType())
+DESCRIPTION = (T.StructType().add("n_shingles", T.LongType()).add("set_id", T.LongType())
                .add("signature", T.BinaryType()))
 
 
@@ -48,7 +50,7 @@ def describe_text(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         rows = []
         for text in texts:
             shingles = shingle_set(text)
-            rows.append((len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), minhash(shingles, seeds).tobytes())
+            rows.append((len(shingles), xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63), minhash(shingles, seeds).tobytes())
                         if len(shingles) else (0, None, None))
         yield pd.DataFrame(rows, columns=["n_shingles", "set_id", "signature"])
 
@@ -58,13 +60,6 @@ def shingle_bytes(texts: pd.Series) -> pd.Series:
     return pd.Series([shingle_set(text).tobytes() for text in texts], dtype=object)
 
 
-@F.pandas_udf(T.BooleanType())
-def likely_similar(left: pd.Series, right: pd.Series) -> pd.Series:
-    """Whether enough MinHash values agree for the sets to be worth comparing."""
-    return pd.Series([np.mean(np.frombuffer(a, np.uint32) == np.frombuffer(b, np.uint32)) >= LEAST_AGREEMENT
-                      for a, b in zip(left, right)], dtype=bool)
-
-
 def similar_sets(percent: int):
     """A column function: is 100 * intersection at least ``percent`` * union of two stored shingle sets?"""
 
@@ -86,9 +81,9 @@ def similar_sets(percent: int):
 
 
 def sort_keys(drawing: int):
-    """A column function: the signature's key in each of ``ORDERS`` orders, drawn at random per ``drawing``."""
+    """A column function: the signature's key in each sorted order, drawn at random per ``drawing``."""
     picks = np.stack([np.random.default_rng([drawing, order]).permutation(HASHES)[:KEY_VALUES]
-                      for order in range(ORDERS)])
+                      for order in range(LATER_ORDERS if drawing else ORDERS)])
 
     @F.pandas_udf("array<binary>")
     def keys(signatures: pd.Series) -> pd.Series:
@@ -98,17 +93,33 @@ def sort_keys(drawing: int):
     return keys
 
 
+@F.pandas_udf(T.BinaryType())
+def sketch(signatures: pd.Series) -> pd.Series:
+    """Four bits of every MinHash value, two values a byte: enough to estimate a similarity."""
+    nibbles = [np.frombuffer(signature, np.uint32).astype(np.uint8) & 15 for signature in signatures]
+    return pd.Series([(own[::2] << 4 | own[1::2]).tobytes() for own in nibbles], dtype=object)
+
+
+def agreement(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The estimated share of equal MinHash values of sketches, row by row; one in 16 unequal values looks equal."""
+    differing = left ^ right
+    equal = ((differing & 15) == 0).mean(axis=1) / 2 + ((differing >> 4) == 0).mean(axis=1) / 2
+    return (equal - 1 / 16) * 16 / 15
+
+
 def link_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pair each row of a sorted partition with the next if their keys share ``MIN_DEPTH`` values."""
+    """Pair each row of a sorted partition with the next if their keys share ``MIN_DEPTH`` values and they look similar."""
     last = None
     for rows in batches:
         if last is not None:
             rows = pd.concat([last, rows], ignore_index=True)
         keys = np.frombuffer(b"".join(rows["key"]), ">u4").reshape(len(rows), KEY_VALUES)[:, :MIN_DEPTH]
+        sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), HASHES // 2)
         label = rows["label"].to_numpy()
         order = rows["forest_order"].to_numpy()
         near = np.flatnonzero((keys[1:] == keys[:-1]).all(axis=1) & (order[1:] == order[:-1])
                               & (label[1:] != label[:-1]))
+        near = near[agreement(sketches[near], sketches[near + 1]) >= LEAST_AGREEMENT]
         sets = rows["set_id"].to_numpy()
         yield pd.DataFrame({"a": np.minimum(sets[near], sets[near + 1]), "b": np.maximum(sets[near], sets[near + 1])})
         last = rows.iloc[-1:]
@@ -119,14 +130,11 @@ def candidate_pairs(sets: DataFrame, drawing: int) -> DataFrame:
 
     ``sets`` has columns set_id, signature and label.
     """
-    keyed = save_table(sets.select("set_id", "label", F.posexplode(sort_keys(drawing)("signature"))
-                                   .alias("forest_order", "key")), "forest")
+    keyed = sets.select("set_id", "label", sketch("signature").alias("sketch"),
+                        F.posexplode(sort_keys(drawing)("signature")).alias("forest_order", "key"))
     ordered = (keyed.repartitionByRange("forest_order", "key", "set_id")
                .sortWithinPartitions("forest_order", "key", "set_id"))
-    pairs = ordered.mapInPandas(link_neighbours, "a binary, b binary").distinct()
-    signatures = sets.select("set_id", "signature")
-    return (pairs.join(signatures.toDF("a", "signature_a"), "a").join(signatures.toDF("b", "signature_b"), "b")
-            .where(likely_similar("signature_a", "signature_b")).select("a", "b"))
+    return ordered.mapInPandas(link_neighbours, "a long, b long").distinct()
 
 
 def confirmed_pairs(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
@@ -158,7 +166,7 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     sets = save_table(sets, "sets")
 
     pairs = save_table(candidate_pairs(sets.withColumn("label", F.col("set_id")), 0), "pairs")
-    touched = pairs.select("a").union(pairs.select("b")).distinct().toDF("set_id")
+    touched = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     touched = save_table(sets.join(touched, "set_id"), "candidates")
     wanted = touched.select("set_id", F.col("sample.doc_id").alias("_doc"), F.col("sample.text_id").alias("_text"))
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("_text"))
@@ -166,19 +174,21 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
              .select("set_id", "text").dropDuplicates(["set_id"]))
     shingles = save_table(texts.select("set_id", shingle_bytes("text").alias("shingles")), "shingles")
 
-    linked = found = save_table(confirmed_pairs(pairs, shingles, percent), "similar")
-    labels = connected_components(linked)
+    labelled = touched.select("set_id", "signature", F.col("set_id").alias("label"))
     drawing = 0
-    while not found.isEmpty():
+    while True:
+        found = save_table(confirmed_pairs(pairs, shingles, percent), "similar")
+        if found.isEmpty():
+            break
+        label = labelled.select("set_id", "label")
+        moved = connected_components(found.join(label.toDF("a", "label_a"), "a").join(label.toDF("b", "label_b"), "b")
+                                     .select("label_a", "label_b")).toDF("label", "to")
+        labelled = save_table(labelled.join(moved, "label", "left")
+                              .select("set_id", "signature", F.coalesce("to", "label").alias("label")), "labelled")
         drawing += 1
-        labelled = touched.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-            "set_id", "signature", F.coalesce("label", "set_id").alias("label"))
-        found = save_table(confirmed_pairs(candidate_pairs(labelled, drawing), shingles, percent), "similar")
-        if not found.isEmpty():
-            linked = linked.union(found)
-            labels = connected_components(linked)
-
-    grouped = sets.select("set_id", "first_id").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
+        pairs = candidate_pairs(labelled, drawing)
+
+    grouped = sets.select("set_id", "first_id").join(labelled.select("set_id", "label"), "set_id", "left")
     grouped = grouped.select("set_id", "first_id", F.coalesce("label", "set_id").alias("label"))
     smallest = grouped.groupBy("label").agg(F.min("first_id").alias("component_id"))
     groups = save_table(grouped.join(smallest, "label").select("set_id", "component_id", F.col("label").alias("group_key")), "groups")
