@@ -7,7 +7,7 @@ say more about a text than the articles and particles every text shares.  Each t
 
 Everything is built from DataFrame functions.  Votes are summed in packed counters:
 one 64-bit sum holds four 16-bit counters, and a text's terms are summed in slices
-short enough for none to overflow.
+short enough for the topmost counter to stay clear of the sign bit.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from cardmart.session import save_table
 BITS = 64
 LANES = 16
 LANE_MASK = 0x0001000100010001
-SLICE_TERMS = 8192
+SLICE_TERMS = 4096
 MOST_WEIGHT = 7
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
