@@ -193,5 +193,5 @@ def pct_half_up(part, whole) -> Column:
     """
     p, w = _c(part).cast("long"), _c(whole).cast("long")
     num, den = p * 20000 + w, w * 2
-    hundredths = ((num - F.pmod(num, den)) / den).cast("long")
+    hundredths = F.call_function("div", num, den)
     return F.when(w != 0, (hundredths.cast("decimal(12,0)") / F.lit(100)).cast("decimal(5,2)"))

@@ -1,56 +1,24 @@
-"""Join helpers with an explicit bound on anything that is broadcast."""
+"""Joins of transactions with the tables they refer to.
+
+No side is hinted: Spark broadcasts one when its size in bytes allows it, and
+adaptive execution splits the partition of a very busy card otherwise.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from cardmart.session import shared_root
-
-# Largest number of rows a side may have to be shipped to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def checked_side(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
-    """Materialize a join side once and say whether it is small enough to broadcast.
-
-    Returns the checkpointed side (hinted for broadcast when it holds at most
-    ``max_rows`` rows) and whether it is, so a caller can pick another plan
-    for a large side.
-    """
-    shared_root(side.sparkSession)
-    saved = side.checkpoint(eager=True)
-    if saved.count() <= max_rows:
-        return F.broadcast(saved), True
-    return saved, False
-
-
-def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Materialize a side expected to be small; broadcast it only if it is.
-
-    The side is checkpointed to the shared checkpoint folder (computed once,
-    survives executor loss), counted, and hinted for broadcast when it holds
-    at most ``max_rows`` rows.  Otherwise it is returned as is and Spark plans
-    a shuffle join (adaptive execution still splits skewed partitions).
-    """
-    return checked_side(side, max_rows)[0]
 
 
 def join_credit_customer(ct: DataFrame, ch: DataFrame) -> DataFrame:
     """Transactions with their card holders (inner join on the card number).
 
     Unowned and NULL cards drop out; a card with two holders gives one row
-    per holder.  Adaptive execution splits the partition of a very busy card.
-    For totals per customer, reduce the transactions per card first.
+    per holder.  For totals per customer, reduce the transactions per card first.
     """
     holders = ch.withColumnRenamed("CREDIT_CARD_NO", "CUST_CC_NO")
     return ct.join(holders, "CUST_CC_NO", "inner")
 
 
-def join_credit_branch(ct: DataFrame, br: DataFrame, max_branches: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Transactions with their branch (inner join on BRANCH_CODE; unknown codes drop out).
-
-    The branch table is broadcast after its size has been checked.
-    """
-    branches = br.withColumnRenamed("LAST_UPDATED", "BRANCH_LAST_UPDATED")
-    return ct.join(broadcast_if_small(branches, max_branches), "BRANCH_CODE", "inner")
+def join_credit_branch(ct: DataFrame, br: DataFrame) -> DataFrame:
+    """Transactions with their branch (inner join on BRANCH_CODE; unknown codes drop out)."""
+    return ct.join(br.withColumnRenamed("LAST_UPDATED", "BRANCH_LAST_UPDATED"), "BRANCH_CODE", "inner")

@@ -71,12 +71,12 @@ def clean_credit(raw: DataFrame) -> DataFrame:
 def latest_by_time(df: DataFrame, key: str, ts: str) -> DataFrame:
     """Keep, for each ``key``, one row with the latest ``ts`` (rows tied on both are copies).
 
-    ``max_by`` in one aggregation: map-side partial aggregation collapses a
-    key's rows, copies included, before the single shuffle on the key.
+    One aggregation: map-side partial aggregation collapses a key's rows, copies
+    included, before the single shuffle on the key.  Every column is picked by
+    itself, so Spark neither reads nor shuffles those that a query leaves out.
     """
-    rest = [c for c in df.columns if c != key]
-    picked = df.groupBy(key).agg(F.max_by(F.struct(*rest), ts).alias("_pick"))
-    return picked.select(*[F.col(key) if c == key else F.col(f"_pick.{c}").alias(c) for c in df.columns])
+    picked = [F.max_by(c, ts).alias(c) for c in df.columns if c != key]
+    return df.groupBy(key).agg(*picked).select(*df.columns)
 
 
 def latest_deliveries(raw: DataFrame) -> DataFrame:

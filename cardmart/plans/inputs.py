@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from cardmart.operators import load
-from cardmart.operators.joins import checked_side
 from cardmart.sources.tables import read_raw
 
 
@@ -23,21 +22,20 @@ def credit(spark: SparkSession, source_dir: str) -> DataFrame:
     return load.load_card_txns(read_raw(spark, source_dir, "card_txns"))
 
 
-def credit_matching(spark: SparkSession, source_dir: str, delivered: Column) -> DataFrame:
+def credit_matching(spark: SparkSession, source_dir: str, delivered: Column, cards: DataFrame | None = None) -> DataFrame:
     """CT restricted to transactions with at least one delivery satisfying ``delivered``.
 
     For a report that keeps CT rows by a condition on the latest delivery,
     passing the same condition on raw columns gives a superset of the rows it
     needs (the latest delivery is one of the deliveries), so the report's own
-    filter on the result is exact.  When the matching ids are few they are
-    broadcast and only their deliveries are shuffled for de-duplication,
-    instead of every delivery; otherwise the full table is loaded.
+    filter on the result is exact.  ``cards`` (CUST_CC_NO) restricts the
+    deliveries further.  Only deliveries of matching ids are de-duplicated.
     """
     raw_txns = read_raw(spark, source_dir, "card_txns")
-    ids, small = checked_side(raw_txns.where(delivered).select("TRANSACTION_ID").distinct())
-    if small:
-        raw_txns = raw_txns.join(ids, "TRANSACTION_ID", "left_semi")
-    return load.load_card_txns(raw_txns)
+    matching = raw_txns.where(delivered)
+    if cards is not None:
+        matching = matching.join(cards, matching["CREDIT_CARD_NO"] == cards["CUST_CC_NO"], "left_semi")
+    return load.load_card_txns(raw_txns.join(matching.select("TRANSACTION_ID"), "TRANSACTION_ID", "left_semi"))
 
 
 def customers(spark: SparkSession, source_dir: str) -> DataFrame:

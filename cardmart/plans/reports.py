@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 
 from cardmart import schemas
 from cardmart.operators.aggregates import count_and_total
-from cardmart.operators.joins import broadcast_if_small
 from cardmart.functions.columns import build_date_key
 from cardmart.plans import inputs
-from cardmart.session import shared_root
+from cardmart.session import save_table, shared_root
 
 CREDIT_COLUMNS = schemas.column_names(schemas.CREDIT)
 LINE_COLUMNS = ["TRANSACTION_ID", "TRANSACTION_TYPE", "TRANSACTION_VALUE", "TIMEID"]
@@ -46,9 +45,8 @@ def newest_first(df: DataFrame) -> DataFrame:
 
 
 def zip_holders(ch: DataFrame, zip5: str) -> DataFrame:
-    """Cards of the customers living in a ZIP (one row per holder), checked for broadcast."""
-    holders = ch.where(F.col("CUST_ZIP") == F.lit(zip5)).select(F.col("CREDIT_CARD_NO").alias("CUST_CC_NO"))
-    return broadcast_if_small(holders)
+    """Cards of the customers living in a ZIP (one row per holder)."""
+    return ch.where(F.col("CUST_ZIP") == F.lit(zip5)).select(F.col("CREDIT_CARD_NO").alias("CUST_CC_NO"))
 
 
 def txns_by_zip_month(ct: DataFrame, ch: DataFrame, zip5: str, yyyymm: str,
@@ -86,7 +84,7 @@ def totals_by_type(ct: DataFrame, txn_type: str) -> DataFrame:
 
 def normalize_state_argument(state: str) -> str:
     s = (state or "").strip().upper()
-    if not re.fullmatch(r"[^\W\d_]{2}", s):
+    if len(s) != 2 or not s.isalpha():
         raise ValueError(f"state must be two letters, got {state!r}")
     return s
 
@@ -153,12 +151,9 @@ def _zip_month_inputs(spark: SparkSession, source_dir: str, zip5: str, yyyymm: s
     _digits(zip5, 5, "zip")
     _digits(yyyymm, 6, "month")
     ch = inputs.customers(spark, source_dir)
-    holders = zip_holders(ch, zip5)
-    cards = [r[0] for r in holders.select("CUST_CC_NO").distinct().limit(10_001).collect()]
-    if len(cards) <= 10_000:
-        ct = inputs.credit_matching(spark, source_dir, F.col("CREDIT_CARD_NO").isin(cards) & _delivered_in_month(yyyymm))
-    else:
-        ct = inputs.credit(spark, source_dir)
+    # The holders restrict the deliveries and give the result's rows: find them once.
+    holders = save_table(zip_holders(ch, zip5), "zip-holders")
+    ct = inputs.credit_matching(spark, source_dir, _delivered_in_month(yyyymm), holders)
     return ct, ch, holders
 
 
@@ -197,6 +192,8 @@ def monthly_card_statement_job(spark: SparkSession, source_dir: str, card: str =
 def holder_txns_between_job(spark: SparkSession, source_dir: str, ssn: str = "100777001",
                             start: str = "20171201", end: str = "20180131") -> DataFrame:
     _digits(ssn, 9, "ssn")
+    _digits(start, 8, "start")
+    _digits(end, 8, "end")
     ch = inputs.customers(spark, source_dir)
     # One customer holds one card: bring that single value to the driver.
     found = ch.where(F.col("SSN") == F.lit(int(ssn))).select("CREDIT_CARD_NO").first()

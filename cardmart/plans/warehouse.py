@@ -142,8 +142,10 @@ def publish_holder_edits(wh: Warehouse, edits: DataFrame) -> DataFrame:
     are written with their reasons.  Returns the stored table read back.
     """
     current = wh.read("customer")
+    published = wh.replace("customer", apply_edits(current, edits))
+    # After the publish, so that a run repeated because it failed reports no edit twice.
     rejected_edits(current, edits).write.mode("append").parquet(f"{wh.root}/_rejected_edits")
-    return wh.replace("customer", apply_edits(current, edits))
+    return published
 
 
 def publish_holder_edits_job(spark: SparkSession, source_dir: str) -> DataFrame:

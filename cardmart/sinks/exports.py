@@ -12,6 +12,9 @@ CSV_OPTIONS = {
     "nullValue": "",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -21,9 +24,12 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read an export back with every column as text (empty fields read as NULL)."""
+    """Read an export back with every column as text (empty fields read as NULL).
+
+    Line breaks, quotes, backslashes and outer spaces in values come back as they were.
+    """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return spark.read.options(header="true", sep=";", nullValue="").schema(schema).csv(path)
+    return spark.read.options(**CSV_OPTIONS, multiLine="true").schema(schema).csv(path)
 
 
 def sink_jdbc_overwrite(df: DataFrame, url: str, table: str, properties: dict[str, str],

@@ -54,7 +54,9 @@ class Warehouse:
         """Folder of the latest committed version, or None before the first commit."""
         try:
             row = self.spark.read.text(self._commits(table)).agg(F.max("value")).first()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         return row[0] if row else None
 

@@ -23,8 +23,8 @@ from pyspark.sql import types as T
 from cardmart import schemas
 from cardmart.functions.columns import build_date_key, date_key_to_date, to_money, utc_date
 from cardmart.operators import load
-from cardmart.operators.joins import checked_side
 from cardmart.operators.quality import txn_quarantine_reason
+from cardmart.session import save_table
 from cardmart.streaming.state import BatchLog, BatchVersions
 
 RAW = schemas.RAW_CREDIT
@@ -71,8 +71,8 @@ class DeliveryLog:
     def previous(self, batch_id: int, latest: DataFrame) -> DataFrame:
         """For the ids in ``latest``, the latest delivery recorded by earlier batches.
 
-        A micro-batch's ids are usually few: after a size check they are
-        broadcast, so the log is only scanned, not shuffled.
+        A micro-batch's ids are usually few, and Spark then broadcasts them, so
+        the log is only scanned, not shuffled.
         """
         newest_from = None
         if self.max_redelivery_days is not None:
@@ -80,8 +80,7 @@ class DeliveryLog:
             if oldest is not None:
                 newest_from = oldest - self.max_redelivery_days * 86_400_000_000
         earlier = self.log.read(before=batch_id, newest_from_micros=newest_from)
-        wanted, _ = checked_side(latest.select("TRANSACTION_ID"))
-        return load.latest_deliveries(earlier.join(wanted, "TRANSACTION_ID", "left_semi"))
+        return load.latest_deliveries(earlier.join(latest.select("TRANSACTION_ID"), "TRANSACTION_ID", "left_semi"))
 
     def append(self, batch_id: int, latest: DataFrame) -> None:
         self.log.append(batch_id, latest)
@@ -233,7 +232,8 @@ def stream_card_daily_velocity(spark: SparkSession, landing_dir: str, work_dir:
         [T.StructField(k, T.StringType()) for k in keys] + [T.StructField("TRANSACTION_COUNT", T.LongType())]))
 
     def emit(prior: DataFrame, updated: DataFrame, batch_id: int) -> None:
-        over = updated.where(F.col("TRANSACTION_COUNT") > limit)
+        over = updated.where((F.col("TRANSACTION_COUNT") > limit) & F.col("CUST_CC_NO").isNotNull()
+                             & F.col("TIMEID").isNotNull())
         before = prior.where(F.col("TRANSACTION_COUNT") > limit).select(*keys)
         flags.append(batch_id, over.join(before, [over[k].eqNullSafe(before[k]) for k in keys], "left_anti"))
 
@@ -256,21 +256,31 @@ def late_records(raw: DataFrame, days: int = 30) -> DataFrame:
     return dated.where(F.col("DAYS_LATE") > days)
 
 
+LATE = T.StructType([
+    T.StructField("TRANSACTION_ID", T.LongType()),
+    T.StructField("RECEIVED_AT", T.TimestampType()),
+    T.StructField("TIMEID", T.StringType()),
+    T.StructField("DAYS_LATE", T.IntegerType()),
+])
+
+
 def stream_late_txns(spark: SparkSession, landing_dir: str, work_dir: str, days: int = 30,
                      fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """Append late deliveries to their own table as they stream in.
 
-    Copies of a delivery share its RECEIVED_AT, so a streaming de-duplication
-    with a short event-time watermark keeps each (TRANSACTION_ID,
-    RECEIVED_AT) once while bounding its state; the Parquet file sink with a
-    checkpoint writes each batch exactly once.
+    Each batch's late deliveries are added to a log, in whatever order they
+    arrive.  Copies of a delivery share its RECEIVED_AT, and the returned table
+    holds each (TRANSACTION_ID, RECEIVED_AT) once.
     """
+    log = BatchLog(spark, f"{work_dir}/late_txns", LATE)
+    keys = ["TRANSACTION_ID", "RECEIVED_AT"]
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        log.append(batch_id, late_records(batch, days).dropDuplicates(keys))
+
     stream = read_landing(spark, landing_dir, fmt, max_files_per_trigger)
-    late = (late_records(stream, days).withWatermark("RECEIVED_AT", "1 day")
-            .dropDuplicates(["TRANSACTION_ID", "RECEIVED_AT"]))
-    out = f"{work_dir}/late_txns"
-    run_to_end(late.writeStream.format("parquet").option("path", out).outputMode("append"), f"{work_dir}/_checkpoint")
-    return spark.read.parquet(out).select("TRANSACTION_ID", "RECEIVED_AT", "TIMEID", "DAYS_LATE")
+    run_to_end(stream.writeStream.foreachBatch(add), f"{work_dir}/_checkpoint")
+    return log.read().dropDuplicates(keys).select("TRANSACTION_ID", "RECEIVED_AT", "TIMEID", "DAYS_LATE")
 
 
 HOURLY = T.StructType([
@@ -279,34 +289,32 @@ HOURLY = T.StructType([
     T.StructField("DISTINCT_IDS", T.LongType()),
     T.StructField("LATE_ROWS", T.LongType()),
 ])
-OPEN_PAIRS = T.StructType([
+SEEN_IDS = T.StructType([
     T.StructField("WINDOW_START", T.TimestampType()),
     T.StructField("TRANSACTION_ID", T.LongType()),
 ])
 
 
 def stream_hourly_arrivals(spark: SparkSession, landing_dir: str, work_dir: str, days_late_limit: int = 30,
-                           allowed_lateness_hours: int = 1, fmt: str = "parquet",
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """Delivered rows, distinct ids and late rows per UTC arrival hour.
 
-    Exact distinct counting needs the ids seen in each hour, but only while
-    the hour is open: once arrivals have moved ``allowed_lateness_hours``
-    past an hour, its row is closed and its ids are dropped from the state.
+    The ids seen in each hour are kept in a log to which every batch adds its
+    new ones, so a copy landed long after its hour counts as a row but never
+    as another id.
     """
     from cardmart.functions.columns import utc_hour_start
 
     hourly = BatchVersions(spark, f"{work_dir}/hourly", HOURLY)
-    pairs_state = BatchVersions(spark, f"{work_dir}/open_ids", OPEN_PAIRS)
+    seen = BatchLog(spark, f"{work_dir}/seen_ids", SEEN_IDS)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         late = F.when(days_late(batch) > days_late_limit, 1).otherwise(0)
         rows = batch.select(utc_hour_start("RECEIVED_AT").alias("WINDOW_START"), "TRANSACTION_ID", late.alias("_late"))
         pairs = rows.groupBy("WINDOW_START", "TRANSACTION_ID").agg(
             F.count(F.lit(1)).alias("_rows"), F.sum("_late").alias("_late"))
-        open_before = pairs_state.before(batch_id)
-        fresh = pairs.join(open_before, ["WINDOW_START", "TRANSACTION_ID"], "left_anti").select(
-            "WINDOW_START", F.lit(1).alias("_new"), "TRANSACTION_ID")
+        fresh = save_table(pairs.select("WINDOW_START", "TRANSACTION_ID").join(
+            seen.read(before=batch_id), ["WINDOW_START", "TRANSACTION_ID"], "left_anti"), "new-ids")
         deltas = pairs.groupBy("WINDOW_START").agg(F.sum("_rows").alias("ROWS"), F.sum("_late").alias("LATE_ROWS")).join(
             fresh.groupBy("WINDOW_START").agg(F.count(F.lit(1)).alias("DISTINCT_IDS")), "WINDOW_START", "left")
         deltas = deltas.select("WINDOW_START", "ROWS", F.coalesce("DISTINCT_IDS", F.lit(0)).alias("DISTINCT_IDS"),
@@ -315,14 +323,7 @@ def stream_hourly_arrivals(spark: SparkSession, landing_dir: str, work_dir: str,
             F.sum("ROWS").alias("ROWS"), F.sum("DISTINCT_IDS").alias("DISTINCT_IDS"),
             F.sum("LATE_ROWS").alias("LATE_ROWS"))
         hourly.commit(batch_id, merged)
-        newest = batch.agg(F.max("RECEIVED_AT")).first()[0]
-        if newest is None:
-            pairs_state.commit(batch_id, open_before)
-            return
-        horizon = F.lit(newest) - F.expr(f"INTERVAL {allowed_lateness_hours + 1} HOURS")
-        still_open = open_before.unionByName(pairs.select("WINDOW_START", "TRANSACTION_ID")).where(
-            F.col("WINDOW_START") > horizon).distinct()
-        pairs_state.commit(batch_id, still_open)
+        seen.append(batch_id, fresh)
 
     stream = read_landing(spark, landing_dir, fmt, max_files_per_trigger)
     run_to_end(stream.writeStream.foreachBatch(update), f"{work_dir}/_checkpoint")
