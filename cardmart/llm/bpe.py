@@ -8,6 +8,10 @@ the next rank.  Entries that a later merge has made stale are skipped when they
 come up.  A merge therefore costs the same in a pre-token of ten bytes and in one
 of ten million.
 
+Short pre-tokens that a worker meets for the first time are merged together: laid
+out in one array with a separator between them, they share one queue, and all
+pre-tokens waiting for the same rank take their leftmost merge in one numpy step.
+
 NULL texts encode as the empty text.  Token ids travel as packed little-endian
 unsigned 32-bit integers, four bytes a token.
 """
@@ -18,7 +22,7 @@ import base64
 import os
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from heapq import heappop, heappush
 
 import numpy as np
@@ -34,6 +38,8 @@ LONE_SPACE = re.compile(r" (?!\S)").search
 LONGEST_KEPT = 64
 BLOCK_BITS = 8
 NO_PAIR = -1
+# A byte that UTF-8 never uses keeps pre-tokens apart.
+SEPARATOR = b"\xff"
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -46,7 +52,7 @@ class RankQueue:
     """Positions by merge rank, lowest rank and leftmost position first."""
 
     def __init__(self) -> None:
-        self.buckets: dict[int, list[int]] = {}
+        self.buckets: dict[int, list] = {}
         self.blocks: dict[int, int] = defaultdict(int)
         self.summary = 0
 
@@ -75,6 +81,29 @@ class RankQueue:
                 self.summary &= self.summary - 1
         return rank, position
 
+    def push_all(self, ranks: np.ndarray, positions: np.ndarray) -> None:
+        """Add many positions for :meth:`take`, one array to each rank's bucket; ``NO_PAIR`` is left out."""
+        order = ranks.argsort(kind="stable")
+        order = order[np.searchsorted(ranks[order], 0):]
+        ranks, positions = ranks[order], positions[order]
+        starts = np.flatnonzero(np.diff(ranks, prepend=NO_PAIR))
+        bounds = [*starts.tolist(), len(ranks)]
+        for rank, start, stop in zip(ranks[starts].tolist(), bounds, bounds[1:]):
+            if rank in self.buckets:
+                self.buckets[rank].append(positions[start:stop])
+            else:
+                self.push(rank, positions[start:stop])
+
+    def take(self) -> tuple[int, np.ndarray]:
+        """The next rank with all positions that :meth:`push_all` added; the queue must not be empty."""
+        block = (self.summary & -self.summary).bit_length() - 1
+        bits = self.blocks[block]
+        rank = (block << BLOCK_BITS) + (bits & -bits).bit_length() - 1
+        self.blocks[block] = bits & (bits - 1)
+        if not self.blocks[block]:
+            self.summary &= self.summary - 1
+        return rank, np.concatenate(self.buckets.pop(rank))
+
 
 def encode_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The token ids of one pre-token."""
@@ -120,14 +149,85 @@ def encode_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+class PairTable:
+    """The merged token's rank for arrays of adjacent token ids, ``NO_PAIR`` where two tokens don't merge."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.width = max(ranks.values(), default=0) + 2
+        pairs = sorted((ranks[token[:cut]] * self.width + ranks[token[cut:]], rank) for token, rank in ranks.items()
+                       for cut in range(1, len(token)) if token[:cut] in ranks and token[cut:] in ranks)
+        self.keys, self.merged = np.array([*pairs, (np.iinfo(np.int64).max, NO_PAIR)], np.int64).T.copy()
+        self.byte_ids = np.array([ranks.get(bytes([byte]), self.width - 1) for byte in range(256)], np.int64)
+        self.byte_ids[SEPARATOR[0]] = self.width - 1
+
+    def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        wanted = left * self.width + right
+        place = self.keys.searchsorted(wanted)
+        return np.where(self.keys[place] == wanted, self.merged[place], NO_PAIR)
+
+
+def encode_pieces(pieces: list[bytes], pairs: PairTable) -> list[bytes]:
+    """The packed token ids of many non-empty pre-tokens, merged side by side.
+
+    Every pre-token merges in the order it would alone: the queue's lowest rank is
+    the lowest of each pre-token that holds it, and each of those takes its
+    leftmost merge before the queue is asked again.
+    """
+    laid_out = np.frombuffer(SEPARATOR + SEPARATOR.join(pieces) + SEPARATOR, np.uint8)
+    owner = np.cumsum(laid_out == SEPARATOR[0])
+    ids = pairs.byte_ids[laid_out]
+    after = np.arange(1, len(ids) + 1)
+    before = np.arange(-1, len(ids) - 1)
+    alive = np.ones(len(ids), bool)
+    pair_rank = np.append(pairs(ids[:-1], ids[1:]), NO_PAIR)
+    queue = RankQueue()
+    queue.push_all(pair_rank, np.arange(len(ids)))
+    while queue.summary:
+        rank, left = queue.take()
+        left = left[pair_rank[left] == rank]
+        if len(left) > 1:
+            left.sort()
+            leftmost = np.append(True, np.diff(owner[left]) > 0)
+            later = left[~leftmost]
+            queue.push_all(np.full(len(later), rank), later)
+            left = left[leftmost]
+        right = after[left]
+        end = after[right]
+        previous = before[left]
+        ids[left] = rank
+        alive[right] = False
+        pair_rank[right] = NO_PAIR
+        after[left] = end
+        before[end] = left
+        changed = np.concatenate([left, previous])
+        pair_rank[changed] = pairs(ids[changed], np.concatenate([ids[end], ids[left]]))
+        queue.push_all(pair_rank[changed], changed)
+    kept = ids[alive]
+    packed = kept.astype("<u4").tobytes()
+    bounds = (4 * np.flatnonzero(kept == pairs.width - 1)).tolist()
+    return [packed[start + 4:stop] for start, stop in zip(bounds, bounds[1:])]
+
+
 class PieceCache(dict):
     """Packed ids by pre-token.  Emptied when ``limit`` entries are held; long pieces are not kept."""
 
     def __init__(self, ranks: dict[bytes, int], limit: int = 1_000_000) -> None:
         super().__init__()
         self.ranks = ranks
+        self.pairs = PairTable(ranks)
         self.limit = limit
 
+    def learn(self, pieces: set[str]) -> None:
+        """Encode the short ones of ``pieces`` that are not held yet, all at once."""
+        new = [piece for piece in pieces if piece not in self and len(piece) <= LONGEST_KEPT]
+        if len(self) + len(new) > self.limit:
+            self.clear()
+        encoded = [piece.encode() for piece in new]
+        whole = [self.ranks.get(piece) for piece in encoded]
+        merged = iter(encode_pieces([piece for piece, rank in zip(encoded, whole) if rank is None], self.pairs))
+        self.update((piece, next(merged) if rank is None else rank.to_bytes(4, "little"))
+                    for piece, rank in zip(new, whole))
+
     def __missing__(self, piece: str) -> bytes:
         packed = np.array(encode_piece(piece.encode(), self.ranks), "<u4").tobytes()
         if len(piece) <= LONGEST_KEPT:
@@ -145,6 +245,13 @@ class WordCache(dict):
         self.pieces = pieces
         self.limit = limit
 
+    def learn(self, cut: dict[str, list[str]]) -> None:
+        """Keep the ids of words that are already cut into pre-tokens."""
+        if len(self) + len(cut) > self.limit:
+            self.clear()
+        piece_ids = self.pieces.__getitem__
+        self.update((word, b"".join(map(piece_ids, pieces))) for word, pieces in cut.items())
+
     def __missing__(self, word: str) -> bytes:
         packed = b"".join(map(self.pieces.__getitem__, SPLIT(" " + word)))
         if len(word) <= LONGEST_KEPT:
@@ -174,6 +281,16 @@ class Encoder:
         first, *words = text.split(" ")
         return b"".join(map(self.pieces.__getitem__, SPLIT(first))) + b"".join(map(self.words.__getitem__, words))
 
+    def encode_all(self, texts: Iterable[str | None]) -> list[bytes]:
+        """The packed ids of each text; pre-tokens new to this worker are merged together first."""
+        words = set()
+        for text in texts:
+            words.update((text or "").split(" "))
+        cut = {word: SPLIT(" " + word) for word in words.difference(self.words) if len(word) <= LONGEST_KEPT}
+        self.pieces.learn({piece for pieces in cut.values() for piece in pieces})
+        self.words.learn(cut)
+        return [self.encode(text) for text in texts]
+
 
 _encoders: dict[int, Encoder] = {}
 
@@ -200,9 +317,9 @@ class Tokenizer:
 
         @F.pandas_udf("binary")
         def encode_texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            encode = worker_encoder(ranks).encode
+            encode_all = worker_encoder(ranks).encode_all
             for texts in batches:
-                yield pd.Series([encode(text) for text in texts], dtype=object)
+                yield pd.Series(encode_all(texts), dtype=object)
 
         return encode_texts(text)
 
