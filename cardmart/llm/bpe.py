@@ -38,6 +38,10 @@ LONE_SPACE = re.compile(r" (?!\S)").search
 LONGEST_KEPT = 64
 BLOCK_BITS = 8
 NO_PAIR = -1
+# Texts are read in runs of about so many characters, which bounds what a worker holds at once.
+RUN_LENGTH = 10_000_000
+# Merging side by side pays from about so many new pre-tokens; fewer are merged one by one.
+SIDE_BY_SIDE = 10_000
 # A byte that UTF-8 never uses keeps pre-tokens apart.
 SEPARATOR = b"\xff"
 
@@ -173,7 +177,7 @@ def encode_pieces(pieces: list[bytes], pairs: PairTable) -> list[bytes]:
     the lowest of each pre-token that holds it, and each of those takes its
     leftmost merge before the queue is asked again.
     """
-    laid_out = np.frombuffer(SEPARATOR + SEPARATOR.join(pieces) + SEPARATOR, np.uint8)
+    laid_out = np.frombuffer(SEPARATOR + b"".join(piece + SEPARATOR for piece in pieces), np.uint8)
     owner = np.cumsum(laid_out == SEPARATOR[0])
     ids = pairs.byte_ids[laid_out]
     after = np.arange(1, len(ids) + 1)
@@ -211,15 +215,17 @@ def encode_pieces(pieces: list[bytes], pairs: PairTable) -> list[bytes]:
 class PieceCache(dict):
     """Packed ids by pre-token.  Emptied when ``limit`` entries are held; long pieces are not kept."""
 
-    def __init__(self, ranks: dict[bytes, int], limit: int = 1_000_000) -> None:
+    def __init__(self, ranks: dict[bytes, int], limit: int = 300_000) -> None:
         super().__init__()
         self.ranks = ranks
         self.pairs = PairTable(ranks)
         self.limit = limit
 
     def learn(self, pieces: set[str]) -> None:
-        """Encode the short ones of ``pieces`` that are not held yet, all at once."""
+        """Encode the short ones of ``pieces`` that are not held yet, all at once if they are many."""
         new = [piece for piece in pieces if piece not in self and len(piece) <= LONGEST_KEPT]
+        if len(new) < SIDE_BY_SIDE:
+            return
         if len(self) + len(new) > self.limit:
             self.clear()
         encoded = [piece.encode() for piece in new]
@@ -240,7 +246,7 @@ class PieceCache(dict):
 class WordCache(dict):
     """Packed ids of a space and the word after it, which may hold several pre-tokens ("don't.")."""
 
-    def __init__(self, pieces: PieceCache, limit: int = 500_000) -> None:
+    def __init__(self, pieces: PieceCache, limit: int = 800_000) -> None:
         super().__init__()
         self.pieces = pieces
         self.limit = limit
@@ -281,15 +287,27 @@ class Encoder:
         first, *words = text.split(" ")
         return b"".join(map(self.pieces.__getitem__, SPLIT(first))) + b"".join(map(self.words.__getitem__, words))
 
-    def encode_all(self, texts: Iterable[str | None]) -> list[bytes]:
-        """The packed ids of each text; pre-tokens new to this worker are merged together first."""
+    def learn(self, texts: list[str | None]) -> None:
+        """Encode the words of ``texts`` that are new to this worker."""
         words = set()
         for text in texts:
             words.update((text or "").split(" "))
         cut = {word: SPLIT(" " + word) for word in words.difference(self.words) if len(word) <= LONGEST_KEPT}
         self.pieces.learn({piece for pieces in cut.values() for piece in pieces})
         self.words.learn(cut)
-        return [self.encode(text) for text in texts]
+
+    def encode_all(self, texts: Iterable[str | None]) -> list[bytes]:
+        """The packed ids of each text."""
+        packed, run, length = [], [], 0
+        for text in texts:
+            run.append(text)
+            length += len(text or "")
+            if length >= RUN_LENGTH:
+                self.learn(run)
+                packed += map(self.encode, run)
+                run, length = [], 0
+        self.learn(run)
+        return packed + [self.encode(text) for text in run]
 
 
 _encoders: dict[int, Encoder] = {}

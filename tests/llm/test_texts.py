@@ -97,3 +97,12 @@ def test_warc_records_refer_to_their_response():
         assert b"WARC-Refers-To: <urn:uuid:1>" in derived["record"]
     for odd in (None, b"", b"junk", record.replace(b"response", b"request", 1)):
         assert not list(warc.derive(odd))
+
+
+def test_pieces_merged_side_by_side_equal_those_merged_alone():
+    ranks = bpe.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    words = [" unfamiliarnesses", "aaaaaaaaaaaaaaaaa", "!", " naïvetés", "\x00\x01", "日本語日本語", "-" * 64, "abababababab"]
+    pieces = [f"{word}{number}".encode() for number in range(50) for word in words]
+    expected = [np.array(bpe.encode_piece(piece, ranks), "<u4").tobytes() for piece in pieces if piece not in ranks]
+    assert bpe.encode_pieces([piece for piece in pieces if piece not in ranks], bpe.PairTable(ranks)) == expected
+    assert bpe.encode_pieces([], bpe.PairTable(ranks)) == []
