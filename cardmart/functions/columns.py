@@ -6,6 +6,8 @@ generation.  Unless stated otherwise a NULL input gives a NULL output.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -164,6 +166,23 @@ def is_calendar_date(col) -> Column:
                                             F.lit(False)))
 
 
+def is_month(col) -> Column:
+    """True for six digits ending in 01 to 12 (yyyymm)."""
+    return _c(col).rlike(r"^[0-9]{4}(0[1-9]|1[0-2])\z")
+
+
+def keyed_token(col, kind: str, secret: bytes) -> Column:
+    """A value's HMAC-SHA256 in hexadecimal; NULL stays NULL.
+
+    Equal values of one ``kind`` get equal tokens.  Nobody without the secret can
+    find a value by trying all of them.
+    """
+    key = (hashlib.sha256(secret).digest() if len(secret) > 64 else secret).ljust(64, b"\0")
+    inner, outer = (bytes(byte ^ pad for byte in key) for pad in (0x36, 0x5C))
+    message = F.concat(F.lit(inner + kind.encode() + b"\0"), _c(col).cast("string").cast("binary"))
+    return F.sha2(F.concat(F.lit(outer), F.unhex(F.sha2(message, 256))), 256)
+
+
 def date_key_to_date(col) -> Column:
     """The DATE of a yyyymmdd key, NULL when it is not a calendar date."""
     c = _c(col)

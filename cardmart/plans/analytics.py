@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardmart import schemas
-from cardmart.functions.columns import date_key_to_date, is_calendar_date
+from cardmart.functions.columns import date_key_to_date, is_calendar_date, is_month, pct_half_up
 from cardmart.operators.aggregates import (
     category_share, rank_desc, rank_desc_within, running_total_within, top_n, totals_by,
 )
@@ -160,6 +160,39 @@ def state_branch_rollup(ct: DataFrame, br: DataFrame) -> DataFrame:
     return rolled.select(level.alias("LEVEL"), "BRANCH_STATE", "BRANCH_CODE", "TRANSACTION_COUNT", "TOTAL_VALUE")
 
 
+def branch_type_shares(ct: DataFrame, br: DataFrame) -> DataFrame:
+    """Rows per branch state and exact type, and their percentage of the state's rows."""
+    per_branch = ct.groupBy("BRANCH_CODE", "TRANSACTION_TYPE").agg(F.count(F.lit(1)).alias("N"))
+    per_state = per_branch.join(br.select("BRANCH_CODE", "BRANCH_STATE"), "BRANCH_CODE").groupBy(
+        "BRANCH_STATE", "TRANSACTION_TYPE").agg(F.sum("N").alias("N"))
+    whole = F.sum("N").over(Window.partitionBy("BRANCH_STATE"))
+    return per_state.withColumn("PCT", pct_half_up(F.col("N"), whole))
+
+
+# --------------------------------------------------------------------- card use
+
+def card_cohort_retention(ct: DataFrame) -> DataFrame:
+    """How many cards first used in a month were used again in each month after it."""
+    months = (ct.where(F.col("CUST_CC_NO").isNotNull()).select("CUST_CC_NO", _month().alias("MONTH"))
+              .where(is_month("MONTH")).distinct())
+    cohort = F.min("MONTH").over(Window.partitionBy("CUST_CC_NO"))
+    since = F.months_between(F.to_date("MONTH", "yyyyMM"), F.to_date("COHORT", "yyyyMM")).cast("int")
+    active = months.withColumn("COHORT", cohort).groupBy("COHORT", since.alias("MONTHS_SINCE")).agg(
+        F.count(F.lit(1)).alias("ACTIVE_CARDS"))
+    # Every card is active in its first month.
+    size = F.max("ACTIVE_CARDS").over(Window.partitionBy("COHORT"))
+    return active.select("COHORT", "MONTHS_SINCE", size.alias("COHORT_CARDS"), "ACTIVE_CARDS",
+                         pct_half_up(F.col("ACTIVE_CARDS"), size).alias("PCT_ACTIVE"))
+
+
+def card_first_use_lag(ct: DataFrame, ch: DataFrame) -> DataFrame:
+    """Days from each customer's last update to the first dated purchase on the customer's card."""
+    first_use = ct.where(F.col("CUST_CC_NO").isNotNull()).groupBy(F.col("CUST_CC_NO").alias("CREDIT_CARD_NO")).agg(
+        F.min(date_key_to_date("TIMEID")).alias("FIRST_USE"))
+    return ch.select("SSN", "CREDIT_CARD_NO", "LAST_UPDATED").join(first_use, "CREDIT_CARD_NO", "left").select(
+        "SSN", "CREDIT_CARD_NO", "FIRST_USE", F.datediff("FIRST_USE", F.to_date("LAST_UPDATED")).alias("LAG_DAYS"))
+
+
 # ------------------------------------------------------------------ customers
 
 def zip_month_totals(ct: DataFrame, ch: DataFrame) -> DataFrame:
@@ -353,3 +386,15 @@ def card_running_spend_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def branch_monthly_totals_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return branch_monthly_totals(inputs.credit(spark, source_dir), inputs.branches(spark, source_dir))
+
+
+def branch_type_shares_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return branch_type_shares(inputs.credit(spark, source_dir), inputs.branches(spark, source_dir))
+
+
+def card_cohort_retention_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return card_cohort_retention(inputs.credit(spark, source_dir))
+
+
+def card_first_use_lag_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return card_first_use_lag(inputs.credit(spark, source_dir), inputs.customers(spark, source_dir))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardmart.functions.columns import pct_half_up
@@ -41,6 +41,37 @@ def loan_approval_cube(la: DataFrame) -> DataFrame:
                        pct_half_up(F.col("APPROVED"), F.col("APPLICATIONS")).alias("PCT_APPROVED"))
 
 
+def loan_income_approval_rates(la: DataFrame) -> DataFrame:
+    """Applications, approvals and approval rate per income band and property area."""
+    counts = la.groupBy("Income", "Property_Area").agg(
+        F.count(F.lit(1)).alias("APPLICATIONS"), F.count(F.when(F.col("Application_Status") == "Y", 1)).alias("APPROVED"))
+    return counts.withColumn("PCT_APPROVED", pct_half_up(F.col("APPROVED"), F.col("APPLICATIONS")))
+
+
+REVIEWED_ATTRIBUTES = ["Gender", "Married", "Dependents", "Education", "Self_Employed", "Property_Area"]
+
+
+def fair_lending_review(la: DataFrame) -> DataFrame:
+    """Each applicant group's approvals beside those its credit history and income lead one to expect.
+
+    An application's expected approval is the approval rate of all applications
+    with its credit history and income.  Applications are first counted per
+    combination of answers, of which there are a few thousand at most.
+    """
+    profiles = la.groupBy(*REVIEWED_ATTRIBUTES, "Credit_History", "Income").agg(
+        F.count(F.lit(1)).alias("N"), F.count(F.when(F.col("Application_Status") == "Y", 1)).alias("Y"))
+    alike = Window.partitionBy("Credit_History", "Income")
+    expected = F.col("N") * F.sum("Y").over(alike) / F.sum("N").over(alike)
+    groups = F.explode(F.array(*[F.struct(F.lit(a).alias("ATTRIBUTE"), F.col(a).alias("GROUP_VALUE"))
+                                 for a in REVIEWED_ATTRIBUTES]))
+    review = (profiles.withColumn("EXPECTED", expected).select("N", "Y", "EXPECTED", groups.alias("g"))
+              .groupBy("g.ATTRIBUTE", "g.GROUP_VALUE")
+              .agg(F.sum("N").alias("APPLICATIONS"), F.sum("Y").alias("APPROVED"),
+                   F.sum("EXPECTED").alias("EXPECTED_APPROVED")))
+    return review.withColumn("RATIO", F.when(F.col("EXPECTED_APPROVED") != 0,
+                                             F.col("APPROVED") / F.col("EXPECTED_APPROVED")))
+
+
 def loan_status_shares_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return loan_status_shares(inputs.loans(spark, source_dir))
 
@@ -55,3 +86,11 @@ def married_male_rejection_rate_job(spark: SparkSession, source_dir: str) -> Dat
 
 def loan_approval_cube_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return loan_approval_cube(inputs.loans(spark, source_dir))
+
+
+def loan_income_approval_rates_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return loan_income_approval_rates(inputs.loans(spark, source_dir))
+
+
+def fair_lending_review_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fair_lending_review(inputs.loans(spark, source_dir))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,21 +13,22 @@ from cardmart.plans import inputs
 from cardmart.session import shared_root
 
 
-def txn_value_outliers(ct: DataFrame, threshold: int = 10) -> DataFrame:
+def txn_value_outliers(ct: DataFrame, threshold: int = 10, keep: Sequence[str] = ()) -> DataFrame:
     """Transactions whose value is more than ``threshold`` MADs from their type's median.
 
     Median and MAD are exact lower medians per exact type; a type whose MAD
-    is 0 flags every value that differs from the median.
+    is 0 flags every value that differs from the median.  ``keep`` names further
+    columns to return.
     """
     rows = ct.where(F.col("TRANSACTION_TYPE").isNotNull() & F.col("TRANSACTION_VALUE").isNotNull()).select(
-        "TRANSACTION_ID", "TRANSACTION_TYPE", "TRANSACTION_VALUE")
+        "TRANSACTION_ID", "TRANSACTION_TYPE", "TRANSACTION_VALUE", *keep)
     stats = median_and_mad(rows, "TRANSACTION_TYPE", "TRANSACTION_VALUE")
     joined = rows.join(stats, "TRANSACTION_TYPE")
     far = F.abs(F.col("TRANSACTION_VALUE") - F.col("MEDIAN")) > F.col("MAD") * threshold
     return joined.where(far).select(
         "TRANSACTION_ID", "TRANSACTION_TYPE", "TRANSACTION_VALUE",
         F.col("MEDIAN").cast(schemas.MONEY).alias("TYPE_MEDIAN"),
-        F.col("MAD").cast(schemas.MONEY).alias("TYPE_MAD"))
+        F.col("MAD").cast(schemas.MONEY).alias("TYPE_MAD"), *keep)
 
 
 def approx_distinct_cards_by_branch(ct: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -8,17 +8,19 @@ views registered under the short table names.
 
 from __future__ import annotations
 
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardmart import schemas
-from cardmart.functions.columns import format_local_phone, full_street_address, pad_zip, parse_instant
+from cardmart.functions.columns import format_local_phone, full_street_address, keyed_token, pad_zip, parse_instant
 from cardmart.operators import load
 from cardmart.operators.edits import apply_edits, rejected_edits
 from cardmart.operators.quality import holder_quarantine_reasons, key_audit, txn_quarantine_reason
-from cardmart.plans import inputs
+from cardmart.operators.aggregates import totals_by
+from cardmart.plans import analytics, inputs, reports
 from cardmart.session import new_work_dir
 from cardmart.sinks.exports import export_csv, read_csv_text
 from cardmart.sinks.warehouse import Warehouse
@@ -113,6 +115,51 @@ def credit_month(wh: Warehouse, yyyymm: str) -> DataFrame:
     return wh.read_partition("credit_by_month", MONTH_COLUMN, yyyymm, schemas.CREDIT)
 
 
+def month_end_reports(wh: Warehouse, yyyymm: str = "201812") -> DataFrame:
+    """One month's totals by type, branch state, card and customer ZIP, from the stored tables.
+
+    Reads the month's own folder of ``credit_by_month`` and the stored ``branch``
+    and ``customer`` tables.  A transaction on a shared card counts once per holder
+    in the ZIP report.
+    """
+    ct = reports.filter_month(credit_month(wh, yyyymm), yyyymm)
+    totals = {
+        "type": (analytics.all_type_totals(ct), "TRANSACTION_TYPE"),
+        "branch_state": (analytics.all_state_totals(ct, wh.read("branch")), "BRANCH_STATE"),
+        "card": (totals_by(ct.where(F.col("CUST_CC_NO").isNotNull()), "CUST_CC_NO"), "CUST_CC_NO"),
+        "zip": (analytics.zip_month_totals(ct, wh.read("customer")), "CUST_ZIP"),
+    }
+    first, *others = [df.select(F.lit(name).alias("REPORT"), F.col(key).alias("GROUP_KEY"), "TRANSACTION_COUNT", "TOTAL_VALUE")
+                      for name, (df, key) in totals.items()]
+    for other in others:
+        first = first.unionByName(other)
+    return first
+
+
+# ------------------------------------------------------------- masked extract
+
+def masked_extract(ct: DataFrame, ch: DataFrame, out_dir: str, secret: bytes) -> DataFrame:
+    """Write transactions and customers with tokens in place of card and customer numbers.
+
+    The tables ``transactions`` and ``customers`` under ``out_dir`` still join on
+    CARD_TOKEN and SSN_TOKEN.  The same secret gives the same tokens on every run.
+    Returns the masked transactions.
+    """
+    ssn = keyed_token("SSN", "ssn", secret).alias("SSN_TOKEN")
+    ch.select(ssn, keyed_token("CREDIT_CARD_NO", "card", secret).alias("CARD_TOKEN"), "CUST_STATE", "CUST_ZIP").write.parquet(
+        f"{out_dir}/customers")
+    ct.select("TRANSACTION_ID", "TRANSACTION_TYPE", "TRANSACTION_VALUE", keyed_token("CUST_CC_NO", "card", secret).alias("CARD_TOKEN"),
+              keyed_token("CUST_SSN", "ssn", secret).alias("SSN_TOKEN"), "BRANCH_CODE", "TIMEID").write.parquet(
+        f"{out_dir}/transactions")
+    return ct.sparkSession.read.parquet(f"{out_dir}/transactions")
+
+
+def masked_extract_job(spark: SparkSession, source_dir: str, secret: bytes | None = None) -> DataFrame:
+    """The masked extract of a folder; without a secret, a new one is drawn and forgotten."""
+    return masked_extract(inputs.credit(spark, source_dir), inputs.customers(spark, source_dir),
+                          new_work_dir(spark, "masked"), secret or secrets.token_bytes(32))
+
+
 # ---------------------------------------------------------------- CSV export
 
 def export_clean_csv(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import hmac
+import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardmart import schemas
 from cardmart.operators.links import min_label_components
-from cardmart.plans import audits, inputs, reports
+from cardmart.plans import analytics, audits, inputs, models, reports, reviews, warehouse
 from cardmart.session import new_work_dir
 from cardmart.sinks.exports import export_csv, read_csv_text
+from cardmart.sinks.warehouse import Warehouse
 from cardmart.streaming import txns as streams
 from tests.conftest import data_dir
 
@@ -86,3 +90,62 @@ def test_totals_by_branch_state(spark):
                                "BRANCH_CODE long, TRANSACTION_VALUE decimal(10,2)")
     br = spark.createDataFrame([(1, "NY"), (2, "NJ"), (4, "NY")], "BRANCH_CODE long, BRANCH_STATE string")
     assert tuple(reports.totals_by_branch_state(ct, br, " ny ").first()) == (2, Decimal("2.50"))
+
+
+def test_reversals_take_back_the_nearest_open_purchase(spark):
+    rng = random.Random(5)
+    rows = [(i, rng.choice(["a", "b", None]), rng.choice(["20180101", "20180102", "20180103", None]),
+             Decimal(rng.choice([5, -5, 7, -7, 0]))) for i in range(300)] + [(900, "a", "20180102", None)]
+    open_purchases, expected = {}, {}
+    for txn, card, day, value in sorted(rows, key=lambda r: (r[2] or "", r[0])):
+        stack = open_purchases.setdefault((card, abs(value or 0)), [])
+        placed = card is not None and day is not None
+        if value and value > 0 and placed:
+            stack.append(txn)
+        elif value and value < 0:
+            expected[txn] = stack.pop() if placed and stack else None
+    ct = spark.createDataFrame(rows, "TRANSACTION_ID long, CUST_CC_NO string, TIMEID string, TRANSACTION_VALUE decimal(10,2)")
+    found = reviews.match_reversals(ct).collect()
+    assert {r["TRANSACTION_ID"]: r["PURCHASE_ID"] for r in found} == expected and len(found) == len(expected)
+
+
+def test_masked_numbers_still_join(spark):
+    ct = spark.createDataFrame([(1, "Fuel", Decimal("1.00"), "123", 7, 1, "20180101"), (2, None, None, None, 8, 1, None)], schemas.CREDIT)
+    ch = spark.createDataFrame([(7, "123", "NY", "07501"), (123, "7", None, None)],
+                               "SSN long, CREDIT_CARD_NO string, CUST_STATE string, CUST_ZIP string")
+    out = new_work_dir(spark, "masked")
+    masked = {r["TRANSACTION_ID"]: r for r in warehouse.masked_extract(ct, ch, out, b"made up").collect()}
+    holders = spark.read.parquet(f"{out}/customers")
+    tokens = {r["CUST_ZIP"]: r for r in holders.collect()}
+    token = hmac.new(b"made up", b"card\x00123", "sha256").hexdigest()
+    assert masked[1]["CARD_TOKEN"] == tokens["07501"]["CARD_TOKEN"] == token and masked[2]["CARD_TOKEN"] is None
+    assert masked[1]["SSN_TOKEN"] == tokens["07501"]["SSN_TOKEN"] != tokens[None]["CARD_TOKEN"]
+    assert holders.columns == ["SSN_TOKEN", "CARD_TOKEN", "CUST_STATE", "CUST_ZIP"]
+
+
+def test_month_end_reports_read_stored_tables(spark):
+    wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
+    folder = data_dir("sf0.001")
+    ct, ch, br = inputs.credit(spark, folder), inputs.customers(spark, folder), inputs.branches(spark, folder)
+    wh.replace("branch", br)
+    wh.replace("customer", ch)
+    warehouse.publish_credit_by_month(wh, ct)
+    rows = [tuple(r) for r in warehouse.month_end_reports(wh, "201812").collect()]
+    month = F.col("TIMEID").startswith("201812")
+    expected = [("type", *r) for r in analytics.all_type_totals(ct.where(month)).collect()]
+    expected += [("branch_state", *r) for r in analytics.all_state_totals(ct.where(month), br).collect()]
+    expected += [("card", r[0], r[2], r[3]) for r in analytics.all_card_statements(ct).where("STATEMENT_MONTH = '201812'").collect()]
+    expected += [("zip", r[0], r[2], r[3]) for r in analytics.zip_month_totals(ct, ch).where("MONTH = '201812'").collect()]
+    assert sorted(rows, key=str) == sorted(expected, key=str)
+    with pytest.raises(ValueError):
+        warehouse.month_end_reports(wh, "2018-1")
+
+
+def test_segment_drift_compares_neighbouring_quarters(spark):
+    months = ["201801", "201802", "201804", "201810", "201901"]
+    ct = spark.createDataFrame([(f"c{i}", f"{m}05", "Fuel", Decimal(10 if (i + j) % 2 else 5000)) for i in range(8) for j, m in enumerate(months)],
+                               "CUST_CC_NO string, TIMEID string, TRANSACTION_TYPE string, TRANSACTION_VALUE decimal(10,2)")
+    ch = spark.createDataFrame([(i, f"c{i}") for i in range(8)], "SSN long, CREDIT_CARD_NO string")
+    rows = models.holder_segment_drift(ct, ch, k=2).collect()
+    assert {r["QUARTER"] for r in rows} <= {"201804", "201901"}
+    assert {r["SSN"] for r in rows if r["QUARTER"] == "201901"} == set(range(8))
