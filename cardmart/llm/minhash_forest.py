@@ -8,8 +8,8 @@ nearest neighbour shares a long prefix, and where few are alike a short one is
 enough.  Candidates are confirmed on the full shingle sets.
 
 A set in a crowd may have neighbours that are all just below the threshold, so
-the orders are drawn anew, comparing only neighbours that are not yet connected,
-until a round connects nothing more.  Rows are sorted by range, so a crowd of any
+the orders are drawn anew, comparing only neighbours that are not yet connected
+and were not compared before, until a round connects nothing more.  Rows are sorted by range, so a crowd of any
 size spreads over many tasks, and the candidates of a round grow with the number
 of sets, never with its square.
 """
@@ -175,7 +175,7 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     shingles = save_table(texts.select("set_id", shingle_bytes("text").alias("shingles")), "shingles")
 
     labelled = touched.select("set_id", "signature", F.col("set_id").alias("label"))
-    drawing = 0
+    drawing, compared = 0, pairs
     while True:
         found = save_table(confirmed_pairs(pairs, shingles, percent), "similar")
         if found.isEmpty():
@@ -186,7 +186,8 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
         labelled = save_table(labelled.join(moved, "label", "left")
                               .select("set_id", "signature", F.coalesce("to", "label").alias("label")), "labelled")
         drawing += 1
-        pairs = candidate_pairs(labelled, drawing)
+        pairs = save_table(candidate_pairs(labelled, drawing).join(compared, ["a", "b"], "left_anti"), "pairs")
+        compared = compared.union(pairs)
 
     grouped = sets.select("set_id", "first_id").join(labelled.select("set_id", "label"), "set_id", "left")
     grouped = grouped.select("set_id", "first_id", F.coalesce("label", "set_id").alias("label"))
