@@ -6,6 +6,10 @@ permutation of the canonical forms of the same format: digits stay digits, vowel
 vowels, each letter in its own script, so two entities never get one replacement
 of the same format.  Known given names are exchanged within their gender and script;
 other names keep their last letter, which carries the gender in many languages.
+
+A format can be too small to hold a free replacement: a closed list of names, a short
+surname, a secret of asterisks.  After ``LOOK_ALIKES`` attempts a longer value is drawn
+instead, from a space that no corpus fills.
 """
 
 from __future__ import annotations
@@ -28,6 +32,10 @@ TITLES = ("Mr Mrs Ms Miss Dr Prof Sir Madam Herr Frau Monsieur Madame Mme Señor
 ALPHABETS = ["01", "23456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóú", "àèìòù", "äöü", "аеиоуыэюя",
              "бвгджзклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ"]
 HEX = ["0123456789", "abcdef"]
+EXCHANGEABLE = frozenset("".join(ALPHABETS))
+# Attempts that keep an entity's format, and the fewest exchangeable characters a secret needs to keep it.
+LOOK_ALIKES = 3
+LEAST_EXCHANGED = 6
 NAMES = {name.lower(): (group, i) for group, names in GIVEN_NAMES.items() for i, name in enumerate(names.split())}
 TITLE_WORDS = frozenset(TITLES.lower().split())
 CAPITAL = "[A-ZÀ-ÖØ-ÞΑ-ΩА-ЯЁ]"
@@ -160,15 +168,45 @@ def _name(name: str, key: bytes) -> str:
     return permute_text(name[:-1], key, ALPHABETS) + name[-1]
 
 
+def _number(text: str, key: bytes) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), key=key, digest_size=12).digest(), "big")
+
+
+def _token(text: str, key: bytes) -> str:
+    return f"{_number(text, key):024x}"
+
+
+def _has_fixed_letters(text: str) -> bool:
+    """Has the text letters or digits of no alphabet, which an exchange would leave readable?"""
+    return any(c.isalnum() and c.lower() not in EXCHANGEABLE for c in text)
+
+
 def _credential(value: str, key: bytes) -> str:
-    is_hex = re.fullmatch("[0-9a-f]+", value)
-    return permute_text(value, key, HEX if is_hex else ALPHABETS)
+    if re.fullmatch("[0-9a-f]+", value):
+        return permute_text(value, key, HEX)
+    if _has_fixed_letters(value) or sum(map(str.isalnum, value)) < LEAST_EXCHANGED:
+        return _token(value, key)
+    return permute_text(value, key, ALPHABETS)
 
 
 def _email(address: str, key: bytes) -> str:
     local, _, domain = address.rpartition("@")
     host, _, suffix = domain.rpartition(".")
-    return f"{permute_text(local, key, ALPHABETS)}@{permute_text(host, key, ALPHABETS)}.{suffix}"
+    local, host = [_token(part, key) if _has_fixed_letters(part) else permute_text(part, key, ALPHABETS)
+                   for part in (local, host)]
+    return f"{local}@{host}.{suffix}"
+
+
+def _long_name(name: str, key: bytes) -> str:
+    """An invented name of ten letters in the name's script, with its last letter."""
+    vowels, consonants = next(((v, c) for v, c in (("аеиоу", "бвгдзклмнпрст"), ("αεηιο", "βγδζκλμνπρστ"))
+                               if any(char in v + c for char in name)), ("aeiou", "bdfgklmnprstv"))
+    number, letters = _number(name, key), []
+    for _ in range(4):
+        number, consonant = divmod(number, len(consonants))
+        number, vowel = divmod(number, len(vowels))
+        letters += [consonants[consonant], vowels[vowel]]
+    return "".join(letters) + consonants[number % len(consonants)] + name[-1]
 
 
 REPLACEMENTS: dict[str, Callable[[str, bytes], str]] = {
@@ -177,19 +215,30 @@ REPLACEMENTS: dict[str, Callable[[str, bytes], str]] = {
     "ssn": lambda digits, key: permute_text(digits, key, ALPHABETS),
 }
 
+# Replacements for crowded formats; kinds that are not here have formats large enough for any corpus.
+LONGER: dict[str, Callable[[str, bytes], str]] = {
+    "name": _long_name, "credential": _token,
+    "email": lambda address, key: f"{_token(address, key)}@{_email(address, key).rpartition('@')[2]}",
+    "phone": lambda digits, key: f"{_number(digits, key) % 10**15:015d}",
+    "ssn": lambda digits, key: f"{_number(digits, key) % 10**15:015d}",
+}
+
 
 def surrogate(kind: str, canonical: str, secret: bytes, attempt: int = 0) -> str:
-    """The canonical form of an entity's replacement; each attempt is another permutation."""
-    return REPLACEMENTS[kind](canonical, blake2b(f"{kind} {attempt}".encode(), key=secret, digest_size=32).digest())
+    """The canonical form of an entity's replacement; each attempt is another permutation, the late ones are longer."""
+    replace = REPLACEMENTS[kind] if attempt < LOOK_ALIKES else LONGER.get(kind, REPLACEMENTS[kind])
+    return replace(canonical, blake2b(f"{kind} {attempt}".encode(), key=secret, digest_size=32).digest())
 
 
 def render(original: str, kind: str, replacement: str) -> str:
     """Write a replacement the way the original was written: letter case, separators, country code."""
+    if kind in ("ssn", "phone") and len(replacement) > sum(map(str.isdigit, original)):
+        return replacement
     if kind in ("card", "ssn", "phone"):
         digits = iter(reversed(replacement))
         return "".join(reversed([next(digits, c) if c.isdigit() else c for c in reversed(original)]))
     if kind == "name" and len(original) != len(replacement):
         return replacement.upper() if original.isupper() else replacement[:1].upper() + replacement[1:]
-    if kind in ("name", "email"):
+    if kind in ("name", "email") and len(original) == len(replacement):
         return "".join(n.upper() if o != o.lower() else n for o, n in zip(original, replacement))
     return replacement

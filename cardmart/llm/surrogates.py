@@ -4,8 +4,10 @@ Entities and their keyed replacements are described in ``entities``.  Over the w
 corpus, one person's phone keeps one replacement in every document, and no two
 entities share one: the distinct entities are gathered, and where a replacement
 equals another entity's or an entity that really occurs, that entity is given
-another permutation, until none collides.  Only these few exceptions are joined back
-to their documents; every other replacement is computed where the text is.
+another permutation and at last a longer value, until none collides.  Only these few
+exceptions are joined back to their documents; every other replacement is computed where
+the text is.  Known given names, which many documents share, are a bounded list, so their
+exceptions go to every worker instead.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardmart.llm.entities import detect, render, surrogate
+from cardmart.llm.entities import NAMES, detect, render, surrogate
 from cardmart.session import save_table
 
 ENTITY = T.StructType().add("kind", T.StringType()).add("canonical", T.StringType())
@@ -60,15 +62,19 @@ def resolve_collisions(entities: DataFrame, secret: bytes) -> DataFrame:
         tried = judged.select("kind", "canonical", (F.col("attempt") + F.col("moves").cast("int")).alias("attempt"))
 
 
-def replace_entities(secret: bytes):
-    """A column function: the text with replaced entities and their number, given the text's exceptions."""
+def replace_entities(secret: bytes, common: dict[tuple[str, str], int]):
+    """A column function: the text with replaced entities and their number, given the text's exceptions.
+
+    ``common`` has the attempts of exceptions that hold for all texts.
+    """
 
     @F.pandas_udf("text string, n_entities long")
     def replaced(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, exceptions in batches:
             rows = []
             for text, special in zip(texts, exceptions):
-                attempts = {(e["kind"], e["canonical"]): e["attempt"] for e in special} if special is not None else {}
+                own = {(e["kind"], e["canonical"]): e["attempt"] for e in special} if special is not None else {}
+                attempts = common | own if own else common
                 entities = detect(text)
                 parts, done = [], 0
                 for start, end, kind, canonical in entities:
@@ -91,11 +97,13 @@ def with_surrogates(documents: DataFrame, secret: bytes) -> DataFrame:
     mentioned = save_table(documents.select(text_id.alias("_text_id"), distinct_entities("text").alias("e"))
                            .where(F.size("e") > 0).select("_text_id", F.inline("e")).distinct(), "entities")
     moved = resolve_collisions(mentioned.select("kind", "canonical").distinct(), secret)
-    exceptions = (mentioned.join(moved, ["kind", "canonical"]).groupBy("_text_id")
+    known_name = (F.col("kind") == "name") & F.col("canonical").isin(list(NAMES))
+    common = {(row["kind"], row["canonical"]): row["attempt"] for row in moved.where(known_name).collect()}
+    exceptions = (mentioned.join(moved.where(~known_name), ["kind", "canonical"]).groupBy("_text_id")
                   .agg(F.collect_list(F.struct("kind", "canonical", "attempt")).alias("_exceptions")))
     exceptions = save_table(exceptions, "exceptions")
     replaced = (documents.withColumn("_text_id", text_id).join(exceptions, "_text_id", "left")
-                .withColumn("_new", replace_entities(secret)("text", "_exceptions")))
+                .withColumn("_new", replace_entities(secret, common)("text", "_exceptions")))
     return replaced.select(*[F.col("_new.text").alias("text") if c == "text" else F.col(f"`{c}`")
                              for c in documents.columns if c != "n_entities"], F.col("_new.n_entities"))
 

@@ -124,6 +124,17 @@ def test_colliding_names_are_given_others(spark):
     assert len(set(final)) == 3 and not set(final) & {r["canonical"] for r in entities.limit(3).collect()}
 
 
+def test_full_name_lists_and_fixed_secrets_get_replacements(spark):
+    """Every known name occurs, and secrets have nothing to exchange.  All of them are made up for the test."""
+    names = [name for group in ("latin female", "latin male", "cyrillic male") for name in surrogates_names(group)]
+    secrets = ["********", "******1", "******0", "密码是很长的", "000000", "000001"]
+    texts = [f"{name.title()} Tester" for name in names] + [f"password: {secret}" for secret in secrets]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = {r["doc_id"]: r["text"] for r in surrogates.with_surrogates(table, b"key").collect()}
+    new = [masked[i].split()[0 if i < len(names) else 1] for i in range(len(texts))]
+    assert len(set(new)) == len(new) and not {n.lower() for n in new} & {*names, *secrets}
+
+
 def surrogates_names(group: str) -> list[str]:
     from cardmart.llm.entities import GIVEN_NAMES
     return GIVEN_NAMES[group].lower().split()
