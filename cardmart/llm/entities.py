@@ -17,15 +17,11 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from hashlib import blake2b
+from ipaddress import AddressValueError, IPv6Address
 from typing import NamedTuple
 
-# Common given names by script and gender; names are exchanged within a list.
-GIVEN_NAMES = {
-    "latin female": "Anna Maria Laura Julia Sofia Elena Clara Emma Sarah Lucia Paula Nina Irene Alice Marta Helen",
-    "latin male": "John Peter Thomas Martin Daniel David Robert Paul Michael James Carlos Pablo Jean Hans Karl Mark",
-    "cyrillic female": "Анна Мария Елена Ольга Ирина Наталья Светлана Татьяна",
-    "cyrillic male": "Иван Пётр Сергей Алексей Дмитрий Андрей Николай Михаил",
-}
+from cardmart.llm.given_names import GIVEN_NAMES
+
 # Forms of address that a name follows.
 TITLES = ("Mr Mrs Ms Miss Dr Prof Sir Madam Herr Frau Monsieur Madame Mme Señor Señora Sr Sra Don Doña "
           "господин госпожа")
@@ -36,16 +32,26 @@ EXCHANGEABLE = frozenset("".join(ALPHABETS))
 # Attempts that keep an entity's format, and the fewest exchangeable characters a secret needs to keep it.
 LOOK_ALIKES = 3
 LEAST_EXCHANGED = 6
-NAMES = {name.lower(): (group, i) for group, names in GIVEN_NAMES.items() for i, name in enumerate(names.split())}
+NAME_LISTS = {group: names.lower().split() for group, names in GIVEN_NAMES.items()}
+NAMES = {name: (group, i) for group, names in NAME_LISTS.items() for i, name in enumerate(names)}
 TITLE_WORDS = frozenset(TITLES.lower().split())
 CAPITAL = "[A-ZÀ-ÖØ-ÞΑ-ΩА-ЯЁ]"
 LETTERS = "[^\\W\\d_]"
 NAME_RUN = re.compile(rf"(?<!\w){CAPITAL}{LETTERS}+(?:\.? {CAPITAL}(?:{LETTERS}|['’-](?={LETTERS}))+)+")
 NUMBERS = re.compile(r"""
     (?<![\w.]) (?: (?P<card>\d{4}(?P<gap>[ -]?)\d{4}(?P=gap)\d{4}(?P=gap)\d{4})
+    | (?P<other_card>[2-6]\d{12,18} | [2-6]\d{3}(?P<space>[ -])(?:\d{6}(?P=space)\d{4,5} | (?:\d{4}(?P=space)){3}\d{1,3}))
     | (?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))
     | (?P<ssn>\d{3}-\d{2}-\d{4})
-    | (?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)\ ?|\d{3}[ .-])\d{3}[ .-]\d{4}) ) (?![\w]|\.\d)""", re.VERBOSE)
+    | (?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)\ ?|\d{3}[ .-])\d{3}[ .-]\d{4} | [2-9]\d{2}[2-9]\d{6})
+    | (?P<abroad>(?:\+|00)[1-9](?:[ ./-]?\(?\d\)?){8,13})
+    | (?P<national>(?!\d\d[./-]\d\d[./-](?:19|20)\d\d)0\d{1,4}(?P<gap_0>[ ./-])\d{2,8}(?:[ -]\d{2,4}|(?P=gap_0)\d{2,4}){0,4} | 0[1-9]\d{8,9}
+      | [6-9]\d{2}(?P<gap_9>[ .-])(?:\d{3}(?P=gap_9)\d{3} | \d{2}(?P=gap_9)\d{2}(?P=gap_9)\d{2})) ) (?![\w]|\.\d)""",
+                     re.VERBOSE)
+# International calling codes; all others have three digits.
+CALLING_CODE = re.compile(r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
+IBAN = re.compile(r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)")
+IPV6 = re.compile(r"(?<![\w:.])(?:[0-9a-fA-F]{0,4}:){2,7}[0-9a-fA-F]{0,4}(?![\w:]|\.\d)")
 DIGITS = re.compile(r"\d\d")
 EMAIL = re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+")
 CREDENTIAL = re.compile(r"""\bAKIA(?P<key>[0-9A-Z]{16})\b
@@ -77,14 +83,56 @@ def _candidates(text: str) -> Iterator[Entity]:
     for m in CREDENTIAL.finditer(text) if "AKIA" in text or "=" in text or ":" in text else ():
         part = m.lastgroup
         yield Entity(m.start(part), m.end(part), "credential", m[part])
-    for m in NUMBERS.finditer(text) if DIGITS.search(text) else ():
-        kind = next(k for k in ("card", "ip", "ssn", "phone") if m[k])
-        digits = m[0] if kind == "ip" else re.sub(r"\D", "", m[0])
-        yield Entity(m.start(), m.end(), kind, digits[-10:] if kind == "phone" else digits)
+    if DIGITS.search(text):
+        for m in NUMBERS.finditer(text):
+            yield from _numbers(m)
+        for m in IBAN.finditer(text):
+            yield from _account(m)
+    for m in IPV6.finditer(text) if ":" in text else ():
+        try:
+            address = IPv6Address(m[0])
+        except AddressValueError:
+            continue
+        if int(address) > 1:
+            yield Entity(m.start(), m.end(), "ipv6", str(address))
     for m in NAME_RUN.finditer(text):
         yield from _names(m)
 
 
+def _numbers(m: re.Match) -> Iterator[Entity]:
+    kind = next(k for k in ("card", "other_card", "ip", "ssn", "phone", "abroad", "national") if m[k])
+    digits = m[0] if kind == "ip" else re.sub(r"\D", "", m[0])
+    if kind == "other_card":
+        if luhn_remainder(digits):
+            return
+        kind = "card"
+    elif kind == "phone":
+        digits = digits[-10:]
+    elif kind == "abroad":
+        digits = digits.removeprefix("00")
+        kind, digits = "phone", digits[CALLING_CODE.match(digits).end():].removeprefix("0")
+    elif kind == "national":
+        if not 9 <= len(digits) <= 12:
+            return
+        kind, digits = "phone", digits.removeprefix("0")
+    yield Entity(m.start(), m.end(), kind, digits)
+
+
+def iban_remainder(account: str) -> int:
+    """1 for an account number with right check digits."""
+    return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97
+
+
+def _account(m: re.Match) -> Iterator[Entity]:
+    """The account number, without capitalized words that follow it."""
+    found = m[0]
+    while len(account := found.replace(" ", "")) >= 15:
+        if iban_remainder(account) == 1:
+            yield Entity(m.start(), m.start() + len(found), "iban", account)
+            return
+        found = found.rpartition(" ")[0]
+
+
 def _names(run: re.Match) -> Iterator[Entity]:
     """The name words of a run of capitalized words: those after a title, or from a known given name on."""
     words = list(re.finditer(r"[^\s.]+", run[0]))
@@ -160,10 +208,22 @@ def _address(ip: str, key: bytes) -> str:
     return ".".join(str(n) for n in (((value >> 24) + low) % 256, value >> 16 & 255, value >> 8 & 255, value & 255))
 
 
+def _ipv6(address: str, key: bytes) -> str:
+    """Keeps the first 16 bits, which tell what kind of address it is."""
+    value = int(IPv6Address(address))
+    return str(IPv6Address(value >> 112 << 112 | permute(value & (1 << 112) - 1, 1 << 112, key)))
+
+
+def _iban(account: str, key: bytes) -> str:
+    """Keeps the country and has right check digits."""
+    body = permute_text(account[4:], key, ["0123456789", "abcdefghijklmnopqrstuvwxyz"])
+    return f"{account[:2]}{98 - iban_remainder(f'{account[:2]}00{body}'):02d}{body}"
+
+
 def _name(name: str, key: bytes) -> str:
     if name in NAMES:
         group, index = NAMES[name]
-        names = GIVEN_NAMES[group].lower().split()
+        names = NAME_LISTS[group]
         return names[permute(index, len(names), key)]
     return permute_text(name[:-1], key, ALPHABETS) + name[-1]
 
@@ -210,7 +270,7 @@ def _long_name(name: str, key: bytes) -> str:
 
 
 REPLACEMENTS: dict[str, Callable[[str, bytes], str]] = {
-    "card": _card, "ip": _address, "name": _name, "credential": _credential, "email": _email,
+    "card": _card, "ip": _address, "ipv6": _ipv6, "iban": _iban, "name": _name, "credential": _credential, "email": _email,
     "phone": lambda digits, key: permute_text(digits, key, ALPHABETS),
     "ssn": lambda digits, key: permute_text(digits, key, ALPHABETS),
 }
@@ -239,6 +299,9 @@ def render(original: str, kind: str, replacement: str) -> str:
         return "".join(reversed([next(digits, c) if c.isdigit() else c for c in reversed(original)]))
     if kind == "name" and len(original) != len(replacement):
         return replacement.upper() if original.isupper() else replacement[:1].upper() + replacement[1:]
+    if kind == "iban":
+        chars = iter(replacement)
+        return "".join(c if c == " " else next(chars) for c in original)
     if kind in ("name", "email") and len(original) == len(replacement):
         return "".join(n.upper() if o != o.lower() else n for o, n in zip(original, replacement))
     return replacement

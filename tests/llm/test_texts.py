@@ -83,6 +83,30 @@ def test_surrogates_keep_format_and_identity():
         assert sorted(entities.permute(i, size, key) for i in range(size)) == list(range(size))
 
 
+def test_personal_data_of_many_countries_is_found():
+    """Numbers and names are made up for the test or published as examples."""
+    def found(text: str) -> list[tuple[str, str]]:
+        return [(e.kind, text[e.start:e.end]) for e in entities.detect(text)]
+
+    for kind, values in {
+        "phone": ["+33 1 23 45 67 89", "+44 20 7946 0958", "2695550100", "01 23 45 67 89", "030 12345678", "+49 (0)30 12345678",
+                  "612 345 678", "0171/2345678", "+34 612 345 678", "0033 1 23 45 67 89", "+1 (269) 555-0100"],
+        "card": ["378282246310005", "3782 822463 10005", "4222222222222", "4111 1111 1111 1111", "6304000000000000000"],
+        "iban": ["DE89 3704 0044 0532 0130 00", "FR1420041010050500013M02606", "ES91 2100 0418 4502 0005 1332"],
+        "ipv6": ["2001:db8::8a2e:370:7334", "fe80::1"]}.items():
+        for value in values:
+            assert found(f"See {value} BIC, or not") == [(kind, value)] == found(f"{value}."), value
+            (entity,) = entities.detect(value)
+            new = entities.render(value, kind, entities.surrogate(kind, entity.canonical, b"key"))
+            assert new != value, value
+            assert kind == "ipv6" or [c.isalnum() for c in new] == [c.isalnum() for c in value], (value, new)
+            assert kind not in ("card", "iban") or found(new) == [(kind, new)], (value, new)
+    assert len({entities.detect(t)[0].canonical for t in ("+33 1 23 45 67 89", "01 23 45 67 89", "+33 (0)1.23.45.67.89")}) == 1
+    assert found("by Olivia Brown and Jürgen Weiß") == [("name", w) for w in ("Olivia", "Brown", "Jürgen", "Weiß")]
+    for text in ("on 01.02.2024 12:30:45", "at 1700000000 or 1700000000123", "std::vector x :: y", "of 10 000 000 and 3.14159265358"):
+        assert not found(text), text
+
+
 def test_warc_records_refer_to_their_response():
     page = b"<html lang=de><title>A &amp; B</title><script>x()</script><p>One<br>two <a href='/n'>three</a></html>"
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n" + page
