@@ -6,10 +6,15 @@ crawler records).  Both start from a bounded sample of labelled documents.  In e
 round each one labels the documents of a bounded unlabelled pool it is surest of, and
 the other learns from them.  The two are then calibrated on labelled documents neither
 has learned from, combined, and applied to every document.
+
+Toxic documents are often well written, so they have a model of their own, co-trained in
+the same way on labels for toxicity.  Its content classifier reads which whole words
+occur, from a vocabulary of those that set labelled toxic documents apart.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -19,6 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardmart.session import save_table
+
 TRIGRAM_BUCKETS = 512
 SOURCE_BUCKETS = 32
 LANGUAGE_BUCKETS = 8
@@ -27,6 +34,13 @@ UNLABELLED_SAMPLE = 3000
 ROUNDS = 4
 TAUGHT_PER_ROUND = 300
 SUREST = 0.95
+# Toxic documents are few, so even a classifier that knows nothing is fairly sure that a document is not toxic.
+SUREST_OF_TOXICITY = 0.99
+TOXIC_CANDIDATES = 512
+# A word counts as toxic from so many standard errors on; a document with so many such words is explained.
+LEAST_EXCESS = 5
+EXPLAINED = 3
+WORD = re.compile(r"\w+")
 FEATURES = T.StructType().add("content", T.BinaryType()).add("metadata", T.BinaryType())
 
 
@@ -53,6 +67,22 @@ def metadata_features(text: str, lang: str | None, source: str | None) -> np.nda
                            one_hot]).astype(np.float32)
 
 
+def distinct_words(text: str) -> set[str]:
+    return set(WORD.findall(text.lower()))
+
+
+def word_features(text: str, vocabulary: dict[str, int]) -> np.ndarray:
+    """Which words of the vocabulary occur in the text."""
+    row = np.zeros(len(vocabulary), np.float32)
+    row[[vocabulary[word] for word in distinct_words(text) if word in vocabulary]] = 1
+    return row
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def word_lists(texts: pd.Series) -> pd.Series:
+    return pd.Series([sorted(distinct_words(text)) for text in texts])
+
+
 @F.pandas_udf(FEATURES)
 def both_views(texts: pd.Series, langs: pd.Series, sources: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([(content_features(text).tobytes(), metadata_features(text, lang, source).tobytes())
@@ -89,7 +119,7 @@ def fit(rows: np.ndarray, targets: np.ndarray, ridge: float = 10.0, steps: int =
     return Logistic(mean, scale, weights)
 
 
-class QualityModel(NamedTuple):
+class CotrainedModel(NamedTuple):
     """The two classifiers, their calibrations, and the combination of the calibrated logits."""
 
     views: list[Logistic]
@@ -97,13 +127,14 @@ class QualityModel(NamedTuple):
     combination: Logistic
 
     def scores(self, rows: list[np.ndarray]) -> np.ndarray:
-        """Columns: the combined probability of good quality, then each view's."""
+        """Columns: the combined probability of the label 1, then each view's."""
         logits = np.column_stack([calibration.logit(view.logit(own)[:, None])
                                   for view, calibration, own in zip(self.views, self.calibrations, rows)])
         return np.column_stack([sigmoid(self.combination.logit(logits)), sigmoid(logits)])
 
 
-def cotrain(labelled: list[np.ndarray], targets: np.ndarray, pool: list[np.ndarray], rounds: int = ROUNDS) -> QualityModel:
+def cotrain(labelled: list[np.ndarray], targets: np.ndarray, pool: list[np.ndarray], rounds: int = ROUNDS,
+            surest: float = SUREST) -> CotrainedModel:
     """Co-train on labelled rows and an unlabelled pool, each given as one feature array per view.
 
     Every fifth labelled row of each class is kept for the calibration.
@@ -117,7 +148,7 @@ def cotrain(labelled: list[np.ndarray], targets: np.ndarray, pool: list[np.ndarr
     for _ in range(rounds):
         for teacher, learner in ((0, 1), (1, 0)):
             chance = sigmoid(views[teacher].logit(pool[teacher]))
-            sure = np.flatnonzero(waiting[learner] & (np.maximum(chance, 1 - chance) >= SUREST))
+            sure = np.flatnonzero(waiting[learner] & (np.maximum(chance, 1 - chance) >= surest))
             taught = sure[np.argsort(-np.abs(chance[sure] - 0.5), kind="stable")][:TAUGHT_PER_ROUND]
             waiting[learner][taught] = False
             rows, answers = known[learner]
@@ -126,72 +157,141 @@ def cotrain(labelled: list[np.ndarray], targets: np.ndarray, pool: list[np.ndarr
     held = [view.logit(rows[kept])[:, None] for view, rows in zip(views, labelled)]
     calibrations = [fit(logits, targets[kept], ridge=1.0) for logits in held]
     calibrated = np.column_stack([c.logit(logits) for c, logits in zip(calibrations, held)])
-    return QualityModel(views, calibrations, fit(calibrated, targets[kept], ridge=1.0))
+    return CotrainedModel(views, calibrations, fit(calibrated, targets[kept], ridge=1.0))
+
+
+class Grader(NamedTuple):
+    """The models for quality and toxicity, each None if its labels taught nothing, and the latter's vocabulary."""
+
+    quality: CotrainedModel | None
+    toxicity: CotrainedModel | None
+    vocabulary: dict[str, int]
 
 
 def unpack(rows: list, column: str) -> np.ndarray:
     return np.stack([np.frombuffer(row[column], np.float32) for row in rows])
 
 
-def described(documents: DataFrame) -> DataFrame:
-    return documents.withColumn("views", both_views(F.coalesce("text", F.lit("")), "lang", "source"))
+def toxic_candidates(sample: DataFrame, size: int = TOXIC_CANDIDATES) -> dict[str, int]:
+    """The words whose share of toxic documents lies most standard errors above that of all labelled documents."""
+    labelled = sample.where("toxic IS NOT NULL")
+    total, toxic = labelled.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).head()
+    if not 0 < toxic < total:
+        return {}
+    share = toxic / total
+    counts = (labelled.select("toxic", F.explode(word_lists("text")).alias("word"))
+              .groupBy("word").agg(F.count("*").alias("n"), F.sum("toxic").alias("n_toxic")))
+    excess = (F.col("n_toxic") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share))
+    chosen = counts.where(excess >= LEAST_EXCESS).orderBy(excess.desc(), "word").limit(size).collect()
+    return {row["word"]: i for i, row in enumerate(chosen)}
+
+
+def cotrained(rows: list, label: str, views: list[str], surest: float) -> CotrainedModel | None:
+    """A model of ``label``, with the rows that lack it as the pool; None with fewer than two rows of either class."""
+    known = [row for row in rows if row[label] is not None]
+    pool = [row for row in rows if row[label] is None] or known[:1]
+    targets = np.array([row[label] for row in known], np.float64)
+    if min((targets == answer).sum() for answer in (0, 1)) < 2:
+        return None
+    return cotrain([unpack(known, v) for v in views], targets, [unpack(pool, v) for v in views], surest=surest)
 
 
-def train_quality_model(documents: DataFrame, labels: DataFrame, labelled: int = LABELLED_SAMPLE,
-                        unlabelled: int = UNLABELLED_SAMPLE) -> QualityModel | None:
-    """Train on at most ``labelled`` labelled and ``unlabelled`` other documents, chosen by a hash of the id.
+def telling_words(rows: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The columns of ``rows`` (does a word occur?) that explain the toxic ones, the most telling first.
 
-    None if the sample has fewer than two documents of either class.
+    Toxic documents that the words so far explain no longer count, so that words
+    which copies of one toxic document merely share are not taken for toxic.
     """
-    graded = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    counts, chosen = np.zeros(len(rows), int), []
+    harmless = rows[targets == 0].sum(axis=0)
+    while (open_rows := (targets == 1) & (counts < EXPLAINED)).any():
+        toxic = rows[open_rows].sum(axis=0)
+        share = open_rows.sum() / (open_rows.sum() + (targets == 0).sum())
+        n = toxic + harmless
+        excess = (toxic - n * share) / np.sqrt(np.maximum(n, 1) * share * (1 - share) + 1e-9)
+        excess[chosen] = 0
+        best = int(excess.argmax())
+        if excess[best] < LEAST_EXCESS:
+            break
+        chosen.append(best)
+        counts += rows[:, best] > 0
+    return np.array(chosen, int)
+
+
+def train_grader(documents: DataFrame, labels: DataFrame, labelled: int = LABELLED_SAMPLE,
+                 unlabelled: int = UNLABELLED_SAMPLE) -> Grader:
+    """Train on at most ``labelled`` labelled and ``unlabelled`` other documents, chosen by a hash of the id."""
+    if "toxic" not in labels.columns:
+        labels = labels.withColumn("toxic", F.lit(None).cast("int"))
+    graded = (labels.where("doc_id IS NOT NULL AND (quality IS NOT NULL OR toxic IS NOT NULL)").groupBy("doc_id")
+              .agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic")))
     draw = F.xxhash64("doc_id", F.lit(17))
     known = graded.orderBy(draw, "doc_id").limit(labelled)
     others = (documents.select("doc_id").where("doc_id IS NOT NULL").join(graded, "doc_id", "left_anti").distinct()
               .orderBy(draw, "doc_id").limit(unlabelled))
     # Both samples are bounded, so their ids fit on every executor.
     chosen = F.broadcast(known.unionByName(others, allowMissingColumns=True))
-    rows = described(documents.join(chosen, "doc_id")).select("doc_id", "quality", "views.*").collect()
+    sample = save_table(documents.join(chosen, "doc_id").select(
+        "doc_id", F.coalesce("text", F.lit("")).alias("text"), "lang", "source", "quality", "toxic"), "graded-sample")
+    candidates = toxic_candidates(sample)
+
+    @F.pandas_udf("binary")
+    def words(texts: pd.Series) -> pd.Series:
+        return pd.Series([word_features(text, candidates).tobytes() for text in texts], dtype=object)
+
+    rows = sample.select("doc_id", "quality", "toxic", both_views("text", "lang", "source").alias("views"),
+                         words("text").alias("words")).select("doc_id", "quality", "toxic", "views.*", "words").collect()
     rows = sorted({row["doc_id"]: row for row in rows}.values(), key=lambda row: row["doc_id"])
-    known_rows = [row for row in rows if row["quality"] is not None]
-    pool_rows = [row for row in rows if row["quality"] is None] or known_rows[:1]
-    targets = np.array([row["quality"] for row in known_rows], np.float64)
-    if min((targets == answer).sum() for answer in (0, 1)) < 2:
-        return None
-    return cotrain([unpack(known_rows, v) for v in ("content", "metadata")], targets,
-                   [unpack(pool_rows, v) for v in ("content", "metadata")])
+    toxicity, vocabulary = None, {}
+    if candidates:
+        labelled_rows = [row for row in rows if row["toxic"] is not None]
+        chosen = telling_words(unpack(labelled_rows, "words"), np.array([row["toxic"] for row in labelled_rows]))
+        names = list(candidates)
+        vocabulary = {names[column]: i for i, column in enumerate(chosen)}
+        described = [row.asDict() | {"words": np.frombuffer(row["words"], np.float32)[chosen].tobytes()} for row in rows]
+        toxicity = cotrained(described, "toxic", ["words", "metadata"], SUREST_OF_TOXICITY) if vocabulary else None
+    return Grader(cotrained(rows, "quality", ["content", "metadata"], SUREST), toxicity, vocabulary)
 
 
-def quality_scores(model: QualityModel, text: Column, lang: Column, source: Column) -> Column:
-    """A struct of the combined score and each view's, between 0 (poor) and 1 (good)."""
+def document_scores(grader: Grader, text: Column, lang: Column, source: Column) -> Column:
+    """A struct of the combined quality score and each view's, from 0 (poor) to 1 (good), and the chance of toxicity."""
 
-    @F.pandas_udf("score double, content_score double, metadata_score double")
+    @F.pandas_udf("score double, content_score double, metadata_score double, toxic_score double")
     def scored(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, langs, sources in batches:
-            rows = [np.stack([content_features(text) for text in texts]),
-                    np.stack([metadata_features(*row) for row in zip(texts, langs, sources)])]
-            yield pd.DataFrame(model.scores(rows), columns=["score", "content_score", "metadata_score"])
+            metadata = np.stack([metadata_features(*row) for row in zip(texts, langs, sources)])
+            scores = np.zeros((len(texts), 4))
+            if grader.quality:
+                scores[:, :3] = grader.quality.scores([np.stack([content_features(text) for text in texts]), metadata])
+            if grader.toxicity:
+                words = np.stack([word_features(text, grader.vocabulary) for text in texts])
+                scores[:, 3] = grader.toxicity.scores([words, metadata])[:, 0]
+            yield pd.DataFrame(scores, columns=["score", "content_score", "metadata_score", "toxic_score"])
 
     return scored(F.coalesce(text, F.lit("")), lang, source)
 
 
-def grade_documents(documents: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
-    """``documents`` with score, content_score, metadata_score and ``accepted`` (score of ``least`` or more).
+def grade_documents(documents: DataFrame, labels: DataFrame, least: float = 0.5, most_toxic: float = 0.5) -> DataFrame:
+    """``documents`` with score, content_score, metadata_score, toxic_score and ``accepted``.
 
-    Without labels of both classes nothing can be learned: scores are NULL and
-    every document is accepted.  A NULL text is graded as an empty one.
+    Accepted are documents with a score of ``least`` or more and a toxic_score
+    below ``most_toxic``.  Without labels of both classes nothing can be learned:
+    the scores concerned are NULL and reject no document.  A NULL text is graded
+    as an empty one.
     """
-    model = train_quality_model(documents, labels)
-    names = ["score", "content_score", "metadata_score"]
-    documents = documents.drop(*names, "accepted")
-    if model is None:
-        return documents.withColumns({name: F.lit(None).cast("double") for name in names} | {"accepted": F.lit(True)})
-    graded = documents.withColumn("_grade", quality_scores(model, F.col("text"), F.col("lang"), F.col("source")))
-    return graded.select(*[F.col(f"`{c}`") for c in documents.columns], "_grade.*",
-                         (F.col("_grade.score") >= least).alias("accepted"))
+    grader = train_grader(documents, labels)
+    known = dict.fromkeys(["score", "content_score", "metadata_score"], grader.quality) | {"toxic_score": grader.toxicity}
+    documents = documents.drop(*known, "accepted")
+    graded = documents.withColumn("_grade", document_scores(grader, F.col("text"), F.col("lang"), F.col("source")))
+    accepted = ((F.col("_grade.score") >= least if grader.quality else F.lit(True))
+                & (F.col("_grade.toxic_score") < most_toxic if grader.toxicity else F.lit(True)))
+    return graded.select(*[F.col(f"`{c}`") for c in documents.columns],
+                         *[(F.col(f"_grade.{name}") if model else F.lit(None).cast("double")).alias(name)
+                           for name, model in known.items()], accepted.alias("accepted"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """The quality of every document."""
+    """The quality and toxicity of every document."""
     graded = grade_documents(spark.read.parquet(f"{folder}/documents.parquet"),
                              spark.read.parquet(f"{folder}/labels.parquet"))
-    return graded.select("doc_id", "score", "content_score", "metadata_score", "accepted")
+    return graded.select("doc_id", "score", "content_score", "metadata_score", "toxic_score", "accepted")

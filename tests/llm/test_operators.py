@@ -176,6 +176,21 @@ def test_quality_separates_junk(spark):
     assert quality.grade_documents(table, labels.limit(0)).where("accepted").count() == 302
 
 
+def test_well_written_toxic_documents_are_rejected(spark):
+    """The insults are made up for the test; each toxic text has two of six."""
+    rng = random.Random(12)
+    insults = ["blorkhead", "snivelface", "grubwit", "muckbrain", "dolthorn", "crudling"]
+    rows = []
+    for i in range(600):
+        words = prose(rng, 80)
+        for insult in rng.sample(insults, 2) if i % 5 == 0 else ():
+            words.insert(rng.randrange(len(words)), insult)
+        rows.append((i, " ".join(words) + ".", "en", "s"))
+    labels = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(400)], "doc_id long, quality int, toxic int")
+    graded = quality.grade_documents(spark.createDataFrame(rows, DOCUMENTS), labels).where("doc_id >= 400").collect()
+    assert sum(r["accepted"] == (r["doc_id"] % 5 > 0) for r in graded) >= 0.97 * len(graded) == 0.97 * 200
+
+
 def test_markov_scores(spark):
     """The unigram score against plain counting, and the model's against it on two-topic texts."""
     rng = random.Random(6)
