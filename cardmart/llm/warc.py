@@ -1,7 +1,8 @@
 """Metadata and plain-text records derived from WARC responses.
 
-Every response gives a ``metadata`` record (status, headers, title, language, links)
-and, where its payload is text, a ``conversion`` record with the plain text.  Both
+Every response gives a ``metadata`` record (status, all HTTP headers and source WARC
+fields, title, language, links) and, where its payload is text, a ``conversion`` record
+with the plain text, after chunked transfer and compression are undone.  Both
 name the response in WARC-Refers-To, keep its target address and date, and carry
 digests of their own block and of the source's payload.  Record ids are derived from
 the source's id, so a repeated or restarted run writes the same records.
@@ -14,6 +15,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -33,6 +35,7 @@ BLANK_LINES = re.compile(r" ?\n\s*")
 TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.DOTALL | re.IGNORECASE)
 LANGUAGE = re.compile(r"<html[^>]*\slang=[\"']?([\w-]+)", re.IGNORECASE)
 LINK = re.compile(r"<a\s[^>]*?href=[\"']?([^\"'\s>]+)", re.IGNORECASE)
+CHUNK = re.compile(rb"[ \t]*([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r?\n")
 CHARSET = re.compile(r"charset=[\"']?([\w-]+)", re.IGNORECASE)
 
 
@@ -40,11 +43,53 @@ def digest(block: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
 
 
-def parse_headers(head: bytes) -> tuple[str, dict[str, str]]:
-    """The first line, and the header fields by lower-case name (the last of repeated ones)."""
+def parse_headers(head: bytes) -> tuple[str, list[tuple[str, str]]]:
+    """The first line, and all header fields in order with lower-case names."""
     first, *lines = head.decode("utf-8", "replace").split("\r\n")
     fields = (line.partition(":") for line in lines if ":" in line)
-    return first, {name.strip().lower(): value.strip() for name, _, value in fields}
+    return first, [(name.strip().lower(), value.strip()) for name, _, value in fields]
+
+
+def joined_chunks(payload: bytes) -> bytes:
+    """The payload without its chunk sizes; as it is if it has none, as where the crawler removed them."""
+    parts, at = [], 0
+    while chunk := CHUNK.match(payload, at):
+        size = int(chunk[1], 16)
+        if not size:
+            return b"".join(parts)
+        parts.append(payload[chunk.end():chunk.end() + size])
+        at = chunk.end() + size + (2 if payload.startswith(b"\r\n", chunk.end() + size) else 0)
+    return b"".join(parts) if parts and at >= len(payload) else payload
+
+
+def inflated(payload: bytes) -> bytes:
+    """The payload without gzip or deflate compression; as it is if it has none.  Of a cut payload, the part that is there."""
+    for window in (47, -15):
+        parts, rest = [], payload
+        try:
+            while rest:
+                stream = zlib.decompressobj(window)
+                parts.append(stream.decompress(rest))
+                rest = stream.unused_data
+        except zlib.error:
+            if not any(parts):
+                continue
+        return b"".join(parts)
+    return payload
+
+
+def transferred(payload: bytes, headers: list[tuple[str, str]]) -> bytes | None:
+    """The payload as it was before its transfer; None if it has an encoding that cannot be undone here."""
+    codings = [coding.strip().lower() for field in ("content-encoding", "transfer-encoding")
+               for name, value in headers if name == field for coding in value.split(",")]
+    for coding in reversed(codings):
+        if coding == "chunked":
+            payload = joined_chunks(payload)
+        elif coding in ("gzip", "x-gzip", "deflate"):
+            payload = inflated(payload)
+        elif coding not in ("", "identity"):
+            return None
+    return payload
 
 
 def plain_text(page: str) -> str:
@@ -78,20 +123,22 @@ def write_record(kind: str, source: dict[str, str], source_digest: str, content_
 def derive(record: bytes | None) -> Iterator[dict]:
     """The records derived from one WARC record; none from anything but a response with an id."""
     head, _, rest = (record or b"").partition(b"\r\n\r\n")
-    version, source = parse_headers(head)
+    version, source_fields = parse_headers(head)
+    source = dict(source_fields)
     if not version.startswith("WARC/") or source.get("warc-type") != "response" or "warc-record-id" not in source:
         return
     size = source.get("content-length", "")
     block = rest[:int(size)] if size.isdigit() else rest.removesuffix(b"\r\n\r\n")
     http, _, payload = block.partition(b"\r\n\r\n")
     status, headers = parse_headers(http)
-    content_type = headers.get("content-type", "text/html")
+    content_type = dict(headers).get("content-type", "text/html")
     source_digest = source.get("warc-payload-digest") or digest(payload)
     is_html = "html" in content_type
-    text = decoded(payload, content_type) if is_html or content_type.startswith("text/") else None
-    notes = {"http-status": " ".join(status.split()[1:2]), "source-payload-digest": source_digest,
-             **{f"http-{name}": value for name, value in headers.items()}}
-    lines = [f"{name}: {value}" for name, value in notes.items()]
+    content = transferred(payload, headers) if is_html or content_type.startswith("text/") else None
+    text = None if content is None else decoded(content, content_type)
+    lines = [f"http-status: {' '.join(status.split()[1:2])}", f"source-payload-digest: {source_digest}",
+             *[f"source-{name}: {value}" for name, value in source_fields],
+             *[f"http-{name}: {value}" for name, value in headers]]
     if text is not None and is_html:
         title, language = TITLE.search(text), LANGUAGE.search(text)
         lines += [f"title: {' '.join(plain_text(title[1]).split())}"] if title else []
@@ -111,7 +158,8 @@ def derivatives(responses: DataFrame) -> DataFrame:
     row.  ``record`` of the result is a whole WARC record, ready to be written
     one after the other into a file; the other columns repeat its main fields.
     NULLs, malformed records and records that are not responses give no rows;
-    a payload that is not text gives metadata only; repeated rows repeat.
+    a payload that is not text, or compressed by another method than gzip and
+    deflate, gives metadata only; repeated rows repeat.
     """
 
     @F.pandas_udf(RECORDS)

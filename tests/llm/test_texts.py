@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 import random
 
@@ -123,6 +124,20 @@ def test_warc_records_refer_to_their_response():
         assert not list(warc.derive(odd))
 
 
+def test_warc_headers_are_kept_and_transfer_is_undone():
+    page = "<html><p>Grüße</p></html>".encode()
+    packed = gzip.compress(page)
+    chunked = b"5\r\n" + packed[:5] + b"\r\n%x;note=1\r\n" % (len(packed) - 5) + packed[5:] + b"\r\n0\r\n\r\n"
+    http = b"HTTP/1.1 200 OK\r\nSet-Cookie: a=1\r\nSet-Cookie: b=2\r\nContent-Encoding: %s\r\nTransfer-Encoding: chunked\r\n\r\n"
+    head = b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:2>\r\nWARC-IP-Address: 192.0.2.1\r\n\r\n"
+    for payload in (chunked, packed, page):
+        metadata, conversion = warc.derive(head + http % b"gzip" + payload + b"\r\n\r\n")
+        assert conversion["block"].decode() == "Grüße"
+        for line in (b"http-set-cookie: a=1", b"http-set-cookie: b=2", b"source-warc-ip-address: 192.0.2.1"):
+            assert line in metadata["block"].split(b"\r\n")
+    assert [r["warc_type"] for r in warc.derive(head + http % b"br" + b"??")] == ["metadata"]
+
+
 def test_pieces_merged_side_by_side_equal_those_merged_alone():
     ranks = bpe.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     words = [" unfamiliarnesses", "aaaaaaaaaaaaaaaaa", "!", " naïvetés", "\x00\x01", "日本語日本語", "-" * 64, "abababababab"]
