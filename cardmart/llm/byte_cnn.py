@@ -136,17 +136,20 @@ def probabilities(network: Network, texts: list[str]) -> Iterator[np.ndarray]:
 
 
 def labelled_sample(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> DataFrame:
-    """At most ``per_language`` labelled passages of each language, chosen by a hash of the text.
+    """Passages of at most ``per_language`` different labelled texts of each language, chosen by a hash of the text.
 
     A passage is up to four windows long and starts anywhere in its document.
     """
     place = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.char_length("text") - 2 * WINDOW, F.lit(1)))
-    passages = (documents.where("lang IS NOT NULL").where(F.col("text").rlike(r"\p{L}"))
-                .select("lang", F.xxhash64("text").alias("draw"),
-                        F.substring("text", place.cast("int") + 1, F.lit(4 * WINDOW)).alias("text")))
-    ranked = Window.partitionBy("lang").orderBy("draw", "text")
-    return (passages.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= per_language)
-            .select("text", "lang"))
+    labelled = (documents.where("lang IS NOT NULL").where(F.col("text").rlike(r"\p{L}"))
+                .withColumn("draw", F.xxhash64("text")))
+    ranked = Window.partitionBy("lang").orderBy("draw")
+    chosen = (labelled.select("lang", "draw").distinct().withColumn("rank", F.row_number().over(ranked))
+              .where(F.col("rank") <= per_language).select("lang", "draw"))
+    # The choice is bounded, so it fits on every executor; copies of a text give the same passage.
+    return (labelled.join(F.broadcast(chosen), ["lang", "draw"])
+            .select("lang", "draw", F.substring("text", place.cast("int") + 1, F.lit(4 * WINDOW)).alias("text"))
+            .dropDuplicates(["lang", "draw"]).orderBy("lang", "draw").select("text", "lang"))
 
 
 def identify(network: Network, text: Column) -> Column:

@@ -163,6 +163,12 @@ def test_language_network_on_held_out_texts(spark):
     assert [tuple(r)[1:] for r in answers if r["lang"] is None] == [("und", 0.0)] * 3
 
 
+def test_copies_of_a_text_take_one_place_in_the_sample(spark):
+    texts = [f"text number {i}" for i in range(20)]
+    table = spark.createDataFrame([(text, "en") for text in texts * 30], "text string, lang string")
+    assert sorted(r["text"] for r in byte_cnn.labelled_sample(table, 20).collect()) == sorted(texts)
+
+
 def test_quality_separates_junk(spark):
     rng = random.Random(9)
     good = [(i, " ".join(prose(rng, 60)) + ".", "en", "s") for i in range(150)]
