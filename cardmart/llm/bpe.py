@@ -20,10 +20,10 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from heapq import heappop, heappush
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -33,13 +33,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SPLIT = regex.compile(SPLIT_PATTERN).findall
-LONE_SPACE = re.compile(r" (?!\S)").search
+SPLIT = regex.compile(SPLIT_PATTERN)
 LONGEST_KEPT = 64
 BLOCK_BITS = 8
 NO_PAIR = -1
 # Texts are read in runs of about so many characters, which bounds what a worker holds at once.
-RUN_LENGTH = 10_000_000
+RUN_LENGTH = 4_000_000
 # Merging side by side pays from about so many new pre-tokens; fewer are merged one by one.
 SIDE_BY_SIDE = 10_000
 # A byte that UTF-8 never uses keeps pre-tokens apart.
@@ -87,12 +86,14 @@ class RankQueue:
 
     def push_all(self, ranks: np.ndarray, positions: np.ndarray) -> None:
         """Add many positions for :meth:`take`, one array to each rank's bucket; ``NO_PAIR`` is left out."""
+        mergeable = ranks >= 0
+        ranks, positions = ranks[mergeable], positions[mergeable]
+        if not len(ranks):
+            return
         order = ranks.argsort(kind="stable")
-        order = order[np.searchsorted(ranks[order], 0):]
         ranks, positions = ranks[order], positions[order]
-        starts = np.flatnonzero(np.diff(ranks, prepend=NO_PAIR))
-        bounds = [*starts.tolist(), len(ranks)]
-        for rank, start, stop in zip(ranks[starts].tolist(), bounds, bounds[1:]):
+        starts = [0, *((ranks[1:] != ranks[:-1]).nonzero()[0] + 1).tolist()]
+        for rank, start, stop in zip(ranks[starts].tolist(), starts, [*starts[1:], len(ranks)]):
             if rank in self.buckets:
                 self.buckets[rank].append(positions[start:stop])
             else:
@@ -161,13 +162,13 @@ class PairTable:
         pairs = sorted((ranks[token[:cut]] * self.width + ranks[token[cut:]], rank) for token, rank in ranks.items()
                        for cut in range(1, len(token)) if token[:cut] in ranks and token[cut:] in ranks)
         self.keys, self.merged = np.array([*pairs, (np.iinfo(np.int64).max, NO_PAIR)], np.int64).T.copy()
-        self.byte_ids = np.array([ranks.get(bytes([byte]), self.width - 1) for byte in range(256)], np.int64)
+        self.byte_ids = np.array([ranks.get(bytes([byte]), self.width - 1) for byte in range(256)], np.int32)
         self.byte_ids[SEPARATOR[0]] = self.width - 1
 
     def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        wanted = left * self.width + right
+        wanted = left * np.int64(self.width) + right
         place = self.keys.searchsorted(wanted)
-        return np.where(self.keys[place] == wanted, self.merged[place], NO_PAIR)
+        return np.where(self.keys[place] == wanted, self.merged[place], NO_PAIR).astype(np.int32)
 
 
 def encode_pieces(pieces: list[bytes], pairs: PairTable) -> list[bytes]:
@@ -178,20 +179,21 @@ def encode_pieces(pieces: list[bytes], pairs: PairTable) -> list[bytes]:
     leftmost merge before the queue is asked again.
     """
     laid_out = np.frombuffer(SEPARATOR + b"".join(piece + SEPARATOR for piece in pieces), np.uint8)
-    owner = np.cumsum(laid_out == SEPARATOR[0])
+    owner = np.cumsum(laid_out == SEPARATOR[0], dtype=np.int32)
     ids = pairs.byte_ids[laid_out]
-    after = np.arange(1, len(ids) + 1)
-    before = np.arange(-1, len(ids) - 1)
+    after = np.arange(1, len(ids) + 1, dtype=np.int32)
+    before = np.arange(-1, len(ids) - 1, dtype=np.int32)
     alive = np.ones(len(ids), bool)
-    pair_rank = np.append(pairs(ids[:-1], ids[1:]), NO_PAIR)
+    pair_rank = np.append(pairs(ids[:-1], ids[1:]), np.int32(NO_PAIR))
     queue = RankQueue()
-    queue.push_all(pair_rank, np.arange(len(ids)))
+    queue.push_all(pair_rank, np.arange(len(ids), dtype=np.int32))
     while queue.summary:
         rank, left = queue.take()
         left = left[pair_rank[left] == rank]
         if len(left) > 1:
             left.sort()
-            leftmost = np.append(True, np.diff(owner[left]) > 0)
+            owners = owner[left]
+            leftmost = np.append(True, owners[1:] != owners[:-1])
             later = left[~leftmost]
             queue.push_all(np.full(len(later), rank), later)
             left = left[leftmost]
@@ -215,7 +217,7 @@ def encode_pieces(pieces: list[bytes], pairs: PairTable) -> list[bytes]:
 class PieceCache(dict):
     """Packed ids by pre-token.  Emptied when ``limit`` entries are held; long pieces are not kept."""
 
-    def __init__(self, ranks: dict[bytes, int], limit: int = 300_000) -> None:
+    def __init__(self, ranks: dict[bytes, int], limit: int = 200_000) -> None:
         super().__init__()
         self.ranks = ranks
         self.pairs = PairTable(ranks)
@@ -227,7 +229,9 @@ class PieceCache(dict):
         if len(new) < SIDE_BY_SIDE:
             return
         if len(self) + len(new) > self.limit:
+            known = {piece: self[piece] for piece in pieces if piece in self}
             self.clear()
+            self.update(known)
         encoded = [piece.encode() for piece in new]
         whole = [self.ranks.get(piece) for piece in encoded]
         merged = iter(encode_pieces([piece for piece, rank in zip(encoded, whole) if rank is None], self.pairs))
@@ -243,83 +247,47 @@ class PieceCache(dict):
         return packed
 
 
-class WordCache(dict):
-    """Packed ids of a space and the word after it, which may hold several pre-tokens ("don't.")."""
-
-    def __init__(self, pieces: PieceCache, limit: int = 800_000) -> None:
-        super().__init__()
-        self.pieces = pieces
-        self.limit = limit
-
-    def learn(self, cut: dict[str, list[str]]) -> None:
-        """Keep the ids of words that are already cut into pre-tokens."""
-        if len(self) + len(cut) > self.limit:
-            self.clear()
-        piece_ids = self.pieces.__getitem__
-        self.update((word, b"".join(map(piece_ids, pieces))) for word, pieces in cut.items())
-
-    def __missing__(self, word: str) -> bytes:
-        packed = b"".join(map(self.pieces.__getitem__, SPLIT(" " + word)))
-        if len(word) <= LONGEST_KEPT:
-            if len(self) >= self.limit:
-                self.clear()
-            self[word] = packed
-        return packed
+def cut(text: str) -> Iterator[list[str]]:
+    """The text's pre-tokens, in lists of bounded length."""
+    if len(text) <= RUN_LENGTH:
+        yield SPLIT.findall(text)
+        return
+    matches = SPLIT.finditer(text)
+    while part := [match[0] for match in islice(matches, RUN_LENGTH // 4)]:
+        yield part
 
 
 class Encoder:
-    """Encodes whole texts with one rank table; its caches live as long as the Python worker."""
+    """Encodes whole texts with one rank table, keeping the ids of short pre-tokens it has met."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.pieces = PieceCache(ranks)
-        self.words = WordCache(self.pieces)
 
-    def encode(self, text: str | None) -> bytes:
-        """The text's ids, packed.
-
-        No pre-token reaches over a space that a non-space character follows, so
-        texts whose spaces are all of that kind are looked up word by word.
-        """
-        if not text:
-            return b""
-        if LONE_SPACE(text):
-            return b"".join(map(self.pieces.__getitem__, SPLIT(text)))
-        first, *words = text.split(" ")
-        return b"".join(map(self.pieces.__getitem__, SPLIT(first))) + b"".join(map(self.words.__getitem__, words))
-
-    def learn(self, texts: list[str | None]) -> None:
-        """Encode the words of ``texts`` that are new to this worker."""
-        words = set()
-        for text in texts:
-            words.update((text or "").split(" "))
-        cut = {word: SPLIT(" " + word) for word in words.difference(self.words) if len(word) <= LONGEST_KEPT}
-        self.pieces.learn({piece for pieces in cut.values() for piece in pieces})
-        self.words.learn(cut)
-
-    def encode_all(self, texts: Iterable[str | None]) -> list[bytes]:
-        """The packed ids of each text."""
-        packed, run, length = [], [], 0
+    def encode_run(self, run: list[list[str]]) -> list[bytes]:
+        self.pieces.learn(set().union(*run))
+        return [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in run]
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[list[bytes]]:
+        """The packed ids of each text, in order, a list for every run of texts."""
+        run, length = [], 0
         for text in texts:
-            run.append(text)
+            *parts, last = [[], *cut(text or "")]
+            if len(parts) > 1:
+                # A text longer than a run is encoded part by part.
+                yield self.encode_run(run)
+                run, length = [], 0
+                yield [b"".join(packed for part in (*parts, last) for packed in self.encode_run([part]))]
+                continue
+            run.append(last)
             length += len(text or "")
             if length >= RUN_LENGTH:
-                self.learn(run)
-                packed += map(self.encode, run)
+                yield self.encode_run(run)
                 run, length = [], 0
-        self.learn(run)
-        return packed + [self.encode(text) for text in run]
+        yield self.encode_run(run)
 
-
-_encoders: dict[int, Encoder] = {}
-
-
-def worker_encoder(ranks: Broadcast) -> Encoder:
-    """This Python worker's encoder for a broadcast rank table; a new table replaces the last one."""
-    table = ranks.value
-    if id(table) not in _encoders:
-        _encoders.clear()
-        _encoders[id(table)] = Encoder(table)
-    return _encoders[id(table)]
+    def encode(self, text: str | None) -> bytes:
+        """The text's ids, packed."""
+        return b"".join(packed for run in self.encode_all([text]) for packed in run)
 
 
 class Tokenizer:
@@ -335,9 +303,10 @@ class Tokenizer:
 
         @F.pandas_udf("binary")
         def encode_texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            encode_all = worker_encoder(ranks).encode_all
+            encoder = Encoder(ranks.value)
             for texts in batches:
-                yield pd.Series(encode_all(texts), dtype=object)
+                for run in encoder.encode_all(texts):
+                    yield pd.Series(run, dtype=object)
 
         return encode_texts(text)
 
@@ -349,8 +318,8 @@ class Tokenizer:
         def decode_tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             token_bytes = {rank: token for token, rank in ranks.value.items()}.__getitem__
             for rows in batches:
-                yield pd.Series([b"".join(map(token_bytes, np.frombuffer(row or b"", "<u4").tolist())) for row in rows],
-                                dtype=object)
+                yield pd.Series([b"".join(b"".join(map(token_bytes, np.frombuffer(row[start:start + RUN_LENGTH], "<u4").tolist()))
+                                          for start in range(0, len(row or b""), RUN_LENGTH)) for row in rows], dtype=object)
 
         return decode_tokens(tokens)
 
