@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 __all__ = [
@@ -171,16 +171,26 @@ def is_month(col) -> Column:
     return _c(col).rlike(r"^[0-9]{4}(0[1-9]|1[0-2])\z")
 
 
-def keyed_token(col, kind: str, secret: bytes) -> Column:
-    """A value's HMAC-SHA256 in hexadecimal; NULL stays NULL.
+def token_keys(spark: SparkSession, secret: bytes) -> tuple[Column, Column]:
+    """The inner and outer key that :func:`keyed_token` takes, read from a one-row table when a query runs.
 
-    Equal values of one ``kind`` get equal tokens.  Nobody without the secret can
-    find a value by trying all of them.
+    As data they appear in no query plan, so logs and event files do not hold the secret.
     """
     key = (hashlib.sha256(secret).digest() if len(secret) > 64 else secret).ljust(64, b"\0")
-    inner, outer = (bytes(byte ^ pad for byte in key) for pad in (0x36, 0x5C))
-    message = F.concat(F.lit(inner + kind.encode() + b"\0"), _c(col).cast("string").cast("binary"))
-    return F.sha2(F.concat(F.lit(outer), F.unhex(F.sha2(message, 256))), 256)
+    pads = [bytearray(byte ^ pad for byte in key) for pad in (0x36, 0x5C)]
+    table = spark.createDataFrame([tuple(pads)], "inner binary, outer binary")
+    return table.select("inner").scalar(), table.select("outer").scalar()
+
+
+def keyed_token(col, kind: str, keys: tuple[Column, Column]) -> Column:
+    """A value's HMAC-SHA256 in hexadecimal; NULL stays NULL.
+
+    Equal values of one ``kind`` get equal tokens.  Nobody without the secret that
+    the ``keys`` come from can find a value by trying all of them.
+    """
+    inner, outer = keys
+    message = F.concat(inner, F.lit(kind.encode() + b"\0"), _c(col).cast("string").cast("binary"))
+    return F.sha2(F.concat(outer, F.unhex(F.sha2(message, 256))), 256)
 
 
 def date_key_to_date(col) -> Column:

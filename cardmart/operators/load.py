@@ -51,11 +51,12 @@ def _latest_record_order(instant: Column, other_cols: list[str]) -> list[Column]
 
 # ---------------------------------------------------------------- transactions
 
-def clean_credit(raw: DataFrame) -> DataFrame:
+def clean_credit(raw: DataFrame, *keep: str) -> DataFrame:
     """Standardize transaction records row by row (no rows added or removed).
 
     The purchase date parts become TIMEID, the card column is renamed
-    CUST_CC_NO and the amount becomes decimal(10,2).
+    CUST_CC_NO and the amount becomes decimal(10,2).  Columns named in
+    ``keep`` follow as they are.
     """
     return raw.select(
         F.col("TRANSACTION_ID").cast("long").alias("TRANSACTION_ID"),
@@ -65,6 +66,7 @@ def clean_credit(raw: DataFrame) -> DataFrame:
         F.col("CUST_SSN").cast("long").alias("CUST_SSN"),
         F.col("BRANCH_CODE").cast("long").alias("BRANCH_CODE"),
         build_date_key("YEAR", "MONTH", "DAY").alias("TIMEID"),
+        *keep,
     )
 
 

@@ -14,7 +14,7 @@ import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-_ORDER = ["ct", "ch", "br", "la", "ed", "rd"]
+_ORDER = ["ct", "ch", "br", "la", "ed", "rd", "hh"]
 
 
 def available() -> list[str]:

@@ -8,6 +8,7 @@ views registered under the short table names.
 
 from __future__ import annotations
 
+import datetime as dt
 import secrets
 import uuid
 
@@ -15,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardmart import schemas
-from cardmart.functions.columns import format_local_phone, full_street_address, keyed_token, pad_zip, parse_instant
+from cardmart.functions.columns import format_local_phone, full_street_address, keyed_token, pad_zip, parse_instant, token_keys
 from cardmart.operators import load
 from cardmart.operators.edits import apply_edits, rejected_edits
 from cardmart.operators.quality import holder_quarantine_reasons, key_audit, txn_quarantine_reason
 from cardmart.operators.aggregates import totals_by
 from cardmart.plans import analytics, inputs, reports
 from cardmart.session import new_work_dir
+from cardmart.sinks.buckets import BucketedTable
 from cardmart.sinks.exports import export_csv, read_csv_text
 from cardmart.sinks.warehouse import Warehouse
 from cardmart.sources.json_api import scan_json_api
@@ -145,11 +147,11 @@ def masked_extract(ct: DataFrame, ch: DataFrame, out_dir: str, secret: bytes) ->
     CARD_TOKEN and SSN_TOKEN.  The same secret gives the same tokens on every run.
     Returns the masked transactions.
     """
-    ssn = keyed_token("SSN", "ssn", secret).alias("SSN_TOKEN")
-    ch.select(ssn, keyed_token("CREDIT_CARD_NO", "card", secret).alias("CARD_TOKEN"), "CUST_STATE", "CUST_ZIP").write.parquet(
+    keys = token_keys(ct.sparkSession, secret)
+    ch.select(keyed_token("SSN", "ssn", keys).alias("SSN_TOKEN"), keyed_token("CREDIT_CARD_NO", "card", keys).alias("CARD_TOKEN"), "CUST_STATE", "CUST_ZIP").write.parquet(
         f"{out_dir}/customers")
-    ct.select("TRANSACTION_ID", "TRANSACTION_TYPE", "TRANSACTION_VALUE", keyed_token("CUST_CC_NO", "card", secret).alias("CARD_TOKEN"),
-              keyed_token("CUST_SSN", "ssn", secret).alias("SSN_TOKEN"), "BRANCH_CODE", "TIMEID").write.parquet(
+    ct.select("TRANSACTION_ID", "TRANSACTION_TYPE", "TRANSACTION_VALUE", keyed_token("CUST_CC_NO", "card", keys).alias("CARD_TOKEN"),
+              keyed_token("CUST_SSN", "ssn", keys).alias("SSN_TOKEN"), "BRANCH_CODE", "TIMEID").write.parquet(
         f"{out_dir}/transactions")
     return ct.sparkSession.read.parquet(f"{out_dir}/transactions")
 
@@ -203,48 +205,60 @@ def publish_holder_edits_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ merges
 
-def upsert_customer_records(stored_latest: DataFrame, delivery: DataFrame) -> DataFrame:
-    """Merge delivered raw customer records into the stored latest-record table by SSN.
+STORED_CREDIT = schemas.T.StructType([*schemas.CREDIT.fields, schemas.T.StructField("RECEIVED_AT", schemas.T.TimestampType())])
 
-    The same rule as the loader picks the surviving record among the stored
-    and delivered ones, so merging in any split equals loading everything
-    at once, and merging a delivery twice changes nothing.
-    """
-    cols = schemas.column_names(schemas.RAW_CUSTOMER)
-    return load.latest_customer_records(stored_latest.select(*cols).unionByName(delivery.select(*cols)))
 
+def credit_buckets(spark: SparkSession, root: str, buckets: int = 64) -> BucketedTable:
+    """The typed transaction table for merges: each row keeps its RECEIVED_AT, which decides later ones."""
+    return BucketedTable(spark, root, STORED_CREDIT, "TRANSACTION_ID", unseen=("RECEIVED_AT",), buckets=buckets)
 
-def upsert_holders(wh: Warehouse, delivery: DataFrame) -> DataFrame:
-    """Upsert delivered customer records and publish the cleaned customer table.
 
-    The warehouse keeps the latest raw record per SSN (table ``customer_records``)
-    beside the cleaned table, because the merge rule compares raw values
-    (the instant with its offset) that the cleaned table no longer holds.
-    """
-    merged = upsert_customer_records(wh.read("customer_records"), delivery)
-    stored = wh.replace("customer_records", merged, schemas.RAW_CUSTOMER)
-    return wh.replace("customer", load.clean_customer(stored))
+def customer_buckets(spark: SparkSession, root: str, buckets: int = 64) -> BucketedTable:
+    """The latest record of each customer as delivered, since the merge rule compares raw values."""
+    return BucketedTable(spark, root, schemas.RAW_CUSTOMER, "SSN", buckets=buckets)
 
 
-def merge_txn_deliveries(stored: DataFrame, delivery: DataFrame) -> DataFrame:
-    """Merge delivered raw transactions into the stored latest deliveries by TRANSACTION_ID.
+def merge_txns(table: BucketedTable, delivery: DataFrame) -> str:
+    """Merge delivered raw transactions by TRANSACTION_ID, a later RECEIVED_AT replacing the stored row."""
+    latest = load.latest_deliveries(delivery)
+    typed = load.clean_credit(latest, "RECEIVED_AT")
+    return table.merge(typed, lambda rows: load.latest_by_time(rows, "TRANSACTION_ID", "RECEIVED_AT"))
 
-    A later RECEIVED_AT replaces the stored row; new ids are inserted; a
-    repeated delivery changes nothing.
-    """
-    cols = schemas.column_names(schemas.RAW_CREDIT)
-    return load.latest_deliveries(stored.select(*cols).unionByName(delivery.select(*cols)))
+
+def stored_txns(table: BucketedTable, version: str | None = None) -> DataFrame:
+    """CT as stored in a version, by default the latest."""
+    return table.read(version).select(*schemas.column_names(schemas.CREDIT))
+
+
+def merge_holders(table: BucketedTable, delivery: DataFrame) -> str:
+    """Merge delivered customer records by SSN; the loader's rule picks the one that stays."""
+    return table.merge(delivery, load.latest_customer_records)
+
+
+def stored_holders(table: BucketedTable, version: str | None = None) -> DataFrame:
+    """CH over the records stored in a version, by default the latest."""
+    return load.clean_customer(table.read(version))
 
 
-def upsert_txns(wh: Warehouse, delivery: DataFrame) -> DataFrame:
-    """Merge a transaction delivery and publish the cleaned credit table.
+def changed_since_version(raw: DataFrame, root: str, old: dt.datetime, new: dt.datetime) -> DataFrame:
+    """What differs between the transaction tables as of two instants, both kept as versions under ``root``.
 
-    Table ``credit_deliveries`` keeps the latest raw delivery per id (with its
-    RECEIVED_AT, which decides later merges); ``credit`` is its cleaned form.
+    A version holds the records received before its instant.  The later one is made by
+    merging what arrived in between.
     """
-    merged = merge_txn_deliveries(wh.read("credit_deliveries"), delivery)
-    stored = wh.replace("credit_deliveries", merged, schemas.RAW_CREDIT)
-    return wh.replace("credit", load.clean_credit(stored))
+    table = credit_buckets(raw.sparkSession, root)
+    versions, since = {}, None
+    for instant in sorted({old, new}):
+        arrived = F.col("RECEIVED_AT") < F.lit(instant)
+        versions[instant] = merge_txns(table, raw.where(arrived if since is None else arrived & (F.col("RECEIVED_AT") >= F.lit(since))))
+        since = instant
+    return table.changes(versions[old], versions[new])
+
+
+def changed_since_version_job(spark: SparkSession, source_dir: str,
+                              old: dt.datetime = dt.datetime(2019, 1, 1, tzinfo=dt.timezone.utc),
+                              new: dt.datetime = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    return changed_since_version(inputs.raw(spark, source_dir, "card_txns"), new_work_dir(spark, "versions"), old, new)
 
 
 # ----------------------------------------------------------------- history

@@ -1,9 +1,9 @@
 """A Spark data source that fetches JSON-array payloads from web endpoints.
 
-``spark.read.format("json_api").schema(s).load("url1,url2")`` fetches each
-URL in its own task (so the read scales with the number of endpoints) and
-yields one row per array element, with the fields the schema names.  An HTTP
-error status fails the read.
+``spark.read.format("json_api").schema(s).load(url)`` fetches one URL; with
+``.option("urls", ...)``, a JSON list of URLs, each is fetched in its own task (so
+the read scales with the number of endpoints).  The source yields one row per array
+element, with the fields the schema names.  An HTTP error status fails the read.
 """
 
 from __future__ import annotations
@@ -29,7 +29,9 @@ class _UrlPartition(InputPartition):
 class JsonApiReader(DataSourceReader):
     def __init__(self, schema: StructType, options: dict):
         self.schema = schema
-        self.urls = [u.strip() for u in options.get("path", options.get("urls", "")).split(",") if u.strip()]
+        self.urls = json.loads(options["urls"]) if "urls" in options else [options["path"]] if "path" in options else []
+        if not self.urls:
+            raise ValueError("json_api needs at least one URL")
         self.timeout = float(options.get("timeout", "60"))
 
     def partitions(self):
@@ -68,9 +70,11 @@ def scan_json_api(spark: SparkSession, urls: list[str], schema: StructType) -> D
     The source's classes are shipped to the Python workers by value, so the
     workers need not be able to import this package.
     """
+    if not urls:
+        raise ValueError("no URL to fetch")
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(JsonApiDataSource)
-    return spark.read.format("json_api").schema(schema).load(",".join(urls))
+    return spark.read.format("json_api").schema(schema).option("urls", json.dumps(urls)).load()
 
 
 def scan_saved_payload(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:

@@ -12,7 +12,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-RAW_TABLES = ["bank_branches", "card_holders", "card_txns", "loan_apps", "holder_edits"]
+RAW_TABLES = ["bank_branches", "card_holders", "card_txns", "loan_apps", "holder_edits", "holder_profiles"]
 
 
 def data_dir(name: str) -> str:

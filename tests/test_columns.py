@@ -17,8 +17,8 @@ def one_col(spark, values, fn, dtype="string"):
 
 
 def test_format_phone_is_positional(spark):
-    assert one_col(spark, ["1234144890", "12345", "123456789012", None], C.format_phone) == [
-        "(123)414-4890", "(123)45-", "(123)456-7890", None]
+    assert one_col(spark, ["9025550147", "12345", "123456789012", None], C.format_phone) == [
+        "(902)555-0147", "(123)45-", "(123)456-7890", None]
 
 
 def test_local_phone_gets_unknown_area(spark):
@@ -71,10 +71,10 @@ def test_validators(spark):
 
 
 def test_time_parsing_ignores_session_zone(spark):
-    s = "2018-04-18T16:51:47.000-04:00"
+    s = "2018-07-09T08:15:30.000-04:00"
     got = spark.createDataFrame([(s,), ("junk",)], "v string").select(
         C.wall_clock("v").alias("w"), F.unix_seconds(C.parse_instant("v")).alias("u")).collect()
-    assert got[0]["w"] == dt.datetime(2018, 4, 18, 16, 51, 47)
+    assert got[0]["w"] == dt.datetime(2018, 7, 9, 8, 15, 30)
     assert got[0]["u"] == int(dt.datetime(2018, 4, 18, 20, 51, 47, tzinfo=dt.timezone.utc).timestamp())
     assert got[1]["w"] is None and got[1]["u"] is None
 

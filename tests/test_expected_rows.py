@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardmart import schemas
+from cardmart.functions.columns import keyed_token, token_keys
 from cardmart.operators.links import min_label_components
 from cardmart.plans import analytics, audits, inputs, models, reports, reviews, warehouse
 from cardmart.session import new_work_dir
@@ -123,6 +124,15 @@ def test_masked_numbers_still_join(spark):
     assert holders.columns == ["SSN_TOKEN", "CARD_TOKEN", "CUST_STATE", "CUST_ZIP"]
 
 
+def test_no_plan_holds_the_masking_key(spark):
+    secret = b"made-up secret"
+    masked = spark.range(5).select(keyed_token("id", "card", token_keys(spark, secret)).alias("token"))
+    assert masked.where("token IS NOT NULL").count() == 5
+    plan = masked._jdf.queryExecution().toString().lower()
+    inner, outer = (bytes(byte ^ pad for byte in secret) for pad in (0x36, 0x5C))
+    assert "sha2" in plan and not any(key.hex() in plan or key.decode("latin-1").lower() in plan for key in (secret, inner, outer))
+
+
 def test_month_end_reports_read_stored_tables(spark):
     wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
     folder = data_dir("sf0.001")

@@ -26,8 +26,8 @@ def scratch() -> str:
 # Branch records as a loader would receive them; the values are made up for the test.
 BRANCH_LINES = [
     {"BRANCH_CODE": 1, "BRANCH_NAME": "Example Bank", "BRANCH_STREET": "Main", "BRANCH_CITY": "Reno",
-     "BRANCH_STATE": "NV", "BRANCH_ZIP": 7501, "BRANCH_PHONE": "1234144890",
-     "LAST_UPDATED": "2018-04-18T16:51:47.000-04:00"},
+     "BRANCH_STATE": "NV", "BRANCH_ZIP": 7501, "BRANCH_PHONE": "9025550147",
+     "LAST_UPDATED": "2018-07-09T08:15:30.000-04:00"},
     {"BRANCH_CODE": 1, "BRANCH_NAME": "Example Bank", "BRANCH_STREET": "Main", "BRANCH_CITY": "Reno",
      "BRANCH_STATE": "NV", "BRANCH_ZIP": None, "BRANCH_PHONE": "12345",
      "LAST_UPDATED": "2019-01-01T00:00:00.000+00:00"},
@@ -71,14 +71,14 @@ def test_payload_source_reads_urls_and_fails_on_http_error(spark, monkeypatch):
     root = scratch()
     apps = [{"Application_ID": "LA000000001", "Gender": "Male", "Credit_History": 1, "Application_Status": "Y"},
             {"Application_ID": "LA000000002", "Married": "No", "Credit_History": None}]
-    for i, part in enumerate([apps[:1], apps[1:]]):
-        with open(f"{root}/p{i}.json", "w") as f:
+    for name, part in [("p0", apps[:1]), ("p1,b", apps[1:])]:
+        with open(f"{root}/{name}.json", "w") as f:
             json.dump(part, f)
-    df = json_api.scan_json_api(spark, [f"file://{root}/p0.json", f"file://{root}/p1.json"], schemas.RAW_LOAN)
+    df = json_api.scan_json_api(spark, [f"file://{root}/p0.json", f"file://{root}/p1,b.json"], schemas.RAW_LOAN)
     got = sorted(df.collect())
     assert [r["Application_ID"] for r in got] == ["LA000000001", "LA000000002"]
     assert got[0]["Credit_History"] == 1 and got[1]["Married"] == "No"
-    saved = sorted(json_api.scan_saved_payload(spark, [f"{root}/p0.json", f"{root}/p1.json"], schemas.RAW_LOAN).collect())
+    saved = sorted(json_api.scan_saved_payload(spark, [f"{root}/p0.json", f"{root}/p1,b.json"], schemas.RAW_LOAN).collect())
     assert saved == got
 
     class Failing:
@@ -113,7 +113,7 @@ def test_replace_is_atomic_and_visible_to_new_sessions(spark):
 
 def test_csv_export_round_trip(spark):
     root = scratch()
-    rows = [(1, "Bank; One", None, "", "NV", "07501", "(123)414-4890", dt.datetime(2018, 4, 18, 16, 51, 47))]
+    rows = [(1, "Bank; One", None, "", "NV", "07501", "(902)555-0147", dt.datetime(2018, 7, 9, 8, 15, 30))]
     df = spark.createDataFrame(rows, schemas.BRANCH)
     export_csv(df, f"{root}/branch")
     first_line = open([os.path.join(f"{root}/branch", p) for p in sorted(os.listdir(f"{root}/branch"))
@@ -122,7 +122,7 @@ def test_csv_export_round_trip(spark):
     back = read_csv_text(spark, f"{root}/branch", schemas.column_names(schemas.BRANCH)).first()
     assert back["BRANCH_CODE"] == "1" and back["BRANCH_NAME"] == "Bank; One"
     assert back["BRANCH_STREET"] is None and back["BRANCH_CITY"] is None
-    assert back["LAST_UPDATED"] == "2018-04-18 16:51:47"
+    assert back["LAST_UPDATED"] == "2018-07-09 08:15:30"
 
 
 def test_history_closes_previous_versions(spark):
