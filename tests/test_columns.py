@@ -75,7 +75,7 @@ def test_time_parsing_ignores_session_zone(spark):
     got = spark.createDataFrame([(s,), ("junk",)], "v string").select(
         C.wall_clock("v").alias("w"), F.unix_seconds(C.parse_instant("v")).alias("u")).collect()
     assert got[0]["w"] == dt.datetime(2018, 7, 9, 8, 15, 30)
-    assert got[0]["u"] == int(dt.datetime(2018, 4, 18, 20, 51, 47, tzinfo=dt.timezone.utc).timestamp())
+    assert got[0]["u"] == int(dt.datetime(2018, 7, 9, 12, 15, 30, tzinfo=dt.timezone.utc).timestamp())
     assert got[1]["w"] is None and got[1]["u"] is None
 
 
