@@ -38,7 +38,7 @@ LONGEST_KEPT = 64
 BLOCK_BITS = 8
 NO_PAIR = -1
 # Texts are read in runs of about so many characters, which bounds what a worker holds at once.
-RUN_LENGTH = 4_000_000
+RUN_LENGTH = 2_000_000
 # Merging side by side pays from about so many new pre-tokens; fewer are merged one by one.
 SIDE_BY_SIDE = 10_000
 # A byte that UTF-8 never uses keeps pre-tokens apart.
@@ -217,7 +217,7 @@ def encode_pieces(pieces: list[bytes], pairs: PairTable) -> list[bytes]:
 class PieceCache(dict):
     """Packed ids by pre-token.  Emptied when ``limit`` entries are held; long pieces are not kept."""
 
-    def __init__(self, ranks: dict[bytes, int], limit: int = 200_000) -> None:
+    def __init__(self, ranks: dict[bytes, int], limit: int = 150_000) -> None:
         super().__init__()
         self.ranks = ranks
         self.pairs = PairTable(ranks)
