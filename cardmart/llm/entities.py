@@ -15,7 +15,7 @@ instead, from a space that no corpus fills.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from hashlib import blake2b
 from ipaddress import AddressValueError, IPv6Address
 from typing import NamedTuple
@@ -68,14 +68,35 @@ class Entity(NamedTuple):
 
 def detect(text: str | None) -> list[Entity]:
     """The entities of a text in order, none overlapping another; of two that overlap the first stays."""
-    found = [] if not text else sorted(_candidates(text))
+    kept = _apart(_candidates(text)) if text else []
+    names = {entity.canonical for entity in kept if entity.kind == "name"}
+    taken = {(entity.start, entity.end) for entity in kept}
+    later = [entity for entity in _later_mentions(text, names) if (entity.start, entity.end) not in taken] if names else []
+    return _apart([*kept, *later]) if later else kept
+
+
+def _apart(entities: Iterable[Entity]) -> list[Entity]:
     kept: list[Entity] = []
-    for entity in found:
+    for entity in sorted(entities):
         if not kept or entity.start >= kept[-1].end:
             kept.append(entity)
     return kept
 
 
+def _later_mentions(text: str, names: set[str]) -> Iterator[Entity]:
+    """All mentions of names found in the text, also where they stand alone ("Keller said").
+
+    Names that the text also writes as ordinary words ("mark", "will") are left out.
+    """
+    for name in names:
+        forms = {name[:1].upper() + name[1:], name.upper()}
+        if sum(map(text.count, forms)) < 2 or re.search(rf"(?<!\w){re.escape(name)}(?!\w)", text):
+            continue
+        for form in forms:
+            for m in re.finditer(rf"(?<!\w){re.escape(form)}(?!\w)", text):
+                yield Entity(m.start(), m.end(), "name", name)
+
+
 def _candidates(text: str) -> Iterator[Entity]:
     if "@" in text:
         for m in EMAIL.finditer(text):

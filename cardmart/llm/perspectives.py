@@ -16,10 +16,14 @@ TURNS_PER_PART = 256
 
 
 def _rendered(turn: Column, perspective: Column) -> Column:
-    """One turn as the perspective's owner sees it; marks inside a text are broken up so that none can be forged."""
+    """One turn as the perspective's owner sees it.
+
+    Marks inside a text or name are broken up, and a name's line breaks become spaces, so that neither can forge a turn.
+    """
+    name = F.replace(F.regexp_replace(turn["speaker"], r"[\r\n]+", " "), F.lit("<|"), F.lit("< |"))
     heading = (F.when(turn["speaker"] == perspective, F.lit("assistant"))
                .when(turn["speaker"] == "system", F.lit("system"))
-               .otherwise(F.concat(F.lit("user name="), turn["speaker"])))
+               .otherwise(F.concat(F.lit("user name="), name)))
     return F.concat(F.lit(START), heading, F.lit("\n"), F.replace(turn["text"], F.lit("<|"), F.lit("< |")), F.lit(END))
 
 

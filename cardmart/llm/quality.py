@@ -290,6 +290,13 @@ def grade_documents(documents: DataFrame, labels: DataFrame, least: float = 0.5,
                            for name, model in known.items()], accepted.alias("accepted"))
 
 
+def accepted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that :func:`grade_documents` accepts, with their own columns as they are."""
+    own = F.struct(*[F.col(f"`{c}`") for c in documents.columns])
+    graded = grade_documents(documents.select("doc_id", "text", "lang", "source", own.alias("_own")), labels)
+    return graded.where("accepted").select("_own.*")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality and toxicity of every document."""
     graded = grade_documents(spark.read.parquet(f"{folder}/documents.parquet"),

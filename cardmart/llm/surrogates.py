@@ -87,12 +87,8 @@ def replace_entities(secret: bytes, common: dict[tuple[str, str], int]):
     return replaced
 
 
-def with_surrogates(documents: DataFrame, secret: bytes) -> DataFrame:
-    """``documents`` with personal data in ``text`` replaced, and the number of entities as ``n_entities``.
-
-    The same secret gives the same replacements.  NULL and empty texts stay as
-    they are, with 0 entities; all other columns and repeated rows are kept.
-    """
+def replaced_texts(documents: DataFrame, secret: bytes) -> DataFrame:
+    """``documents`` and a column ``_new``, a struct of the text with replacements and its number of entities."""
     text_id: Column = F.xxhash64("text")
     mentioned = save_table(documents.select(text_id.alias("_text_id"), distinct_entities("text").alias("e"))
                            .where(F.size("e") > 0).select("_text_id", F.inline("e")).distinct(), "entities")
@@ -102,10 +98,25 @@ def with_surrogates(documents: DataFrame, secret: bytes) -> DataFrame:
     exceptions = (mentioned.join(moved.where(~known_name), ["kind", "canonical"]).groupBy("_text_id")
                   .agg(F.collect_list(F.struct("kind", "canonical", "attempt")).alias("_exceptions")))
     exceptions = save_table(exceptions, "exceptions")
-    replaced = (documents.withColumn("_text_id", text_id).join(exceptions, "_text_id", "left")
-                .withColumn("_new", replace_entities(secret, common)("text", "_exceptions")))
-    return replaced.select(*[F.col("_new.text").alias("text") if c == "text" else F.col(f"`{c}`")
-                             for c in documents.columns if c != "n_entities"], F.col("_new.n_entities"))
+    return (documents.withColumn("_text_id", text_id).join(exceptions, "_text_id", "left")
+            .withColumn("_new", replace_entities(secret, common)("text", "_exceptions")).drop("_text_id", "_exceptions"))
+
+
+def with_surrogates(documents: DataFrame, secret: bytes) -> DataFrame:
+    """``documents`` with personal data in ``text`` replaced, and the number of entities as ``n_entities``.
+
+    The same secret gives the same replacements.  NULL and empty texts stay as
+    they are, with 0 entities; all other columns and repeated rows are kept.
+    """
+    return replaced_texts(documents, secret).select(*[F.col("_new.text").alias("text") if c == "text" else F.col(f"`{c}`")
+                                                      for c in documents.columns if c != "n_entities"], F.col("_new.n_entities"))
+
+
+def without_personal_data(documents: DataFrame, secret: bytes) -> DataFrame:
+    """``documents`` with personal data in ``text`` replaced, ``n_chars`` (if there) brought up to date, and nothing else changed."""
+    new = {"text": F.col("_new.text"), "n_chars": F.when(F.col("_new.n_entities") > 0, F.char_length("_new.text").cast("long"))
+           .otherwise(F.col("n_chars")) if "n_chars" in documents.columns else None}
+    return replaced_texts(documents, secret).select(*[new.get(c, F.col(f"`{c}`")).alias(c) for c in documents.columns])
 
 
 def masked_documents(spark: SparkSession, folder: str, secret: bytes = b"change this key per release") -> DataFrame:

@@ -36,6 +36,9 @@ TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.DOTALL | re.IGNORECASE)
 LANGUAGE = re.compile(r"<html[^>]*\slang=[\"']?([\w-]+)", re.IGNORECASE)
 LINK = re.compile(r"<a\s[^>]*?href=[\"']?([^\"'\s>]+)", re.IGNORECASE)
 CHUNK = re.compile(rb"[ \t]*([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r?\n")
+# Browsers look for a page's charset in so many bytes.
+META_BYTES = 1024
+META_CHARSET = re.compile(r"<meta[^>]*charset=[\"']?([\w-]+)", re.IGNORECASE)
 CHARSET = re.compile(r"charset=[\"']?([\w-]+)", re.IGNORECASE)
 
 
@@ -99,7 +102,9 @@ def plain_text(page: str) -> str:
 
 
 def decoded(payload: bytes, content_type: str) -> str:
-    charset = CHARSET.search(content_type)
+    """The payload as text, by the charset of the header or else of a page's own <meta> tag."""
+    start = payload[:META_BYTES].decode("latin-1") if "html" in content_type else ""
+    charset = CHARSET.search(content_type) or META_CHARSET.search(start)
     try:
         return payload.decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:
@@ -131,7 +136,7 @@ def derive(record: bytes | None) -> Iterator[dict]:
     block = rest[:int(size)] if size.isdigit() else rest.removesuffix(b"\r\n\r\n")
     http, _, payload = block.partition(b"\r\n\r\n")
     status, headers = parse_headers(http)
-    content_type = dict(headers).get("content-type", "text/html")
+    content_type = dict(headers).get("content-type", "text/html").lower()
     source_digest = source.get("warc-payload-digest") or digest(payload)
     is_html = "html" in content_type
     content = transferred(payload, headers) if is_html or content_type.startswith("text/") else None

@@ -138,6 +138,14 @@ def test_warc_headers_are_kept_and_transfer_is_undone():
     assert [r["warc_type"] for r in warc.derive(head + http % b"br" + b"??")] == ["metadata"]
 
 
+def test_warc_media_types_and_charsets_of_pages():
+    head = b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:3>\r\n\r\nHTTP/1.1 200 OK\r\nContent-Type: "
+    page = "<html><META http-equiv=x content='text/html; charset=ISO-8859-1'><p>Grüße</p>".encode("latin-1")
+    for kind, text in ((b"Text/HTML", "Grüße"), (b"TEXT/Plain; Charset=Latin-1", page.decode("latin-1"))):
+        _, conversion = warc.derive(head + kind + b"\r\n\r\n" + page + b"\r\n\r\n")
+        assert conversion["block"].decode() == text
+
+
 def test_pieces_merged_side_by_side_equal_those_merged_alone():
     ranks = bpe.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     words = [" unfamiliarnesses", "aaaaaaaaaaaaaaaaa", "!", " naïvetés", "\x00\x01", "日本語日本語", "-" * 64, "abababababab"]
