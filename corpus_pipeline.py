@@ -7,21 +7,19 @@ lost executor costs no more than the stage at hand.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardmart.llm.bpe import Tokenizer, encode_documents
 from cardmart.llm.decontaminate import without_benchmark
 from cardmart.llm.minhash_forest import one_of_each_group
-from cardmart.llm.quality import grade_documents
-from cardmart.llm.surrogates import with_surrogates
+from cardmart.llm.quality import accepted_documents
+from cardmart.llm.surrogates import without_personal_data
 from cardmart.session import save_table
 
 MASKING_SECRET = b"replace this secret for every release"
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    graded = grade_documents(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return graded.where("accepted").select(*docs.columns)
+    return accepted_documents(docs, spark.read.parquet(f"{folder}/labels.parquet"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,9 +31,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    masked = with_surrogates(docs, MASKING_SECRET)
-    length = F.when(F.col("n_entities") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
-    return masked.withColumn("n_chars", length).select(*docs.columns)
+    return without_personal_data(docs, MASKING_SECRET)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
