@@ -7,10 +7,11 @@ shared prefix reaches adapts to the region: where many similar sets crowd, the
 nearest neighbour shares a long prefix, and where few are alike a short one is
 enough.  Candidates are confirmed on the full shingle sets.
 
-A set in a crowd may have neighbours that are all just below the threshold, so
-the orders are drawn anew, comparing only neighbours that are not yet connected
-and were not compared before, until a round connects nothing more.  Rows are sorted by range, so a crowd of any
-size spreads over many tasks, and the candidates of a round grow with the number
+Where more sets share a prefix than neighbours are compared, a set's place beside its
+partner may be taken.  Only sets that lie in such crowded regions in many orders are looked
+at again: once for partners with which they share shingles that are rare among them, and in
+orders drawn anew, until several drawings link nothing more.  Rows are sorted by range, so a
+crowd of any size spreads over many tasks, and the candidates of a round grow with the number
 of sets, never with its square.
 """
 
@@ -31,8 +32,13 @@ from cardmart.session import save_table
 
 HASHES = 128
 ORDERS = 16
-# Later drawings only look at sets that already had a candidate, so they can afford more orders.
-LATER_ORDERS = 64
+# Later drawings only look at crowded sets, so they can afford more orders.
+LATER_ORDERS = 32
+# Each set is compared with so many next ones in an order.
+WINDOW = 3
+# A set that is crowded in fewer orders has met every partner of 0.75 in the others, but for one in 10,000.
+CROWDED_ORDERS = 6
+QUIET_DRAWINGS = 2
 KEY_VALUES = 8
 MIN_DEPTH = 2
 # Estimated similarity below which a pair is not compared in full; a pair of 0.75 is
@@ -107,34 +113,86 @@ def agreement(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (equal - 1 / 16) * 16 / 15
 
 
-def link_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pair each row of a sorted partition with the next if their keys share ``MIN_DEPTH`` values and they look similar."""
-    last = None
+def with_tail(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    """The batches of a sorted partition, each after the last ``size`` rows before it."""
+    tail = None
     for rows in batches:
-        if last is not None:
-            rows = pd.concat([last, rows], ignore_index=True)
+        rows = rows if tail is None else pd.concat([tail, rows], ignore_index=True)
+        yield rows
+        tail = rows.iloc[-size:]
+
+
+def ordered_pairs(sets: np.ndarray, first: np.ndarray, second: np.ndarray) -> pd.DataFrame:
+    return pd.DataFrame({"a": np.minimum(sets[first], sets[second]), "b": np.maximum(sets[first], sets[second])})
+
+
+def link_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pair each row of a sorted partition with the next ``WINDOW`` if their keys share ``MIN_DEPTH`` values and they look similar.
+
+    A row whose region of shared values reaches further is also paired with itself.
+    """
+    for rows in with_tail(batches, WINDOW + 1):
         keys = np.frombuffer(b"".join(rows["key"]), ">u4").reshape(len(rows), KEY_VALUES)[:, :MIN_DEPTH]
         sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), HASHES // 2)
-        label = rows["label"].to_numpy()
-        order = rows["forest_order"].to_numpy()
-        near = np.flatnonzero((keys[1:] == keys[:-1]).all(axis=1) & (order[1:] == order[:-1])
-                              & (label[1:] != label[:-1]))
-        near = near[agreement(sketches[near], sketches[near + 1]) >= LEAST_AGREEMENT]
-        sets = rows["set_id"].to_numpy()
-        yield pd.DataFrame({"a": np.minimum(sets[near], sets[near + 1]), "b": np.maximum(sets[near], sets[near + 1])})
-        last = rows.iloc[-1:]
+        sets, label, order = (rows[c].to_numpy() for c in ("set_id", "label", "forest_order"))
+        crowded = np.zeros(len(rows), bool)
+        for step in range(1, min(WINDOW + 2, len(rows))):
+            near = np.flatnonzero((keys[step:] == keys[:-step]).all(axis=1) & (order[step:] == order[:-step]))
+            if step > WINDOW:
+                crowded[near] = crowded[near + step] = True
+                continue
+            near = near[label[near] != label[near + step]]
+            near = near[agreement(sketches[near], sketches[near + step]) >= LEAST_AGREEMENT]
+            yield ordered_pairs(sets, near, near + step)
+        yield ordered_pairs(sets, crowded, crowded)
 
 
 def candidate_pairs(sets: DataFrame, drawing: int) -> DataFrame:
     """Likely similar pairs (a, b) of sets with different labels, from one drawing of sorted orders.
 
-    ``sets`` has columns set_id, signature and label.
+    ``sets`` has columns set_id, signature and label.  ``n`` counts the orders; a pair of a
+    set with itself says in how many of them the set lay in a crowded region.
     """
     keyed = sets.select("set_id", "label", sketch("signature").alias("sketch"),
                         F.posexplode(sort_keys(drawing)("signature")).alias("forest_order", "key"))
     ordered = (keyed.repartitionByRange("forest_order", "key", "set_id")
                .sortWithinPartitions("forest_order", "key", "set_id"))
-    return ordered.mapInPandas(link_neighbours, "a long, b long").distinct()
+    return ordered.mapInPandas(link_neighbours, "a long, b long").groupBy("a", "b").agg(F.count("*").alias("n"))
+
+
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def unpacked(shingles: pd.Series) -> pd.Series:
+    return pd.Series([np.frombuffer(row, np.int64) for row in shingles])
+
+
+def link_rare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pair the sets of each shingle that few share, in a partition sorted by shingle."""
+    for rows in with_tail(batches, WINDOW + 1):
+        shingle, sets = rows["shingle"].to_numpy(), rows["set_id"].to_numpy()
+        starts = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1]))
+        sizes = np.diff(np.append(starts, len(shingle)))
+        rare = np.repeat(sizes <= WINDOW + 1, sizes)
+        for step in range(1, min(WINDOW + 1, len(rows))):
+            near = np.flatnonzero((shingle[step:] == shingle[:-step]) & rare[step:])
+            yield ordered_pairs(sets, near, near + step)
+
+
+def rare_pairs(sets: DataFrame, shingles: DataFrame) -> DataFrame:
+    """Pairs (a, b) of ``sets`` that look similar and have a shingle in common that few others among them have.
+
+    Where many sets are alike, what two have in common beyond the others is rare among them.
+    """
+    @F.pandas_udf("boolean")
+    def alike(left: pd.Series, right: pd.Series) -> pd.Series:
+        own = [np.frombuffer(b"".join(side), np.uint8).reshape(len(side), HASHES // 2) for side in (left, right)]
+        return pd.Series(agreement(*own) >= LEAST_AGREEMENT)
+
+    spread = shingles.join(sets.select("set_id"), "set_id").select("set_id", F.explode(unpacked("shingles")).alias("shingle"))
+    pairs = (spread.repartitionByRange("shingle", "set_id").sortWithinPartitions("shingle", "set_id")
+             .mapInPandas(link_rare, "a long, b long").distinct())
+    known = sets.select("set_id", sketch("signature").alias("sketch"))
+    return (pairs.join(known.toDF("a", "sketch_a"), "a").join(known.toDF("b", "sketch_b"), "b")
+            .where(alike("sketch_a", "sketch_b")).select("a", "b"))
 
 
 def confirmed_pairs(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
@@ -165,28 +223,38 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
         F.min(F.struct("doc_id", "text_id")).alias("sample"))
     sets = save_table(sets, "sets")
 
-    pairs = save_table(candidate_pairs(sets.withColumn("label", F.col("set_id")), 0), "pairs")
-    touched = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    touched = save_table(sets.join(touched, "set_id"), "candidates")
+    drawn = save_table(candidate_pairs(sets.withColumn("label", F.col("set_id")), 0), "pairs")
+    pairs = drawn.where("a != b").select("a", "b")
+    crowded = drawn.where((F.col("a") == F.col("b")) & (F.col("n") >= CROWDED_ORDERS)).select(F.col("a").alias("set_id"))
+    touched = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).union(crowded).distinct()
+    touched = save_table(sets.join(touched, "set_id").join(crowded.withColumn("crowded", F.lit(True)), "set_id", "left"), "candidates")
     wanted = touched.select("set_id", F.col("sample.doc_id").alias("_doc"), F.col("sample.text_id").alias("_text"))
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("_text"))
     texts = (texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["_doc"]) & (texts["_text"] == wanted["_text"]))
              .select("set_id", "text").dropDuplicates(["set_id"]))
     shingles = save_table(texts.select("set_id", shingle_bytes("text").alias("shingles")), "shingles")
 
-    labelled = touched.select("set_id", "signature", F.col("set_id").alias("label"))
-    drawing, compared = 0, pairs
-    while True:
+    labelled = touched.select("set_id", "signature", "crowded", F.col("set_id").alias("label"))
+    drawing, quiet, compared = 0, 0, pairs
+    while quiet < QUIET_DRAWINGS:
         found = save_table(confirmed_pairs(pairs, shingles, percent), "similar")
         if found.isEmpty():
-            break
-        label = labelled.select("set_id", "label")
-        moved = connected_components(found.join(label.toDF("a", "label_a"), "a").join(label.toDF("b", "label_b"), "b")
-                                     .select("label_a", "label_b")).toDF("label", "to")
-        labelled = save_table(labelled.join(moved, "label", "left")
-                              .select("set_id", "signature", F.coalesce("to", "label").alias("label")), "labelled")
+            quiet += drawing > 0
+        else:
+            quiet = 0
+            label = labelled.select("set_id", "label")
+            moved = connected_components(found.join(label.toDF("a", "label_a"), "a").join(label.toDF("b", "label_b"), "b")
+                                         .select("label_a", "label_b")).toDF("label", "to")
+            labelled = save_table(labelled.join(moved, "label", "left").select(
+                "set_id", "signature", "crowded", F.coalesce("to", "label").alias("label")), "labelled")
         drawing += 1
-        pairs = save_table(candidate_pairs(labelled, drawing).join(compared, ["a", "b"], "left_anti"), "pairs")
+        open_sets = labelled.where("crowded")
+        if open_sets.isEmpty():
+            break
+        more = candidate_pairs(open_sets, drawing).where("a != b").select("a", "b")
+        if drawing == 1:
+            more = more.union(rare_pairs(open_sets, shingles)).distinct()
+        pairs = save_table(more.join(compared, ["a", "b"], "left_anti"), "pairs")
         compared = compared.union(pairs)
 
     grouped = sets.select("set_id", "first_id").join(labelled.select("set_id", "label"), "set_id", "left")

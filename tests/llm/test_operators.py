@@ -58,6 +58,22 @@ def test_near_duplicates_match_brute_force(documents):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in rows)
 
 
+def test_true_pairs_in_crowds_are_linked(spark):
+    """Made-up groups whose members share 204 words and are 0.741 alike; in each group two share three more and are 0.760 alike."""
+    rng = random.Random(21)
+    rows = []
+    for group in range(6):
+        shared = prose(rng, 204)
+        for member in range(400):
+            own = [f"w{group}x{member}x{i}" for i in range(35)]
+            if member in (100, 300):
+                own[:3] = ["these", "three", f"more{group}"]
+            rows.append((group * 1000 + member, " ".join(shared + own)))
+    found = minhash_forest.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(8))
+    linked = {(r["doc_id"], r["component_id"]) for r in found.where("NOT kept").collect()}
+    assert linked == {(group * 1000 + 300, group * 1000 + 100) for group in range(6)}
+
+
 def test_one_of_each_group_stays(documents):
     kept = minhash_forest.one_of_each_group(documents)
     assert kept.columns == documents.columns
