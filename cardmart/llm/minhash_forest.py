@@ -32,8 +32,6 @@ from cardmart.session import save_table
 
 HASHES = 128
 ORDERS = 16
-# Later drawings only look at crowded sets, so they can afford more orders.
-LATER_ORDERS = 32
 # Each set is compared with so many next ones in an order.
 WINDOW = 3
 # A set that is crowded in fewer orders has met every partner of 0.75 in the others, but for one in 10,000.
@@ -88,8 +86,7 @@ def similar_sets(percent: int):
 
 def sort_keys(drawing: int):
     """A column function: the signature's key in each sorted order, drawn at random per ``drawing``."""
-    picks = np.stack([np.random.default_rng([drawing, order]).permutation(HASHES)[:KEY_VALUES]
-                      for order in range(LATER_ORDERS if drawing else ORDERS)])
+    picks = np.stack([np.random.default_rng([drawing, order]).permutation(HASHES)[:KEY_VALUES] for order in range(ORDERS)])
 
     @F.pandas_udf("array<binary>")
     def keys(signatures: pd.Series) -> pd.Series:
@@ -129,19 +126,19 @@ def ordered_pairs(sets: np.ndarray, first: np.ndarray, second: np.ndarray) -> pd
 def link_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Pair each row of a sorted partition with the next ``WINDOW`` if their keys share ``MIN_DEPTH`` values and they look similar.
 
-    A row whose region of shared values reaches further is also paired with itself.
+    A row whose region of shared values reaches further is crowded: it is paired with the next row and with itself.
     """
     for rows in with_tail(batches, WINDOW + 1):
         keys = np.frombuffer(b"".join(rows["key"]), ">u4").reshape(len(rows), KEY_VALUES)[:, :MIN_DEPTH]
         sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), HASHES // 2)
         sets, label, order = (rows[c].to_numpy() for c in ("set_id", "label", "forest_order"))
         crowded = np.zeros(len(rows), bool)
-        for step in range(1, min(WINDOW + 2, len(rows))):
+        for step in range(min(WINDOW + 1, len(rows) - 1), 0, -1):
             near = np.flatnonzero((keys[step:] == keys[:-step]).all(axis=1) & (order[step:] == order[:-step]))
             if step > WINDOW:
-                crowded[near] = crowded[near + step] = True
+                crowded[(near[:, None] + np.arange(step + 1)).ravel()] = True
                 continue
-            near = near[label[near] != label[near + step]]
+            near = near[(label[near] != label[near + step]) & ((step == 1) | ~crowded[near])]
             near = near[agreement(sketches[near], sketches[near + step]) >= LEAST_AGREEMENT]
             yield ordered_pairs(sets, near, near + step)
         yield ordered_pairs(sets, crowded, crowded)
@@ -234,7 +231,8 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
              .select("set_id", "text").dropDuplicates(["set_id"]))
     shingles = save_table(texts.select("set_id", shingle_bytes("text").alias("shingles")), "shingles")
 
-    labelled = touched.select("set_id", "signature", "crowded", F.col("set_id").alias("label"))
+    labelled = touched.select("set_id", "crowded", F.col("set_id").alias("label"))
+    signatures = touched.where("crowded").select("set_id", "signature")
     drawing, quiet, compared = 0, 0, pairs
     while quiet < QUIET_DRAWINGS:
         found = save_table(confirmed_pairs(pairs, shingles, percent), "similar")
@@ -246,9 +244,9 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
             moved = connected_components(found.join(label.toDF("a", "label_a"), "a").join(label.toDF("b", "label_b"), "b")
                                          .select("label_a", "label_b")).toDF("label", "to")
             labelled = save_table(labelled.join(moved, "label", "left").select(
-                "set_id", "signature", "crowded", F.coalesce("to", "label").alias("label")), "labelled")
+                "set_id", "crowded", F.coalesce("to", "label").alias("label")), "labelled")
         drawing += 1
-        open_sets = labelled.where("crowded")
+        open_sets = labelled.where("crowded").join(signatures, "set_id")
         if open_sets.isEmpty():
             break
         more = candidate_pairs(open_sets, drawing).where("a != b").select("a", "b")
