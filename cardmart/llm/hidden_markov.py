@@ -6,7 +6,7 @@ of their own, every other word belongs to one of ``CLASSES`` symbols by its endi
 Latent states emit symbols, and a word of a class has its smoothed share of the class,
 so the model gives every text a proper probability whatever words it holds.
 
-Baum-Welch runs over all training texts: each task gathers the expected counts of its
+Baum-Welch runs over all training texts, each as one sequence however long: each task gathers the expected counts of its
 own texts, Spark sums them by symbol, and only the summed table, of a size that does
 not depend on the corpus, comes back to set the next model.  Rare words never pass
 through one place: their counts are joined to where they occur.
@@ -22,7 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart.session import save_table
@@ -33,9 +33,11 @@ CLASSES = 1024
 END = TOP_WORDS + CLASSES
 SYMBOLS = END + 1
 ITERATIONS = 8
-SEGMENT = 64
-SEGMENTS_AT_ONCE = 4096
+PIECE = 64
+PIECES_AT_ONCE = 4096
+LEVELS_PER_DOUBLING = 16
 STAY = 0.95
+ONES = np.ones((STATES, 1), np.float32)
 
 
 class Model(NamedTuple):
@@ -101,44 +103,109 @@ def as_symbols(text: Column, top_words: list[bytes]) -> Column:
     return encoded(text)
 
 
-def segments(sequences: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The sequences cut into rows of ``SEGMENT`` symbols, and which places hold a symbol."""
-    joined = np.concatenate(sequences)
-    lengths = np.array([len(s) for s in sequences])
-    counts = -(-lengths // SEGMENT)
-    first = np.repeat(np.cumsum(lengths) - lengths, counts)
-    number = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    begin = first + number * SEGMENT
-    size = np.minimum(SEGMENT, np.repeat(lengths, counts) - number * SEGMENT)
-    for at in range(0, len(begin), SEGMENTS_AT_ONCE):
-        part = slice(at, at + SEGMENTS_AT_ONCE)
-        filled = np.arange(SEGMENT)[None] < size[part, None]
-        places = np.where(filled, begin[part, None] + np.arange(SEGMENT)[None], 0)
-        yield joined[places], filled
-
-
-def expected_counts(model: Model, symbols: np.ndarray, filled: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """How often each state starts a row, follows another, and emits each symbol, by the scaled forward-backward recursion."""
-    rows, steps = symbols.shape
-    emit = model.emit[symbols.T]
-    emit[~filled.T] = 1
-    forward = np.empty((steps, rows, STATES), np.float32)
-    scale = np.empty((steps, rows, 1), np.float32)
-    state = np.broadcast_to(model.start, (rows, STATES))
-    for t in range(steps):
-        state = (state @ model.move if t else state) * emit[t]
-        scale[t] = state.sum(axis=1, keepdims=True)
-        state = forward[t] = state / scale[t]
-    moves = np.zeros((STATES, STATES))
-    backward = np.ones((rows, STATES), np.float32)
-    for t in range(steps - 1, 0, -1):
-        ahead = emit[t] * backward / scale[t]
-        moves += (forward[t - 1] * filled[:, t, None]).T @ ahead * model.move
-        backward = ahead @ model.move.T
-        forward[t - 1] *= backward
-    weights = forward[filled.T]
-    emitted = np.column_stack([np.bincount(symbols.T[filled.T], weights[:, k], SYMBOLS) for k in range(STATES)])
-    return forward[0].sum(axis=0, dtype=np.float64), moves, emitted
+def most_frequent(counts: DataFrame, size: int) -> list[Row]:
+    """The ``size`` words with the highest counts, ties in the order of the words.
+
+    The number of words at each level of frequency shows first which words can be among
+    them, so tasks rank and send few others.
+    """
+    level = F.floor(F.log2("n") * LEVELS_PER_DOUBLING)
+    found = 0
+    for row in counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect():
+        found += row["words"]
+        if found >= size:
+            counts = counts.where(level >= row["level"])
+            break
+    return save_table(counts.orderBy(F.desc("n"), "word").limit(size), "top-words").orderBy(F.desc("n"), "word").collect()
+
+
+class Pieces:
+    """Texts cut into pieces of ``PIECE`` symbols, ordered by their place in the text, then by its length.
+
+    ``before`` holds the states at the end of the piece before (zeros at the start of a
+    text), ``expected`` those expected at the first symbol, and ``later`` how well each
+    last state explains the rest of the text.
+    """
+
+    def __init__(self, model: Model, sequences: list[np.ndarray]) -> None:
+        sequences = sorted(sequences, key=len, reverse=True)
+        lengths = np.array([len(s) for s in sequences])
+        self.joined = np.concatenate(sequences)
+        reaching = np.searchsorted(-lengths, -np.arange(0, lengths[0], PIECE))
+        self.number = np.repeat(np.arange(len(reaching)), reaching)
+        place = np.cumsum(reaching) - reaching
+        text = np.arange(len(self.number)) - place[self.number]
+        self.begin = (np.cumsum(lengths) - lengths)[text] + self.number * PIECE
+        self.size = np.minimum(PIECE, lengths[text] - self.number * PIECE)
+        self.before = np.zeros((len(text), STATES), np.float32)
+        self.expected = np.tile(model.start, (len(text), 1))
+        self.later = np.ones((len(text), STATES), np.float32)
+        cuts = [(slice(a, a + n), slice(b, b + n)) for a, b, n in zip(place, place[1:], reaching[1:])]
+        if cuts:
+            self.link(model, cuts, np.flatnonzero(lengths[text] > PIECE))
+
+    def blocks(self, pieces: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The pieces, longest first, with their symbols by step, and which places hold one."""
+        pieces = pieces[np.argsort(-self.size[pieces], kind="stable")]
+        for at in range(0, len(pieces), PIECES_AT_ONCE):
+            chosen = pieces[at:at + PIECES_AT_ONCE]
+            steps = np.arange(self.size[chosen[0]])[:, None]
+            filled = steps < self.size[chosen]
+            yield chosen, self.joined[np.where(filled, self.begin[chosen] + steps, 0)], filled
+
+    def link(self, model: Model, cuts: list[tuple[slice, slice]], pieces: np.ndarray) -> None:
+        """Carry the forward and backward states over the cuts.
+
+        Each piece first gives a matrix from its first state to its last one, for all
+        pieces side by side, so a long text takes few steps one after the other.
+        """
+        through = np.empty((STATES, len(self.size), STATES), np.float32)
+        for chosen, symbols, filled in self.blocks(pieces):
+            emit = model.emit[symbols]
+            passed = np.eye(STATES, dtype=np.float32)[:, None] * emit[0]
+            for t, running in enumerate(filled.sum(axis=1)):
+                if t:
+                    passed[:, :running] = passed[:, :running] @ model.move * emit[t, :running]
+                if t % 4 == 3:
+                    passed /= passed.sum(axis=0) @ ONES
+            through[:, chosen] = passed
+        for here, there in cuts:
+            state = np.einsum("ri,irk->rk", self.expected[here], through[:, here])
+            self.before[there] = state / (state @ ONES)
+            self.expected[there] = self.before[there] @ model.move
+        for here, there in reversed(cuts):
+            state = np.einsum("irk,rk->ri", through[:, there], self.later[there]) @ model.move.T
+            self.later[here] = state / (self.before[there] * state @ ONES)
+
+
+def expected_counts(model: Model, sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How often each state emits each symbol, follows another, and starts a text, by the scaled forward-backward recursion.
+
+    Pieces of texts run side by side, and the states carried over their cuts make the
+    counts those of the uncut texts.
+    """
+    # Only the states' shares at each symbol matter here, so rare symbols need not have tiny probabilities.
+    model = model._replace(emit=model.emit / model.emit.max(axis=1, keepdims=True))
+    pieces = Pieces(model, sequences)
+    emitted, moves, starts = np.zeros((SYMBOLS, STATES)), np.zeros((STATES, STATES)), np.zeros(STATES)
+    for chosen, symbols, filled in pieces.blocks(np.arange(len(pieces.size))):
+        emit, running = model.emit[symbols], filled.sum(axis=1)
+        states, scale = np.empty_like(emit), np.empty((*symbols.shape, 1), np.float32)
+        expected, backward = pieces.expected[chosen], pieces.later[chosen]
+        for t, n in enumerate(running):
+            state = expected[:n] * emit[t, :n]
+            scale[t, :n] = state @ ONES
+            states[t, :n] = state / scale[t, :n]
+            expected = states[t, :n] @ model.move
+        for t, n in reversed(list(enumerate(running))):
+            ahead = emit[t, :n] * backward[:n] / scale[t, :n]
+            states[t, :n] *= backward[:n]
+            moves += (states[t - 1, :n] if t else pieces.before[chosen]).T @ ahead * model.move
+            backward[:n] = ahead @ model.move.T
+        starts += states[0, pieces.number[chosen] == 0].sum(axis=0, dtype=np.float64)
+        seen, weights = symbols[filled], states[filled]
+        emitted += np.column_stack([np.bincount(seen, weights[:, k], SYMBOLS) for k in range(STATES)])
+    return emitted, moves, starts
 
 
 def log_likelihoods(model: Model, sequences: list[np.ndarray]) -> np.ndarray:
@@ -193,9 +260,8 @@ def baum_welch(encoded: DataFrame, frequency: np.ndarray, iterations: int = ITER
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((SYMBOLS + STATES + 1, STATES))
         for rows in batches:
-            for symbols, filled in segments(unpack(rows["symbols"])) if len(rows) else ():
-                start, moves, emitted = expected_counts(model, symbols, filled)
-                total += np.vstack([emitted, moves, start])
+            if len(rows):
+                total += np.vstack(expected_counts(model, unpack(rows["symbols"])))
         used = np.flatnonzero(total.sum(axis=1))
         yield pd.DataFrame(total[used], columns=names).assign(place=used)
 
@@ -219,7 +285,7 @@ def score_texts(documents: DataFrame, learn_from: Column, iterations: int = ITER
     documents = documents.select("doc_id", "text", (~F.coalesce(learn_from, F.lit(False))).alias("held_out"))
     counts = save_table(count_words(documents.where("NOT held_out")), "word-counts")
     n_texts = documents.where("NOT held_out").count()
-    top = counts.orderBy(F.desc("n"), "word").limit(TOP_WORDS).collect()
+    top = most_frequent(counts, TOP_WORDS)
     top_words = [bytes(row["word"]) for row in top]
     rarest = top[-1] if top else None
     rare = counts.where((F.col("n") < rarest["n"]) | (F.col("n") == rarest["n"]) & (F.col("word") > rarest["word"])

@@ -265,3 +265,38 @@ def test_forward_recursion_matches_enumeration():
     words = np.array([3, 9, 3], np.uint16)
     path = np.einsum("a,a,ab,b,bc,c->", model.start, model.emit[3], model.move, model.emit[9], model.move, model.emit[3])
     assert hidden_markov.log_likelihoods(model, [words, words[:1]])[0] == pytest.approx(np.log10(path), rel=1e-4)
+
+
+def test_markov_counts_are_those_of_uncut_texts():
+    """Against the plain recursion over each text, one symbol at a time, for lengths around the size of a piece."""
+    import numpy as np
+    rng = np.random.default_rng(1)
+    frequency = rng.random(hidden_markov.SYMBOLS)
+    model = hidden_markov.first_model(frequency / frequency.sum())
+    texts = [rng.integers(0, hidden_markov.SYMBOLS, n).astype(np.uint16) for n in (1, 63, 64, 65, 128, 129, 1000)]
+    emitted, moves, starts = np.zeros((hidden_markov.SYMBOLS, hidden_markov.STATES)), 0, 0
+    for text in texts:
+        forward, scales, expected = [], [], model.start.astype(float)
+        for symbol in text:
+            state = expected * model.emit[symbol]
+            scales.append(state.sum())
+            forward.append(state / scales[-1])
+            expected = forward[-1] @ model.move
+        backward = np.ones(hidden_markov.STATES)
+        for t in reversed(range(len(text))):
+            emitted[text[t]] += forward[t] * backward
+            ahead = model.emit[text[t]] * backward / scales[t]
+            if t:
+                moves += np.outer(forward[t - 1], ahead) * model.move
+            else:
+                starts += forward[0] * backward
+            backward = model.move @ ahead
+    for found, wanted in zip(hidden_markov.expected_counts(model, texts), (emitted, moves, starts)):
+        assert np.allclose(found, wanted, rtol=1e-3, atol=1e-4)
+
+
+def test_most_frequent_words(spark):
+    rows = [(b"w%d" % i, n) for i, n in enumerate([5, 1, 9, 5, 2, 5, 1000, 1])]
+    counts = spark.createDataFrame(rows, "word binary, n long")
+    assert [bytes(r["word"]) for r in hidden_markov.most_frequent(counts, 4)] == [b"w6", b"w2", b"w0", b"w3"]
+    assert len(hidden_markov.most_frequent(counts, 100)) == 8 and hidden_markov.most_frequent(counts.limit(0), 4) == []
