@@ -5,6 +5,7 @@ deletions or replacements.  Cut into ``edits`` + 1 pieces, at least one piece th
 survives unchanged in every copy (the pigeonhole principle), so one search for all
 pieces finds every place to look at.  Each place is verified with Myers' bit-parallel
 edit distance.  A-Z are lower-cased and white space characters count as spaces.
+Items too short for an edit are found where they stand as whole words.
 
 Items are taken in blocks of bounded size; every block is matched against all
 documents, so neither the driver nor a task holds more than one block.
@@ -15,6 +16,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import chain
 
 import ahocorasick
 import pandas as pd
@@ -22,9 +24,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardmart.session import save_table
+
 CHARS_PER_EDIT = 20
-LEAST_ITEM_CHARS = 20
+LEAST_ITEM_BYTES = 10
 BLOCK_CHARS = 2_000_000
+UNSPACED = "\u2e80"  # From here on, most scripts write words without spaces between them.
 FOLD = bytes(ord(" ") if chr(b) in "\t\n\v\f\r" else ord(chr(b).lower()) if b < 128 else b for b in range(256))
 MATCHES = "array<struct<item_id: long, match_start: long, match_end: long, edits: long>>"
 MATCH_FIELDS = ["item_id", "match_start", "match_end", "edits"]
@@ -55,14 +60,27 @@ def last_row_scores(pattern: str, text: str) -> Iterator[int]:
         yield score
 
 
-def best_match(pattern: str, text: str, budget: int) -> tuple[int, int, int] | None:
-    """The span of ``text`` closest to ``pattern`` and its edits, the first of equals; None beyond the budget."""
-    edits, end = min(((score, i + 1) for i, score in enumerate(last_row_scores(pattern, text))), default=(budget + 1, 0))
-    if edits > budget:
-        return None
-    back = last_row_scores(pattern[::-1], text[:end][::-1])
-    start = next(end - i - 1 for i, score in enumerate(back) if score <= edits)
-    return start, end, edits
+def copies(pattern: str, text: str, budget: int) -> Iterator[tuple[int, int, int]]:
+    """The spans of ``text`` within ``budget`` edits of ``pattern``, one after the other, with their edits.
+
+    Of the ends within twice the budget after the first possible one, the closest counts.
+    """
+    best, until, least_end = None, 0, 0
+    for end, edits in enumerate(chain(last_row_scores(pattern, text), [budget + 1] * (2 * budget + 1)), 1):
+        if best and end > until:
+            edits_of_best, last = best
+            back = last_row_scores(pattern[::-1], text[max(0, last - len(pattern) - budget):last][::-1])
+            yield next(last - i for i, score in enumerate(back, 1) if score <= edits_of_best), last, edits_of_best
+            best, least_end = None, last + len(pattern) - budget
+        if edits <= budget and end >= least_end and (not best or edits < best[0]):
+            until = until if best else end + 2 * budget
+            best = edits, end
+
+
+def is_whole(text: str, start: int, end: int) -> bool:
+    """Does no word of a script with spaces go on beyond the span's ends?"""
+    return not any(0 < at < len(text) and all(c.isalnum() and c < UNSPACED for c in text[at - 1:at + 1])
+                   for at in (start, end))
 
 
 class ItemMatcher:
@@ -84,19 +102,25 @@ class ItemMatcher:
     def matches(self, text: str) -> Iterator[tuple[int, int, int, int]]:
         """(item_id, start, end, edits) of each copy of an item in ``text``."""
         text = fold(text)
-        looked_at: dict[int, int] = {}
+        windows: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for last, places in self.pieces.iter(text):
             for index, piece_end in places:
                 item_id, item = self.items[index]
-                budget = len(item) // CHARS_PER_EDIT
-                expected = last + 1 - piece_end
-                if expected < looked_at.get(index, -len(text) - len(item)):
-                    continue
-                left = max(0, expected - budget)
-                found = best_match(item, text[left:expected + len(item) + budget], budget)
-                if found:
-                    start, end, edits = found
-                    looked_at[index] = left + end - budget
+                budget, start = len(item) // CHARS_PER_EDIT, last + 1 - piece_end
+                left, right = max(0, start - budget), start + len(item) + budget
+                known = windows[index]
+                if budget:
+                    while known and known[-1][1] >= left:
+                        left, right = min(left, known[-1][0]), max(right, known.pop()[1])
+                    known.append((left, right))
+                elif (not known or known[-1][1] <= left) and is_whole(text, left, right):
+                    known[:] = [(left, right)]
+                    yield item_id, left, right, 0
+        for index, known in windows.items():
+            item_id, item = self.items[index]
+            budget = len(item) // CHARS_PER_EDIT
+            for left, right in known if budget else ():
+                for start, end, edits in copies(item, text[left:right], budget):
                     yield item_id, left + start, left + end, edits
 
 
@@ -117,7 +141,7 @@ def item_blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
     """The items long enough to recognize, in blocks of at most ``BLOCK_CHARS`` characters (or one item)."""
     block, size = [], 0
     for item_id, text in items.select("item_id", "text").distinct().toLocalIterator():
-        if text is None or len(text.strip()) < LEAST_ITEM_CHARS:
+        if text is None or len(text.strip().encode()) < LEAST_ITEM_BYTES:
             continue
         if block and size + len(text) > BLOCK_CHARS:
             yield block
@@ -131,9 +155,11 @@ def item_blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each copy of a benchmark item in a document, with character offsets and the edits it took.
 
-    Documents without a match give no row, as do NULL texts.  Items that are
-    NULL or shorter than ``LEAST_ITEM_CHARS`` are too common to tell a leak and
-    match nothing.  An empty benchmark gives an empty result.
+    Documents without a match give no row, as do NULL texts.  Items of fewer than
+    ``CHARS_PER_EDIT`` characters match exactly, as whole words; those that are NULL or
+    have fewer than ``LEAST_ITEM_BYTES`` bytes in UTF-8 (ten Latin letters, four Chinese
+    characters) are too common to tell a leak and match nothing.  An empty benchmark
+    gives an empty result.
     """
     spark = documents.sparkSession
     texts = documents.select("doc_id", "text").where("text IS NOT NULL")
@@ -147,13 +173,19 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         return texts.select("doc_id", F.inline(search("text")))
 
-    blocks = [matched(spark.sparkContext.broadcast(block)) for block in item_blocks(benchmark)]
-    return reduce(DataFrame.union, blocks) if blocks else spark.createDataFrame([], EMPTY_RESULT)
+    found: list[DataFrame] = []
+    for block in item_blocks(benchmark):
+        if found:
+            found[-1] = save_table(found[-1], "benchmark-matches")
+        found.append(matched(spark.sparkContext.broadcast(block)))
+    return reduce(DataFrame.union, found) if found else spark.createDataFrame([], EMPTY_RESULT)
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no copy of a benchmark item; NULL texts stay."""
-    for items in item_blocks(benchmark):
+    for number, items in enumerate(item_blocks(benchmark)):
+        if number:
+            documents = save_table(documents, "without-benchmark")
         block = documents.sparkSession.sparkContext.broadcast(items)
         documents = documents.where(~holds_item(block)(F.coalesce("text", F.lit(""))))
     return documents

@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import os
 import random
+from unittest import mock
 
 import numpy as np
 import tiktoken
@@ -63,6 +64,22 @@ def test_items_are_found_with_edits_and_not_beyond():
     assert not list(matcher.matches(item[:50])) and not list(matcher.matches(""))
 
 
+def test_short_items_are_found_as_whole_words():
+    matcher = decontaminate.ItemMatcher([(1, "Who is Bob"), (2, "太阳为什么是圆的")])
+    assert list(matcher.matches("Oh, WHO\nIS BOB? Who is Bobby")) == [(1, 4, 14, 0)]
+    assert list(matcher.matches("他问太阳为什么是圆的吗")) == [(2, 2, 10, 0)]
+
+
+def test_repetitive_text_is_compared_once():
+    item = "What is the largest planet? " + "-" * 60 + " Jupiter is the answer here."
+    matcher = decontaminate.ItemMatcher([(1, item)])
+    line = "-" * 20_000
+    assert list(matcher.matches(line + item + line)) == [(1, len(line), len(line + item), 0)]
+    with mock.patch.object(decontaminate, "last_row_scores", wraps=decontaminate.last_row_scores) as compared:
+        assert not list(matcher.matches(line))
+    assert compared.call_count == 1
+
+
 def test_surrogates_keep_format_and_identity():
     key = b"test key"
 
