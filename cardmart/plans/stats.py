@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardmart import schemas
 from cardmart.operators.stats import median_and_mad
 from cardmart.plans import inputs
-from cardmart.session import shared_root
+from cardmart.session import save_table, shared_root
 
 
 def txn_value_outliers(ct: DataFrame, threshold: int = 10, keep: Sequence[str] = ()) -> DataFrame:
@@ -22,7 +22,8 @@ def txn_value_outliers(ct: DataFrame, threshold: int = 10, keep: Sequence[str] =
     """
     rows = ct.where(F.col("TRANSACTION_TYPE").isNotNull() & F.col("TRANSACTION_VALUE").isNotNull()).select(
         "TRANSACTION_ID", "TRANSACTION_TYPE", "TRANSACTION_VALUE", *keep)
-    stats = median_and_mad(rows, "TRANSACTION_TYPE", "TRANSACTION_VALUE")
+    # Stored first, so that Spark joins by its true size, a row per type, and leaves the transactions in place.
+    stats = save_table(median_and_mad(rows, "TRANSACTION_TYPE", "TRANSACTION_VALUE"), "type-medians")
     joined = rows.join(stats, "TRANSACTION_TYPE")
     far = F.abs(F.col("TRANSACTION_VALUE") - F.col("MEDIAN")) > F.col("MAD") * threshold
     return joined.where(far).select(

@@ -70,43 +70,34 @@ class BatchLog:
     A batch writes its rows to a fresh folder and then records it; a replay
     of the same batch writes another folder and records that one too, and
     readers take one recorded folder per batch.  Nothing is ever deleted or
-    overwritten, so a crash at any point leaves the log consistent.  When
-    ``time_col`` is given, each record also keeps the batch's latest value of
-    that column, so readers can skip batches that are entirely too old.
+    overwritten, so a crash at any point leaves the log consistent.
     """
 
-    _COMMITS = "batch long, path string, newest long"
+    _COMMITS = "batch long, path string"
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, time_col: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
-        self.time_col = time_col
 
     def append(self, batch_id: int, df: DataFrame) -> None:
         path = f"{self.root}/b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.parquet(path)
-        newest = None
-        if self.time_col is not None:
-            newest = self.spark.read.parquet(path).agg(F.max(F.unix_micros(self.time_col))).first()[0]
-        self.spark.createDataFrame([(batch_id, path, newest)], self._COMMITS).coalesce(1).write.mode(
+        self.spark.createDataFrame([(batch_id, path)], self._COMMITS).coalesce(1).write.mode(
             "append").option("sep", "\t").csv(f"{self.root}/_commits")
 
-    def paths(self, before: int | None = None, newest_from_micros: int | None = None) -> list[str]:
-        """One committed folder per batch, optionally only batches before ``before``
-        whose latest ``time_col`` value is at or after ``newest_from_micros``."""
+    def paths(self, before: int | None = None) -> list[str]:
+        """One committed folder per batch, optionally only of batches before ``before``."""
         try:
             commits = self.spark.read.schema(self._COMMITS).option("sep", "\t").csv(f"{self.root}/_commits")
         except AnalysisException:
             return []
         if before is not None:
             commits = commits.where(F.col("batch") < before)
-        if newest_from_micros is not None:
-            commits = commits.where(F.col("newest").isNull() | (F.col("newest") >= newest_from_micros))
         return [r[0] for r in commits.groupBy("batch").agg(F.max("path").alias("p")).select("p").collect()]
 
-    def read(self, before: int | None = None, newest_from_micros: int | None = None) -> DataFrame:
-        paths = self.paths(before, newest_from_micros)
+    def read(self, before: int | None = None) -> DataFrame:
+        paths = self.paths(before)
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
