@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,17 +86,24 @@ def similar_sets(percent: int):
     return similar
 
 
-def sort_keys(drawing: int):
-    """A column function: the signature's key in each sorted order, drawn at random per ``drawing``."""
+def sort_keys(drawing: int) -> Column:
+    """The signature's key in each sorted order.
+
+    The first orders take the signature's values in turn, each value once, which Spark does
+    without Python for all sets; later drawings pick values at random.
+    """
+    if drawing == 0:
+        width = 4 * KEY_VALUES
+        return F.array(*[F.substring("signature", order * width + 1, width) for order in range(ORDERS)])
     picks = np.stack([np.random.default_rng([drawing, order]).permutation(HASHES)[:KEY_VALUES]
-                      for order in range(LATER_ORDERS if drawing else ORDERS)])
+                      for order in range(LATER_ORDERS)])
 
     @F.pandas_udf("array<binary>")
     def keys(signatures: pd.Series) -> pd.Series:
-        return pd.Series([[key.tobytes() for key in np.frombuffer(signature, np.uint32)[picks].astype(">u4")]
+        return pd.Series([[key.tobytes() for key in np.frombuffer(signature, np.uint32)[picks]]
                           for signature in signatures])
 
-    return keys
+    return keys("signature")
 
 
 @F.pandas_udf(T.BinaryType())
@@ -126,17 +133,17 @@ def ordered_pairs(sets: np.ndarray, first: np.ndarray, second: np.ndarray) -> pd
     return pd.DataFrame({"a": np.minimum(sets[first], sets[second]), "b": np.maximum(sets[first], sets[second])})
 
 
-def link_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def link_neighbours(batches: Iterator[pd.DataFrame], mark_crowded: bool = False) -> Iterator[pd.DataFrame]:
     """Pair each row of a sorted partition with the next ``WINDOW`` if their keys share ``MIN_DEPTH`` values and they look similar.
 
-    A row whose region of shared values reaches further is also paired with itself.
+    With ``mark_crowded``, a row whose region of shared values reaches further is also paired with itself.
     """
     for rows in with_tail(batches, WINDOW + 1):
-        keys = np.frombuffer(b"".join(rows["key"]), ">u4").reshape(len(rows), KEY_VALUES)[:, :MIN_DEPTH]
+        keys = np.frombuffer(b"".join(rows["key"]), np.uint32).reshape(len(rows), KEY_VALUES)[:, :MIN_DEPTH]
         sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), HASHES // 2)
         sets, label, order = (rows[c].to_numpy() for c in ("set_id", "label", "forest_order"))
         crowded = np.zeros(len(rows), bool)
-        for step in range(1, min(WINDOW + 2, len(rows))):
+        for step in range(1, min(WINDOW + 1 + mark_crowded, len(rows))):
             near = np.flatnonzero((keys[step:] == keys[:-step]).all(axis=1) & (order[step:] == order[:-step]))
             if step > WINDOW:
                 crowded[near] = crowded[near + step] = True
@@ -144,20 +151,24 @@ def link_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             near = near[label[near] != label[near + step]]
             near = near[agreement(sketches[near], sketches[near + step]) >= LEAST_AGREEMENT]
             yield ordered_pairs(sets, near, near + step)
-        yield ordered_pairs(sets, crowded, crowded)
+        if mark_crowded:
+            yield ordered_pairs(sets, crowded, crowded)
 
 
 def candidate_pairs(sets: DataFrame, drawing: int) -> DataFrame:
     """Likely similar pairs (a, b) of sets with different labels, from one drawing of sorted orders.
 
-    ``sets`` has columns set_id, signature and label.  ``n`` counts the orders; a pair of a
-    set with itself says in how many of them the set lay in a crowded region.
+    ``sets`` has columns set_id, signature, sketch and label.  ``n`` counts the orders; in the
+    first drawing, a pair of a set with itself says in how many of them the set lay in a
+    crowded region.
     """
-    keyed = sets.select("set_id", "label", sketch("signature").alias("sketch"),
-                        F.posexplode(sort_keys(drawing)("signature")).alias("forest_order", "key"))
+    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return link_neighbours(batches, mark_crowded=drawing == 0)
+
+    keyed = sets.select("set_id", "label", "sketch", F.posexplode(sort_keys(drawing)).alias("forest_order", "key"))
     ordered = (keyed.repartitionByRange("forest_order", "key", "set_id")
                .sortWithinPartitions("forest_order", "key", "set_id"))
-    return ordered.mapInPandas(link_neighbours, "a long, b long").groupBy("a", "b").agg(F.count("*").alias("n"))
+    return ordered.mapInPandas(link, "a long, b long").groupBy("a", "b").agg(F.count("*").alias("n"))
 
 
 @F.pandas_udf(T.ArrayType(T.LongType()))
@@ -190,14 +201,18 @@ def rare_pairs(sets: DataFrame, shingles: DataFrame) -> DataFrame:
     spread = shingles.join(sets.select("set_id"), "set_id").select("set_id", F.explode(unpacked("shingles")).alias("shingle"))
     pairs = (spread.repartitionByRange("shingle", "set_id").sortWithinPartitions("shingle", "set_id")
              .mapInPandas(link_rare, "a long, b long").distinct())
-    known = sets.select("set_id", sketch("signature").alias("sketch"))
+    known = sets.select("set_id", "sketch")
     return (pairs.join(known.toDF("a", "sketch_a"), "a").join(known.toDF("b", "sketch_b"), "b")
             .where(alike("sketch_a", "sketch_b")).select("a", "b"))
 
 
 def confirmed_pairs(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs whose full shingle sets are similar enough."""
-    return (pairs.join(shingles.toDF("a", "shingles_a"), "a").join(shingles.toDF("b", "shingles_b"), "b")
+    """Those of the pairs whose full shingle sets are similar enough.
+
+    Only the sets of the given pairs are moved, not all that are stored.
+    """
+    second = shingles.toDF("b", "shingles_b").join(pairs.select("b").distinct(), "b", "left_semi")
+    return (pairs.join(shingles.toDF("a", "shingles_a"), "a").join(second, "b")
             .where(similar_sets(percent)("shingles_a", "shingles_b")).select("a", "b"))
 
 
@@ -221,20 +236,21 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     sets = described.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("first_id"), F.first("signature").alias("signature"),
         F.min(F.struct("doc_id", "text_id")).alias("sample"))
-    sets = save_table(sets, "sets")
+    sets = save_table(sets.withColumn("sketch", sketch("signature")), "sets")
 
     drawn = save_table(candidate_pairs(sets.withColumn("label", F.col("set_id")), 0), "pairs")
     pairs = drawn.where("a != b").select("a", "b")
     crowded = drawn.where((F.col("a") == F.col("b")) & (F.col("n") >= CROWDED_ORDERS)).select(F.col("a").alias("set_id"))
     touched = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).union(crowded).distinct()
     touched = save_table(sets.join(touched, "set_id").join(crowded.withColumn("crowded", F.lit(True)), "set_id", "left"), "candidates")
-    wanted = touched.select("set_id", F.col("sample.doc_id").alias("_doc"), F.col("sample.text_id").alias("_text"))
+    wanted = save_table(touched.select("set_id", F.col("sample.doc_id").alias("_doc"), F.col("sample.text_id").alias("_text")),
+                        "wanted")
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("_text"))
     texts = (texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["_doc"]) & (texts["_text"] == wanted["_text"]))
              .select("set_id", "text").dropDuplicates(["set_id"]))
     shingles = save_table(texts.select("set_id", shingle_bytes("text").alias("shingles")), "shingles")
 
-    labelled = touched.select("set_id", "signature", "crowded", F.col("set_id").alias("label"))
+    labelled = touched.select("set_id", "signature", "sketch", "crowded", F.col("set_id").alias("label"))
     drawing, quiet, compared = 0, 0, pairs
     while quiet < QUIET_DRAWINGS:
         found = save_table(confirmed_pairs(pairs, shingles, percent), "similar")
@@ -246,7 +262,7 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
             moved = connected_components(found.join(label.toDF("a", "label_a"), "a").join(label.toDF("b", "label_b"), "b")
                                          .select("label_a", "label_b")).toDF("label", "to")
             labelled = save_table(labelled.join(moved, "label", "left").select(
-                "set_id", "signature", "crowded", F.coalesce("to", "label").alias("label")), "labelled")
+                "set_id", "signature", "sketch", "crowded", F.coalesce("to", "label").alias("label")), "labelled")
         drawing += 1
         open_sets = labelled.where("crowded")
         if open_sets.isEmpty():

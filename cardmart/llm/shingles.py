@@ -37,16 +37,15 @@ def shingle_set(text: str | None, width: int = 5) -> np.ndarray:
     return np.unique(_mix(total))
 
 
-def minhash(shingles: np.ndarray, seeds: np.ndarray, block: int = 4096) -> np.ndarray:
+def minhash(shingles: np.ndarray, seeds: np.ndarray, block: int = 1024) -> np.ndarray:
     """The smallest 32-bit value of the set under each seeded hash function."""
     best = np.full(len(seeds), np.iinfo(np.uint32).max, np.uint32)
-    for start in range(0, len(shingles), block):
-        part = shingles[start:start + block]
-        values = ((part[None, :] ^ (part[None, :] >> np.uint64(32))) * seeds[:, None]) >> np.uint64(32)
-        best = np.minimum(best, values.min(axis=1).astype(np.uint32))
+    upper = (shingles >> np.uint64(32)).astype(np.uint32)
+    for start in range(0, len(upper), block):
+        np.minimum(best, (upper[None, start:start + block] * seeds[:, None]).min(axis=1), out=best)
     return best
 
 
 def hash_seeds(count: int, seed: int = 7) -> np.ndarray:
     """``count`` odd multipliers, the same for the same seed."""
-    return np.random.default_rng(seed).integers(1, 1 << 63, count, dtype=np.uint64) | np.uint64(1)
+    return np.random.default_rng(seed).integers(1, 1 << 32, count, dtype=np.uint32) | np.uint32(1)

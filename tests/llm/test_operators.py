@@ -74,6 +74,17 @@ def test_true_pairs_in_crowds_are_linked(spark):
     assert linked == {(group * 1000 + 300, group * 1000 + 100) for group in range(6)}
 
 
+def test_orders_drawn_later_give_only_pairs_of_different_sets(spark):
+    """Made-up texts that are all alike: crowded regions are marked once, not in every drawing."""
+    shared = prose(random.Random(5), 200)
+    texts = spark.createDataFrame([(" ".join(shared + [f"own{i}"]),) for i in range(40)], "text string")
+    sets = texts.select(minhash_forest.describe_text("text").alias("d")).select("d.set_id", "d.signature")
+    sets = sets.select("*", F.col("set_id").alias("label"), minhash_forest.sketch("signature").alias("sketch"))
+    assert minhash_forest.candidate_pairs(sets, 0).where("a = b").count() == 40
+    later = minhash_forest.candidate_pairs(sets, 1)
+    assert later.where("a = b").isEmpty() and not later.isEmpty()
+
+
 def test_one_of_each_group_stays(documents):
     kept = minhash_forest.one_of_each_group(documents)
     assert kept.columns == documents.columns
