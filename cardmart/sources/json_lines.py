@@ -32,5 +32,8 @@ def enforce_schema(df: DataFrame, schema: StructType, table: str) -> DataFrame:
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:
-    """Write a table as JSON-lines files (timestamps keep their offset)."""
-    df.write.mode("errorifexists").option("timestampFormat", JSON_TIMESTAMP).json(path)
+    """Write a table as gzipped JSON-lines files (timestamps keep their offset).
+
+    Every line repeats the column names, so plain files are many times as large as the table.
+    """
+    df.write.mode("errorifexists").option("timestampFormat", JSON_TIMESTAMP).json(path, compression="gzip")

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from cardmart import schemas
 from cardmart.operators import load
+from cardmart.sources.json_lines import scan_json_lines, write_json_lines
 
 UTC = dt.timezone.utc
 
@@ -52,3 +53,12 @@ def test_transaction_latest_delivery_wins(spark):
     assert ct[2]["TRANSACTION_VALUE"] is None
     assert ct[3]["TIMEID"] == "20180207"
     assert ct[4]["CUST_CC_NO"] == "4000000000000001"
+
+
+def test_json_lines_are_written_compressed_and_read_back(spark, tmp_path):
+    """Made-up branch codes and times."""
+    rows = spark.createDataFrame([(i, dt.datetime(2019, 1, 1, tzinfo=UTC)) for i in range(50)], "ID long, AT timestamp")
+    write_json_lines(rows, f"{tmp_path}/lines")
+    back = scan_json_lines(spark, f"{tmp_path}/lines", rows.schema)
+    assert all(path.endswith(".json.gz") for path in back.inputFiles())
+    assert sorted(back.collect()) == sorted(rows.collect())
