@@ -220,9 +220,8 @@ def customer_buckets(spark: SparkSession, root: str, buckets: int = 64) -> Bucke
 
 def merge_txns(table: BucketedTable, delivery: DataFrame) -> str:
     """Merge delivered raw transactions by TRANSACTION_ID, a later RECEIVED_AT replacing the stored row."""
-    latest = load.latest_deliveries(delivery)
-    typed = load.clean_credit(latest, "RECEIVED_AT")
-    return table.merge(typed, lambda rows: load.latest_by_time(rows, "TRANSACTION_ID", "RECEIVED_AT"))
+    typed = load.clean_credit(delivery, "RECEIVED_AT")
+    return table.merge(typed, lambda rows, *within: load.latest_by_time(rows, "TRANSACTION_ID", "RECEIVED_AT", *within))
 
 
 def stored_txns(table: BucketedTable, version: str | None = None) -> DataFrame:

@@ -22,7 +22,11 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cardmart.session import save_table
+
 BUCKET = "_bucket"
+# Rows of one key in a delivery from which on they are reduced before they are moved.
+OFTEN = 10_000
 VERSIONS = "version string, buckets array<struct<bucket: int, path: string, n_rows: long, digest: string>>"
 
 
@@ -62,21 +66,32 @@ class BucketedTable:
     def read(self, version: str | None = None) -> DataFrame:
         return self.rows_of(list(self.entries(version).values()))
 
-    def merge(self, delivery: DataFrame, latest: Callable[[DataFrame], DataFrame]) -> str:
+    def thinned(self, delivery: DataFrame, latest: Callable[..., DataFrame]) -> DataFrame:
+        """The delivery with one row for each key that it repeats very often.
+
+        All rows of a bucket go to one task, which such a key would overload.
+        """
+        often = save_table(delivery.groupBy(self.key).count().where(F.col("count") > OFTEN).select(self.key), "often")
+        if often.isEmpty():
+            return delivery
+        return delivery.join(often, self.key, "left_anti").unionByName(latest(delivery.join(often, self.key, "left_semi")))
+
+    def merge(self, delivery: DataFrame, latest: Callable[..., DataFrame]) -> str:
         """Merge delivered rows and commit the result; returns the new version.
 
         ``latest`` picks the row of each key that stays from stored and delivered rows
-        together.  If its choice does not depend on their order, merging a delivery twice
-        changes nothing.
+        together; further arguments name columns by which the rows are already dealt over
+        tasks, so that they move only once.  If its choice does not depend on their order,
+        merging a delivery twice changes nothing.
         """
+        delivery = delivery.select(*self.schema.names)
         known = self.entries()
         touched = [row[0] for row in delivery.select(self.bucket()).distinct().collect()]
         stored = self.rows_of([known[bucket] for bucket in touched if bucket in known])
-        merged = latest(stored.unionByName(delivery.select(*self.schema.names)))
+        rows = stored.unionByName(self.thinned(delivery, latest)).withColumn(BUCKET, self.bucket())
         folder = f"{self.root}/{uuid.uuid4().hex}"
         if touched:
-            (merged.select(*self.schema.names, self.bucket().alias(BUCKET)).repartition(BUCKET)
-             .write.partitionBy(BUCKET).parquet(folder))
+            latest(rows.repartition(BUCKET), BUCKET).write.partitionBy(BUCKET).parquet(folder, compression="zstd")
             values = F.xxhash64(*self.columns)
             written = (self.spark.read.parquet(folder).groupBy(F.col(BUCKET).cast("int").alias("bucket"))
                        .agg(F.count("*").alias("n_rows"), F.concat_ws(" ", F.sum(values.cast("decimal(20,0)")), F.bit_xor(values)).alias("digest")))

@@ -10,6 +10,7 @@ from cardmart import schemas
 from cardmart.operators import load
 from cardmart.plans import inputs, warehouse
 from cardmart.session import new_work_dir
+from cardmart.sinks import buckets
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import data_dir
 from tests.test_expected_rows import UTC, delivery
@@ -61,3 +62,16 @@ def test_changes_turn_one_version_into_the_other(spark):
                .union(changes.where("CHANGE != 'deleted'").select(*before.columns)))
     assert_same_rows(spark_rows(applied), spark_rows(after))
     assert {r[0] for r in changes.select("CHANGE").distinct().collect()} == {"inserted", "updated"}
+
+
+def test_rows_of_a_bucket_move_once_and_frequent_keys_are_reduced_first(spark, monkeypatch):
+    """Made-up deliveries, one of them sent forty times."""
+    rows = [delivery(i, NEW_YEAR) for i in range(20)] + [delivery(3, NEW_YEAR + dt.timedelta(i), value=float(i)) for i in range(1, 41)]
+    raw = spark.createDataFrame(rows, schemas.RAW_CREDIT)
+    dealt = load.latest_by_time(raw.repartition("BRANCH_CODE"), "TRANSACTION_ID", "RECEIVED_AT", "BRANCH_CODE")
+    assert dealt._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+    monkeypatch.setattr(buckets, "OFTEN", 10)
+    table = warehouse.credit_buckets(spark, new_work_dir(spark, "credit"))
+    warehouse.merge_txns(table, raw)
+    assert_same_rows(spark_rows(warehouse.stored_txns(table)), spark_rows(load.load_card_txns(raw)))
