@@ -149,10 +149,10 @@ def masked_extract(ct: DataFrame, ch: DataFrame, out_dir: str, secret: bytes) ->
     """
     keys = token_keys(ct.sparkSession, secret)
     ch.select(keyed_token("SSN", "ssn", keys).alias("SSN_TOKEN"), keyed_token("CREDIT_CARD_NO", "card", keys).alias("CARD_TOKEN"), "CUST_STATE", "CUST_ZIP").write.parquet(
-        f"{out_dir}/customers")
+        f"{out_dir}/customers", compression="zstd")
     ct.select("TRANSACTION_ID", "TRANSACTION_TYPE", "TRANSACTION_VALUE", keyed_token("CUST_CC_NO", "card", keys).alias("CARD_TOKEN"),
               keyed_token("CUST_SSN", "ssn", keys).alias("SSN_TOKEN"), "BRANCH_CODE", "TIMEID").write.parquet(
-        f"{out_dir}/transactions")
+        f"{out_dir}/transactions", compression="zstd")
     return ct.sparkSession.read.parquet(f"{out_dir}/transactions")
 
 

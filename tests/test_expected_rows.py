@@ -119,6 +119,7 @@ def test_masked_numbers_still_join(spark):
     holders = spark.read.parquet(f"{out}/customers")
     tokens = {r["CUST_ZIP"]: r for r in holders.collect()}
     token = hmac.new(b"made up", b"card\x00123", "sha256").hexdigest()
+    assert all(path.endswith(".zstd.parquet") for path in spark.read.parquet(f"{out}/transactions").inputFiles())
     assert masked[1]["CARD_TOKEN"] == tokens["07501"]["CARD_TOKEN"] == token and masked[2]["CARD_TOKEN"] is None
     assert masked[1]["SSN_TOKEN"] == tokens["07501"]["SSN_TOKEN"] != tokens[None]["CARD_TOKEN"]
     assert holders.columns == ["SSN_TOKEN", "CARD_TOKEN", "CUST_STATE", "CUST_ZIP"]
