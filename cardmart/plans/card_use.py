@@ -84,25 +84,35 @@ def purchase_sequences(ct: DataFrame, gap: int = 30, share: float = 0.05) -> Dat
     ``gap`` days.
     """
     days = (ct.select("CUST_CC_NO", "TRANSACTION_TYPE", date_key_to_date("TIMEID").alias("DAY")).dropna().distinct())
-    days = save_table(days.select("CUST_CC_NO", F.col("TRANSACTION_TYPE").alias("NEXT_TYPE"), F.unix_date("DAY").alias("NEXT_DAY")), "type-days")
+    days = save_table(days.select("CUST_CC_NO", "TRANSACTION_TYPE", F.unix_date("DAY").alias("DAY")), "type-days")
     least = max(2, days.select("CUST_CC_NO").distinct().count() * share)
-    stretch = F.floor(F.col("NEXT_DAY") / gap)
-    following = days.withColumn("STRETCH", stretch)
-    ends = days.select("CUST_CC_NO", F.array("NEXT_TYPE").alias("TYPES"), F.col("NEXT_DAY").alias("DAY"))
+    # Rows carry a number for their type and sequence; the names are kept once.
+    types = save_table(days.select("TRANSACTION_TYPE").distinct().withColumn("TYPE", F.monotonically_increasing_id()), "types")
+    numbered = days.join(types, "TRANSACTION_TYPE")
+    following = numbered.select("CUST_CC_NO", "TYPE", F.col("DAY").alias("NEXT_DAY"), F.floor(F.col("DAY") / gap).alias("STRETCH"))
+    ends = numbered.select("CUST_CC_NO", F.col("TYPE").alias("SEQUENCE"), "DAY")
+    known = types.select(F.col("TYPE").alias("SEQUENCE"), F.array("TRANSACTION_TYPE").alias("TYPES"))
     found = None
     while True:
         here = F.floor(F.col("DAY") / gap)
         open_ends = ends.withColumn("STRETCH", F.explode(F.array(here, here + 1)))
+        # The stretch follows from the day; with it, equal rows are found where the join has put them.
         longer = (open_ends.join(following, ["CUST_CC_NO", "STRETCH"])
                   .where((F.col("NEXT_DAY") > F.col("DAY")) & (F.col("NEXT_DAY") <= F.col("DAY") + gap))
-                  .select("CUST_CC_NO", F.array_append("TYPES", F.col("NEXT_TYPE")).alias("TYPES"), F.col("NEXT_DAY").alias("DAY")).distinct())
+                  .select("CUST_CC_NO", "STRETCH", "SEQUENCE", "TYPE", F.col("NEXT_DAY").alias("DAY")).distinct())
         longer = save_table(longer, "sequence-ends")
-        frequent = save_table(longer.select("CUST_CC_NO", "TYPES").distinct().groupBy("TYPES").agg(F.count("*").alias("CARDS"))
-                              .where(F.col("CARDS") >= least), "sequences")
-        found = frequent if found is None else found.unionByName(frequent)
+        shown = (longer.select("CUST_CC_NO", "SEQUENCE", "TYPE").distinct().groupBy("SEQUENCE", "TYPE").agg(F.count("*").alias("CARDS"))
+                 .where(F.col("CARDS") >= least))
+        frequent = save_table(shown.join(known, "SEQUENCE").join(types, "TYPE").select(
+            "SEQUENCE", "TYPE", F.array_append("TYPES", F.col("TRANSACTION_TYPE")).alias("TYPES"), "CARDS",
+            F.monotonically_increasing_id().alias("LONGER")), "sequences")
+        listed = frequent.select("TYPES", "CARDS")
+        found = listed if found is None else found.unionByName(listed)
         if frequent.isEmpty():
             return found
-        ends = longer.join(frequent.select("TYPES"), "TYPES", "left_semi")
+        ends = (longer.join(frequent.select("SEQUENCE", "TYPE", "LONGER"), ["SEQUENCE", "TYPE"])
+                .select("CUST_CC_NO", F.col("LONGER").alias("SEQUENCE"), "DAY"))
+        known = frequent.select(F.col("LONGER").alias("SEQUENCE"), "TYPES")
 
 
 def txns_by_zip_at_purchase_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardmart.plans import branch_watch, card_use, duplicates, inputs
-from cardmart.session import new_work_dir
+from cardmart.session import new_work_dir, save_table
 from tests.conftest import data_dir
 
 UTC = dt.timezone.utc
@@ -70,6 +70,19 @@ def test_sequences_match_brute_force(spark):
     assert found == expected and max(map(len, found)) >= 3
 
 
+def test_stored_sequence_ends_carry_numbers_not_names(spark, monkeypatch):
+    stored = {}
+
+    def keep(df, name):
+        stored[name] = dict(df.dtypes)
+        return save_table(df, name)
+
+    monkeypatch.setattr(card_use, "save_table", keep)
+    ct = txns(spark, *[(card, day, 1, kind) for card in "ab" for day, kind in (("20180101", "x"), ("20180105", "y"))])
+    assert [tuple(r) for r in card_use.purchase_sequences(ct).collect()] == [(["x", "y"], 2)]
+    assert [name for name, kind in stored["sequence-ends"].items() if kind not in ("bigint", "int")] == ["CUST_CC_NO"]
+
+
 def test_an_outage_that_goes_on_is_found(spark):
     """Ten transactions a day for four weeks, a quiet third Monday, then nothing."""
     days = [dt.date(2019, 1, 7) + dt.timedelta(i) for i in range(28)]
