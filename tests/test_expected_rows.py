@@ -160,3 +160,21 @@ def test_segment_drift_compares_neighbouring_quarters(spark):
     rows = models.holder_segment_drift(ct, ch, k=2).collect()
     assert {r["QUARTER"] for r in rows} <= {"201804", "201901"}
     assert {r["SSN"] for r in rows if r["QUARTER"] == "201901"} == set(range(8))
+
+
+def test_spend_features_read_transactions_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def read(card: str) -> str:
+        reads.add(1)
+        return card
+
+    rows = [("c1", "20180105", "Fuel", Decimal(10)), ("c1", "20180207", "Fuel", Decimal(20)), ("c1", "20180209", "Toys", Decimal(4)),
+            ("c2", "20180101", "Bills", None)]
+    ct = spark.createDataFrame(rows, "CUST_CC_NO string, TIMEID string, TRANSACTION_TYPE string, TRANSACTION_VALUE decimal(10,2)")
+    ch = spark.createDataFrame([(1, "c1"), (2, "c2"), (3, "c1")], "SSN long, CREDIT_CARD_NO string")
+    ct = ct.withColumn("CUST_CC_NO", read.asNondeterministic()("CUST_CC_NO"))
+    found = models.holder_spend_features(ct, ch).select("SSN", "ACTIVE_MONTHS", "FUEL", "OTHER").collect()
+    assert sorted(map(tuple, found)) == [(1, 2, 15.0, 2.0), (2, 1, 0.0, 0.0), (3, 2, 15.0, 2.0)]
+    assert reads.value == len(rows)
