@@ -4,8 +4,11 @@ A row's bucket follows from its key.  Every version is a list of buckets, each w
 folder that holds its rows, their number and a digest of their values.  A merge reads the
 buckets that the delivery falls into, writes their new rows to a fresh folder, and then
 commits a list that names the old folders for all others.  The commit is one file, so a
-merge that fails leaves the version before in place, and all versions stay readable.  Two
-versions are compared by digest first: only buckets that differ are read.
+merge that fails leaves the version before in place, and all versions stay readable.
+
+Merges into a table run one after the other.  They add rows or replace them, and every row
+keeps the time of the merge that brought it.  So two versions differ only in rows merged
+between them: these are looked up in the earlier version, in buckets whose digests differ.
 
 The number of buckets is fixed when a table is first written; choose it so that one bucket
 suits one task.
@@ -20,11 +23,13 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from cardmart.session import save_table
 
 BUCKET = "_bucket"
+MERGED_AT = "_merged_at"
+VERSION_TIME = "%Y%m%dT%H%M%S%f"
 # Rows of one key in a delivery from which on they are reduced before they are moved.
 OFTEN = 10_000
 VERSIONS = "version string, buckets array<struct<bucket: int, path: string, n_rows: long, digest: string>>"
@@ -40,6 +45,7 @@ class BucketedTable:
                  buckets: int = 64) -> None:
         self.spark, self.root, self.schema, self.key, self.buckets = spark, root.rstrip("/"), schema, key, buckets
         self.columns = [column for column in schema.names if column not in unseen]
+        self.stored = StructType([*schema.fields, StructField(MERGED_AT, TimestampType())])
 
     def bucket(self) -> Column:
         return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
@@ -60,11 +66,11 @@ class BucketedTable:
 
     def rows_of(self, entries: list[Row]) -> DataFrame:
         if not entries:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[entry["path"] for entry in entries])
+            return self.spark.createDataFrame([], self.stored)
+        return self.spark.read.schema(self.stored).parquet(*[entry["path"] for entry in entries])
 
     def read(self, version: str | None = None) -> DataFrame:
-        return self.rows_of(list(self.entries(version).values()))
+        return self.rows_of(list(self.entries(version).values())).select(*self.schema.names)
 
     def thinned(self, delivery: DataFrame, latest: Callable[..., DataFrame]) -> DataFrame:
         """The delivery with one row for each key that it repeats very often.
@@ -84,7 +90,7 @@ class BucketedTable:
         tasks, so that they move only once.  If its choice does not depend on their order,
         merging a delivery twice changes nothing.
         """
-        delivery = delivery.select(*self.schema.names)
+        delivery = delivery.select(*self.schema.names, F.lit(dt.datetime.now(dt.timezone.utc)).alias(MERGED_AT))
         known = self.entries()
         touched = [row[0] for row in delivery.select(self.bucket()).distinct().collect()]
         stored = self.rows_of([known[bucket] for bucket in touched if bucket in known])
@@ -97,7 +103,7 @@ class BucketedTable:
                        .agg(F.count("*").alias("n_rows"), F.concat_ws(" ", F.sum(values.cast("decimal(20,0)")), F.bit_xor(values)).alias("digest")))
             known |= {row["bucket"]: Row(bucket=row["bucket"], path=f"{folder}/{BUCKET}={row['bucket']}", n_rows=row["n_rows"],
                                          digest=row["digest"]) for row in written.collect()}
-        version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        version = f"{dt.datetime.now(dt.timezone.utc):{VERSION_TIME}}-{uuid.uuid4().hex[:8]}"
         self.spark.createDataFrame([(version, list(known.values()))], VERSIONS).coalesce(1).write.mode("append").parquet(
             f"{self.root}/_versions")
         return version
@@ -108,13 +114,21 @@ class BucketedTable:
         CHANGE says which; CHANGED_COLUMNS lists an update's differing columns and is NULL
         otherwise.  The other columns are the new row's, for a deletion the old one's.
         """
-        before, after = self.entries(old), self.entries(new)
+        earlier, later = sorted((old, new))
+        before, after = self.entries(earlier), self.entries(later)
         differing = [bucket for bucket in before.keys() | after.keys()
                      if not (bucket in before and bucket in after and before[bucket]["n_rows"] == after[bucket]["n_rows"]
                              and before[bucket]["digest"] == after[bucket]["digest"])]
-        sides = [self.rows_of([side[bucket] for bucket in differing if bucket in side]).select(
-            F.col(self.key), F.struct(*self.columns).alias(name)) for side, name in ((before, "was"), (after, "now"))]
-        both = sides[0].join(sides[1], self.key, "full")
+        stored, merged = (self.rows_of([side[bucket] for bucket in differing if bucket in side]) for side in (before, after))
+        committed = dt.datetime.strptime(earlier.split("-")[0], VERSION_TIME).replace(tzinfo=dt.timezone.utc)
+        # Rows stored without a time may have come with any merge.
+        merged = merged.where(F.col(MERGED_AT).isNull() | (F.col(MERGED_AT) > F.lit(committed)))
+        # Most merged rows are new, so keys are matched before whole rows of the earlier version are moved.
+        keys = save_table(stored.select(self.key).join(merged.select(self.key), self.key, "left_semi"), "replaced-keys")
+        replaced = save_table(stored.join(keys, self.key, "left_semi"), "replaced")
+        first, second = ("was", "now") if earlier == old else ("now", "was")
+        both = merged.select(self.key, F.struct(*self.columns).alias(second)).join(
+            replaced.select(self.key, F.struct(*self.columns).alias(first)), self.key, "left")
         changed = F.filter(F.array(*[F.when(~F.col(f"was.{c}").eqNullSafe(F.col(f"now.{c}")), c) for c in self.columns]),
                            lambda name: name.isNotNull())
         change = F.when(F.col("was").isNull(), "inserted").when(F.col("now").isNull(), "deleted").otherwise("updated")

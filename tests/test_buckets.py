@@ -75,3 +75,21 @@ def test_rows_of_a_bucket_move_once_and_frequent_keys_are_reduced_first(spark, m
     table = warehouse.credit_buckets(spark, new_work_dir(spark, "credit"))
     warehouse.merge_txns(table, raw)
     assert_same_rows(spark_rows(warehouse.stored_txns(table)), spark_rows(load.load_card_txns(raw)))
+
+
+def test_only_rows_merged_between_versions_are_compared(spark):
+    """Made-up deliveries: the last merge corrects one of many transactions and adds another."""
+    table = warehouse.credit_buckets(spark, new_work_dir(spark, "credit"), buckets=1)
+    later = NEW_YEAR + dt.timedelta(days=1)
+    deliveries = ([delivery(i, NEW_YEAR) for i in range(500)], [delivery(7, later, value=3.0), delivery(8, later)],
+                  [delivery(7, later + dt.timedelta(days=1), value=4.0), delivery(900, later)])
+    versions = [warehouse.merge_txns(table, spark.createDataFrame(rows, schemas.RAW_CREDIT)) for rows in deliveries]
+
+    def found(old, new):
+        return {(r["TRANSACTION_ID"], r["CHANGE"], float(r["TRANSACTION_VALUE"])) for r in table.changes(old, new).collect()}
+
+    assert found(versions[0], versions[1]) == {(7, "updated", 3.0)}
+    assert found(versions[0], versions[2]) == {(7, "updated", 4.0), (900, "inserted", 1.0)}
+    assert found(versions[2], versions[1]) == {(7, "updated", 3.0), (900, "deleted", 1.0)}
+    merged = table.rows_of(list(table.entries(versions[2]).values())).groupBy(buckets.MERGED_AT).count()
+    assert sorted(r["count"] for r in merged.collect()) == [1, 2, 498]
