@@ -8,15 +8,17 @@ nearest neighbour shares a long prefix, and where few are alike a short one is
 enough.  Candidates are confirmed on the full shingle sets.
 
 Where more sets share a prefix than neighbours are compared, a set's place beside its
-partner may be taken.  Only sets that lie in such crowded regions in many orders are looked
-at again: once for partners with which they share shingles that are rare among them, and in
-orders drawn anew, until several drawings link nothing more.  Rows are sorted by range, so a
-crowd of any size spreads over many tasks, and the candidates of a round grow with the number
-of sets, never with its square.
+partner may be taken.  Such crowded regions are left to a second step: the sets that lie in
+them in several orders are sorted again together with their shingles, and each is compared
+exactly with hundreds of sets on both sides at once.  From how deep a prefix it has met
+everyone follows the chance that a partner was missed; only sets for which that chance is not
+small enough are sorted once more.  Rows are sorted by range, so a crowd of any size spreads
+over many tasks, and rows grow with the number of sets, never with a crowd's square.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,12 +34,20 @@ from cardmart.session import save_table
 
 HASHES = 128
 ORDERS = 16
-# Later drawings only look at crowded sets, so they can afford more orders.
-LATER_ORDERS = 32
+# Enough orders to meet all but one in 10,000 partners of 0.75 when everyone is met who shares the first value.
+LATER_ORDERS = 8
 # Each set is compared with so many next ones in an order.
 WINDOW = 3
-# A set that is crowded in fewer orders has met every partner of 0.75 in the others, but for one in 10,000.
-CROWDED_ORDERS = 6
+# Partners of 0.75 share a prefix in at least so many orders, but for one pair in 20,000. If they did not
+# meet, both were crowded in all of these.
+CROWDED_ORDERS = 2
+# The chance of having missed a partner of 0.75 at which a crowded set needs no more orders.
+MISSED = 1e-4
+# In a crowd, each set is compared with so many on both sides.
+REACH = 512
+# Shingles whose occurrences are counted at once when a crowd is compared.
+COLUMNS = 4096
+# Sets of which most neighbours are already linked to them never meet everyone; they are done when nothing new is linked.
 QUIET_DRAWINGS = 2
 KEY_VALUES = 8
 MIN_DEPTH = 2
@@ -136,23 +146,27 @@ def ordered_pairs(sets: np.ndarray, first: np.ndarray, second: np.ndarray) -> pd
 def link_neighbours(batches: Iterator[pd.DataFrame], mark_crowded: bool = False) -> Iterator[pd.DataFrame]:
     """Pair each row of a sorted partition with the next ``WINDOW`` if their keys share ``MIN_DEPTH`` values and they look similar.
 
-    With ``mark_crowded``, a row whose region of shared values reaches further is also paired with itself.
+    With ``mark_crowded``, a row whose region of shared values reaches further is paired with itself, and not
+    with other such rows.
     """
     for rows in with_tail(batches, WINDOW + 1):
         keys = np.frombuffer(b"".join(rows["key"]), np.uint32).reshape(len(rows), KEY_VALUES)[:, :MIN_DEPTH]
         sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), HASHES // 2)
         sets, label, order = (rows[c].to_numpy() for c in ("set_id", "label", "forest_order"))
         crowded = np.zeros(len(rows), bool)
-        for step in range(1, min(WINDOW + 1 + mark_crowded, len(rows))):
-            near = np.flatnonzero((keys[step:] == keys[:-step]).all(axis=1) & (order[step:] == order[:-step]))
-            if step > WINDOW:
-                crowded[near] = crowded[near + step] = True
-                continue
-            near = near[label[near] != label[near + step]]
+
+        def neighbours(step: int) -> np.ndarray:
+            return np.flatnonzero((keys[step:] == keys[:-step]).all(axis=1) & (order[step:] == order[:-step]))
+
+        if mark_crowded and len(rows) > WINDOW + 1:
+            far = neighbours(WINDOW + 1)
+            crowded[far] = crowded[far + WINDOW + 1] = True
+            yield ordered_pairs(sets, np.flatnonzero(crowded), np.flatnonzero(crowded))
+        for step in range(1, min(WINDOW + 1, len(rows))):
+            near = neighbours(step)
+            near = near[(label[near] != label[near + step]) & ~(crowded[near] & crowded[near + step])]
             near = near[agreement(sketches[near], sketches[near + step]) >= LEAST_AGREEMENT]
             yield ordered_pairs(sets, near, near + step)
-        if mark_crowded:
-            yield ordered_pairs(sets, crowded, crowded)
 
 
 def candidate_pairs(sets: DataFrame, drawing: int) -> DataFrame:
@@ -171,39 +185,91 @@ def candidate_pairs(sets: DataFrame, drawing: int) -> DataFrame:
     return ordered.mapInPandas(link, "a long, b long").groupBy("a", "b").agg(F.count("*").alias("n"))
 
 
-@F.pandas_udf(T.ArrayType(T.LongType()))
-def unpacked(shingles: pd.Series) -> pd.Series:
-    return pd.Series([np.frombuffer(row, np.int64) for row in shingles])
-
-
-def link_rare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pair the sets of each shingle that few share, in a partition sorted by shingle."""
-    for rows in with_tail(batches, WINDOW + 1):
-        shingle, sets = rows["shingle"].to_numpy(), rows["set_id"].to_numpy()
-        starts = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1]))
-        sizes = np.diff(np.append(starts, len(shingle)))
-        rare = np.repeat(sizes <= WINDOW + 1, sizes)
-        for step in range(1, min(WINDOW + 1, len(rows))):
-            near = np.flatnonzero((shingle[step:] == shingle[:-step]) & rare[step:])
-            yield ordered_pairs(sets, near, near + step)
+def shared_counts(shingles: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of the sets have in common."""
+    _, column, count = np.unique(np.concatenate(shingles), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(shingles)), [len(own) for own in shingles])
+    common = count[column] > 1
+    row, column = row[common], (np.cumsum(count > 1) - 1)[column[common]]
+    by_column = np.argsort(column, kind="stable")
+    row, column = row[by_column], column[by_column]
+    shared = np.zeros((len(shingles), len(shingles)), np.int64)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        low, high = np.searchsorted(column, [start, start + COLUMNS])
+        present = np.zeros((len(shingles), int(column[high - 1]) - start + 1), np.float32)
+        present[row[low:high], column[low:high] - start] = 1
+        shared += (present @ present.T).astype(np.int64)
+    return shared
+
+
+def first_reachable(linked: np.ndarray) -> np.ndarray:
+    """The first row that each row reaches through links."""
+    reached = np.arange(len(linked))
+    while True:
+        further = np.where(linked, reached, len(linked)).min(axis=1)
+        further = further[further]
+        if (further == reached).all():
+            return reached
+        reached = further
+
+
+def chance_met(keys: np.ndarray, order: np.ndarray, share: float) -> np.ndarray:
+    """For each row of a sorted stretch, the chance that a partner of similarity ``share`` lies within its reach.
+
+    Whoever shares more values with a row than the rows at the ends of its reach do lies between them.
+    """
+    place = np.arange(len(keys))
+    depth = np.zeros(len(keys), np.int64)
+    for end in (np.maximum(place - REACH, 0), np.minimum(place + REACH, len(keys) - 1)):
+        same = (keys == keys[end]) & (order == order[end])[:, None]
+        depth = np.maximum(depth, np.logical_and.accumulate(same, axis=1).sum(axis=1))
+    return share ** (depth + 1.0)
 
 
-def rare_pairs(sets: DataFrame, shingles: DataFrame) -> DataFrame:
-    """Pairs (a, b) of ``sets`` that look similar and have a shingle in common that few others among them have.
+def link_crowds(percent: int):
+    """A function that compares the sets of a sorted partition exactly with those within ``REACH``.
 
-    Where many sets are alike, what two have in common beyond the others is rare among them.
+    It gives pairs (a, b) of labels whose sets are linked, directly or through others.  Each set is also
+    paired with itself, ``missed`` being the logarithm of the chance that a partner was not met.
     """
-    @F.pandas_udf("boolean")
-    def alike(left: pd.Series, right: pd.Series) -> pd.Series:
-        own = [np.frombuffer(b"".join(side), np.uint8).reshape(len(side), HASHES // 2) for side in (left, right)]
-        return pd.Series(agreement(*own) >= LEAST_AGREEMENT)
-
-    spread = shingles.join(sets.select("set_id"), "set_id").select("set_id", F.explode(unpacked("shingles")).alias("shingle"))
-    pairs = (spread.repartitionByRange("shingle", "set_id").sortWithinPartitions("shingle", "set_id")
-             .mapInPandas(link_rare, "a long, b long").distinct())
-    known = sets.select("set_id", "sketch")
-    return (pairs.join(known.toDF("a", "sketch_a"), "a").join(known.toDF("b", "sketch_b"), "b")
-            .where(alike("sketch_a", "sketch_b")).select("a", "b"))
+    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            if rows.empty:
+                continue
+            keys = np.frombuffer(b"".join(rows["key"]), np.uint32).reshape(len(rows), KEY_VALUES)
+            label, order = rows["label"].to_numpy(), rows["forest_order"].to_numpy()
+            met = np.minimum(chance_met(keys, order, percent / 100), 1 - 1e-9)
+            yield pd.DataFrame({"a": rows["set_id"], "b": rows["set_id"], "missed": np.log1p(-met)})
+            changes = np.flatnonzero((keys[1:, 0] != keys[:-1, 0]) | (order[1:] != order[:-1])) + 1
+            for first, last in zip(np.append(0, changes), np.append(changes, len(rows))):
+                for start in range(first, max(last - REACH, first + 1), REACH):
+                    block = np.arange(start, min(start + 2 * REACH, last))
+                    block = block[np.argsort(label[block], kind="stable")]
+                    own = label[block]
+                    if own[0] == own[-1]:
+                        continue
+                    shingles = [np.frombuffer(row, np.uint64) for row in rows["shingles"].iloc[block]]
+                    sizes = np.array([len(row) for row in shingles])
+                    shared = shared_counts(shingles)
+                    linked = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
+                    to = own[first_reachable(linked | (own[:, None] == own))]
+                    new = own != to
+                    yield pd.DataFrame({"a": to[new], "b": own[new], "missed": 0.0}).drop_duplicates()
+
+    return link
+
+
+def crowd_links(sets: DataFrame, drawing: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of labels of crowded sets that are linked, from one drawing of sorted orders.
+
+    ``sets`` has columns set_id, signature, shingles and label.  A pair of a set with itself says in
+    ``missed`` the logarithm of the chance that it did not meet a partner.
+    """
+    keyed = sets.select("set_id", "label", "shingles", F.posexplode(sort_keys(drawing)).alias("forest_order", "key"))
+    ordered = (keyed.repartitionByRange("forest_order", "key", "set_id")
+               .sortWithinPartitions("forest_order", "key", "set_id"))
+    return (ordered.mapInPandas(link_crowds(percent), "a long, b long, missed double")
+            .groupBy("a", "b").agg(F.sum("missed").alias("missed")))
 
 
 def confirmed_pairs(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
@@ -216,6 +282,12 @@ def confirmed_pairs(pairs: DataFrame, shingles: DataFrame, percent: int) -> Data
             .where(similar_sets(percent)("shingles_a", "shingles_b")).select("a", "b"))
 
 
+def joined_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The sets' labels (set_id, label) after linked labels have become one."""
+    moved = connected_components(links).toDF("label", "to")
+    return save_table(labels.join(moved, "label", "left").select("set_id", F.coalesce("to", "label").alias("label")), "labels")
+
+
 def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     """The near-duplicate group of every document.
 
@@ -250,30 +322,25 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
              .select("set_id", "text").dropDuplicates(["set_id"]))
     shingles = save_table(texts.select("set_id", shingle_bytes("text").alias("shingles")), "shingles")
 
-    labelled = touched.select("set_id", "signature", "sketch", "crowded", F.col("set_id").alias("label"))
-    drawing, quiet, compared = 0, 0, pairs
-    while quiet < QUIET_DRAWINGS:
-        found = save_table(confirmed_pairs(pairs, shingles, percent), "similar")
+    found = save_table(confirmed_pairs(pairs, shingles, percent), "similar")
+    labels = joined_labels(touched.select("set_id", F.col("set_id").alias("label")), found)
+    crowd = save_table(touched.where("crowded").select("set_id", "signature", F.lit(0.0).alias("missed"))
+                       .join(shingles, "set_id"), "crowd")
+    drawing, quiet = 1, 0
+    while quiet < QUIET_DRAWINGS and not crowd.isEmpty():
+        met = save_table(crowd_links(crowd.join(labels, "set_id"), drawing, percent), "met")
+        found = met.where("a != b").select("a", "b")
         if found.isEmpty():
-            quiet += drawing > 0
+            quiet += 1
         else:
             quiet = 0
-            label = labelled.select("set_id", "label")
-            moved = connected_components(found.join(label.toDF("a", "label_a"), "a").join(label.toDF("b", "label_b"), "b")
-                                         .select("label_a", "label_b")).toDF("label", "to")
-            labelled = save_table(labelled.join(moved, "label", "left").select(
-                "set_id", "signature", "sketch", "crowded", F.coalesce("to", "label").alias("label")), "labelled")
+            labels = joined_labels(labels, found)
+        chances = met.where("a = b").select(F.col("a").alias("set_id"), F.col("missed").alias("more"))
+        crowd = save_table(crowd.join(chances, "set_id").withColumn("missed", F.col("missed") + F.col("more")).drop("more")
+                           .where(F.col("missed") > math.log(MISSED)), "crowd")
         drawing += 1
-        open_sets = labelled.where("crowded")
-        if open_sets.isEmpty():
-            break
-        more = candidate_pairs(open_sets, drawing).where("a != b").select("a", "b")
-        if drawing == 1:
-            more = more.union(rare_pairs(open_sets, shingles)).distinct()
-        pairs = save_table(more.join(compared, ["a", "b"], "left_anti"), "pairs")
-        compared = compared.union(pairs)
-
-    grouped = sets.select("set_id", "first_id").join(labelled.select("set_id", "label"), "set_id", "left")
+
+    grouped = sets.select("set_id", "first_id").join(labels, "set_id", "left")
     grouped = grouped.select("set_id", "first_id", F.coalesce("label", "set_id").alias("label"))
     smallest = grouped.groupBy("label").agg(F.min("first_id").alias("component_id"))
     groups = save_table(grouped.join(smallest, "label").select("set_id", "component_id", F.col("label").alias("group_key")), "groups")

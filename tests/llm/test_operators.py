@@ -85,6 +85,25 @@ def test_orders_drawn_later_give_only_pairs_of_different_sets(spark):
     assert later.where("a = b").isEmpty() and not later.isEmpty()
 
 
+def test_crowded_sets_are_compared_once_and_exactly(spark):
+    """Made-up texts: 300 that are alike and 300 that are 0.741 alike, so that only the first are linked."""
+    rng = random.Random(8)
+    alike, apart = prose(rng, 204), prose(rng, 204)
+    texts = [(" ".join(alike + [f"own{i}"]),) for i in range(300)]
+    texts += [(" ".join(apart + [f"w{i}x{j}" for j in range(35)]),) for i in range(300)]
+    sets = spark.createDataFrame(texts, "text string").select(
+        minhash_forest.describe_text("text").alias("d"), minhash_forest.shingle_bytes("text").alias("shingles"))
+    sets = sets.select("d.set_id", "d.signature", "shingles", F.col("d.set_id").alias("label"),
+                       minhash_forest.sketch("d.signature").alias("sketch")).cache()
+    first = minhash_forest.candidate_pairs(sets, 0)
+    assert first.where("a = b").count() == 600 and first.where("a != b").count() < 60
+    met = minhash_forest.crowd_links(sets, 1, 75)
+    links = met.where("a != b").select("a", "b").collect()
+    assert 299 <= len(links) < 300 * minhash_forest.LATER_ORDERS
+    assert len({label for link in links for label in link}) == 300
+    assert met.where("a = b").count() == 600
+
+
 def test_one_of_each_group_stays(documents):
     kept = minhash_forest.one_of_each_group(documents)
     assert kept.columns == documents.columns
