@@ -49,6 +49,8 @@ REACH = 512
 COLUMNS = 4096
 # Sets of which most neighbours are already linked to them never meet everyone; they are done when nothing new is linked.
 QUIET_DRAWINGS = 2
+# Bits in one of Spark's bitmaps.
+BITMAP_BITS = 32768
 KEY_VALUES = 8
 MIN_DEPTH = 2
 # Estimated similarity below which a pair is not compared in full; a pair of 0.75 is
@@ -76,6 +78,30 @@ def shingle_bytes(texts: pd.Series) -> pd.Series:
     return pd.Series([shingle_set(text).tobytes() for text in texts], dtype=object)
 
 
+@F.pandas_udf(T.BinaryType())
+def signature_of(shingles: pd.Series) -> pd.Series:
+    """The MinHash values of stored shingle sets."""
+    seeds = hash_seeds(HASHES)
+    return pd.Series([minhash(np.frombuffer(row, np.uint64), seeds).tobytes() for row in shingles], dtype=object)
+
+
+def possibly_in(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
+    """``rows`` without nearly all whose hash in ``column`` is not among the one column of ``values``.
+
+    Sixteen bits for each value tell which hashes occur, few enough to be sent to every task, so
+    that a join after this moves few rows that find no partner.
+    """
+    slots = BITMAP_BITS * (1 + 16 * values.count() // BITMAP_BITS)
+    value = F.pmod(F.col(values.columns[0]), F.lit(slots))
+    bitmaps = (values.select(F.floor(value / BITMAP_BITS).alias("_part"), (value % BITMAP_BITS).alias("_bit"))
+               .groupBy("_part").agg(F.bitmap_construct_agg("_bit").alias("_bits")))
+    slot = F.pmod(F.col(column), F.lit(slots))
+    bit = slot % BITMAP_BITS
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return (rows.join(F.broadcast(bitmaps), F.floor(slot / BITMAP_BITS) == F.col("_part"))
+            .where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*rows.columns))
+
+
 def similar_sets(percent: int):
     """A column function: is 100 * intersection at least ``percent`` * union of two stored shingle sets?"""
 
@@ -314,18 +340,18 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     pairs = drawn.where("a != b").select("a", "b")
     crowded = drawn.where((F.col("a") == F.col("b")) & (F.col("n") >= CROWDED_ORDERS)).select(F.col("a").alias("set_id"))
     touched = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).union(crowded).distinct()
-    touched = save_table(sets.join(touched, "set_id").join(crowded.withColumn("crowded", F.lit(True)), "set_id", "left"), "candidates")
+    touched = save_table(sets.select("set_id", "sample").join(touched, "set_id").join(crowded.withColumn("crowded", F.lit(True)), "set_id", "left"), "candidates")
     wanted = save_table(touched.select("set_id", F.col("sample.doc_id").alias("_doc"), F.col("sample.text_id").alias("_text")),
                         "wanted")
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("_text"))
-    texts = (texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["_doc"]) & (texts["_text"] == wanted["_text"]))
+    texts = (possibly_in(texts, "_text", wanted.select("_text")).join(wanted, texts["doc_id"].eqNullSafe(wanted["_doc"]) & (texts["_text"] == wanted["_text"]))
              .select("set_id", "text").dropDuplicates(["set_id"]))
     shingles = save_table(texts.select("set_id", shingle_bytes("text").alias("shingles")), "shingles")
 
     found = save_table(confirmed_pairs(pairs, shingles, percent), "similar")
     labels = joined_labels(touched.select("set_id", F.col("set_id").alias("label")), found)
-    crowd = save_table(touched.where("crowded").select("set_id", "signature", F.lit(0.0).alias("missed"))
-                       .join(shingles, "set_id"), "crowd")
+    crowd = save_table(shingles.join(touched.where("crowded").select("set_id"), "set_id")
+                       .select("set_id", "shingles", signature_of("shingles").alias("signature"), F.lit(0.0).alias("missed")), "crowd")
     drawing, quiet = 1, 0
     while quiet < QUIET_DRAWINGS and not crowd.isEmpty():
         met = save_table(crowd_links(crowd.join(labels, "set_id"), drawing, percent), "met")

@@ -104,6 +104,14 @@ def test_crowded_sets_are_compared_once_and_exactly(spark):
     assert met.where("a = b").count() == 600
 
 
+def test_rows_without_a_partner_are_left_out_before_a_join(spark):
+    rows = spark.range(100000).select("id", F.xxhash64("id").alias("hash"))
+    wanted = rows.where("id % 20 = 0").select("hash")
+    left = minhash_forest.possibly_in(rows, "hash", wanted)
+    assert left.where("id % 20 = 0").count() == 5000 and left.count() < 15000
+    assert minhash_forest.possibly_in(rows, "hash", wanted.limit(0)).isEmpty()
+
+
 def test_one_of_each_group_stays(documents):
     kept = minhash_forest.one_of_each_group(documents)
     assert kept.columns == documents.columns
