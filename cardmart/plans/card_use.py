purchase_sequences: look back over a card's days instead of joining them

Symptom: Every length of sequence joined all days of a card with each other and then removed millions of repeats.
Evidence: On 4,053,333 transactions it read 58.5 million rows, shuffled 1,046 MB and took 1,635 CPU seconds per GB of input; most of that went into these joins, which ran once more for a length that could hold no frequent sequence.
Fix: A window collects the sequences that ended in the last days, so no pair of days comes up twice. Only sequences that are frequent without their first and without their last type are followed, and each transaction's date is parsed once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2516 -> 1577 s, shuffle 11.30 -> 7.44 GB, spill 0.00 -> 0.00 GB, read 4.17 -> 3.19 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 1275 -> 537 MB; at 6 GB of input CPU 14130 -> 8150 s, shuffle 68.54 -> 45.03 GB, spill 6.93 -> 1.23 GB, read 25.46 -> 19.13 GB, longest task 41 -> 38 s, peak JVM execution memory of a task 1174 -> 839 MB; with hot keys, at 1 GB of input CPU 2519 -> 1561 s, shuffle 11.30 -> 7.44 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 3.19 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 1275 -> 537 MB.

@@ -80,26 +80,27 @@ def purchase_sequences(ct: DataFrame, gap: int = 30, share: float = 0.05) -> Dat
     ``gap`` days after the one before.  Listed are sequences of at least two cards and
     ``share`` of all cards.  They are found length by length: only the days on which a
     frequent sequence ended on a card are carried on, and a sequence can only be frequent
-    if it is without its last type.  A card's days are dealt over tasks by stretches of
-    ``gap`` days.
+    if it is without its last type and without its first.  However often a card is used,
+    it has one row for each day and type or sequence.
     """
-    days = (ct.select("CUST_CC_NO", "TRANSACTION_TYPE", date_key_to_date("TIMEID").alias("DAY")).dropna().distinct())
-    days = save_table(days.select("CUST_CC_NO", "TRANSACTION_TYPE", F.unix_date("DAY").alias("DAY")), "type-days")
+    days = (ct.where("CUST_CC_NO IS NOT NULL AND TRANSACTION_TYPE IS NOT NULL")
+            .select("CUST_CC_NO", "TRANSACTION_TYPE", F.unix_date(date_key_to_date("TIMEID")).alias("DAY")).distinct())
+    # Dates that do not exist are dropped after this: a filter before it would parse each transaction's date several times.
+    days = save_table(days, "type-days").where("DAY IS NOT NULL")
     least = max(2, days.select("CUST_CC_NO").distinct().count() * share)
     # Rows carry a number for their type and sequence; the names are kept once.
     types = save_table(days.select("TRANSACTION_TYPE").distinct().withColumn("TYPE", F.monotonically_increasing_id()), "types")
-    numbered = days.join(types, "TRANSACTION_TYPE")
-    following = numbered.select("CUST_CC_NO", "TYPE", F.col("DAY").alias("NEXT_DAY"), F.floor(F.col("DAY") / gap).alias("STRETCH"))
-    ends = numbered.select("CUST_CC_NO", F.col("TYPE").alias("SEQUENCE"), "DAY")
+    used = days.join(types, "TRANSACTION_TYPE").select("CUST_CC_NO", "DAY", "TYPE")
     known = types.select(F.col("TYPE").alias("SEQUENCE"), F.array("TRANSACTION_TYPE").alias("TYPES"))
-    found = None
+    before = Window.partitionBy("CUST_CC_NO").orderBy("DAY").rangeBetween(-gap, -1)
+    # A row is a type used on a day, the end of a sequence on a day, or, at first, both.
+    steps = used.withColumn("SEQUENCE", F.col("TYPE"))
+    found = candidates = None
     while True:
-        here = F.floor(F.col("DAY") / gap)
-        open_ends = ends.withColumn("STRETCH", F.explode(F.array(here, here + 1)))
-        # The stretch follows from the day; with it, equal rows are found where the join has put them.
-        longer = (open_ends.join(following, ["CUST_CC_NO", "STRETCH"])
-                  .where((F.col("NEXT_DAY") > F.col("DAY")) & (F.col("NEXT_DAY") <= F.col("DAY") + gap))
-                  .select("CUST_CC_NO", "STRETCH", "SEQUENCE", "TYPE", F.col("NEXT_DAY").alias("DAY")).distinct())
+        longer = (steps.select("CUST_CC_NO", "DAY", "TYPE", F.collect_set("SEQUENCE").over(before).alias("ENDED")).where("TYPE IS NOT NULL")
+                  .select("CUST_CC_NO", F.explode("ENDED").alias("SEQUENCE"), "TYPE", "DAY"))
+        if candidates is not None:
+            longer = longer.join(candidates, ["SEQUENCE", "TYPE"], "left_semi")
         longer = save_table(longer, "sequence-ends")
         shown = (longer.select("CUST_CC_NO", "SEQUENCE", "TYPE").distinct().groupBy("SEQUENCE", "TYPE").agg(F.count("*").alias("CARDS"))
                  .where(F.col("CARDS") >= least))
@@ -108,10 +109,14 @@ def purchase_sequences(ct: DataFrame, gap: int = 30, share: float = 0.05) -> Dat
             F.monotonically_increasing_id().alias("LONGER")), "sequences")
         listed = frequent.select("TYPES", "CARDS")
         found = listed if found is None else found.unionByName(listed)
-        if frequent.isEmpty():
+        without_first = frequent.select(F.col("LONGER").alias("SEQUENCE"), F.expr("slice(TYPES, 2, size(TYPES) - 1)").alias("SHARED"))
+        without_last = frequent.select("TYPE", F.expr("slice(TYPES, 1, size(TYPES) - 1)").alias("SHARED"))
+        candidates = save_table(without_first.join(without_last, "SHARED").select("SEQUENCE", "TYPE"), "sequence-candidates")
+        if candidates.isEmpty():
             return found
         ends = (longer.join(frequent.select("SEQUENCE", "TYPE", "LONGER"), ["SEQUENCE", "TYPE"])
-                .select("CUST_CC_NO", F.col("LONGER").alias("SEQUENCE"), "DAY"))
+                .select("CUST_CC_NO", "DAY", F.col("LONGER").alias("SEQUENCE")))
+        steps = used.unionByName(ends, allowMissingColumns=True)
         known = frequent.select(F.col("LONGER").alias("SEQUENCE"), "TYPES")
 
 

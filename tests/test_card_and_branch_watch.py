@@ -83,6 +83,22 @@ def test_stored_sequence_ends_carry_numbers_not_names(spark, monkeypatch):
     assert [name for name, kind in stored["sequence-ends"].items() if kind not in ("bigint", "int")] == ["CUST_CC_NO"]
 
 
+def test_lengths_without_a_possible_sequence_are_not_searched(spark, monkeypatch):
+    """After x then y nothing that begins with y is frequent, so no sequence of three can be."""
+    stored = []
+
+    def keep(df, name):
+        stored.append(name)
+        return save_table(df, name)
+
+    monkeypatch.setattr(card_use, "save_table", keep)
+    days = (("20180101", "x"), ("20180101", "x"), ("20180105", "y"), ("20180230", "y"), (None, "x"), ("20180106", None))
+    ct = txns(spark, *[(card, day, 1, kind) for card in ("a", "b", None) for day, kind in days])
+    assert [tuple(r) for r in card_use.purchase_sequences(ct).collect()] == [(["x", "y"], 2)]
+    assert stored.count("sequence-ends") == 1
+    assert card_use.purchase_sequences(ct.limit(0)).isEmpty()
+
+
 def test_an_outage_that_goes_on_is_found(spark):
     """Ten transactions a day for four weeks, a quiet third Monday, then nothing."""
     days = [dt.date(2019, 1, 7) + dt.timedelta(i) for i in range(28)]
