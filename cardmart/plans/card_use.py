card_trips: deal daily sums by card once

Symptom: The same rows were shuffled again for each look at a card's home states, for the sums per day and for their order.
Evidence: On 4,053,333 transactions it had shuffled 753 MB when it was stopped for using too much disk; on 405,333 it wrote 66 MB and read 70 MB. With joins too large to broadcast, the plan had nine shuffles after loading.
Fix: Sums per card, day and state are dealt by card once, and the home states, the order of days and the trips all use that layout. Home states are joined once, and each transaction's date is parsed once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1739 -> 1166 s, shuffle 8.35 -> 5.34 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 22 -> 30 s, peak JVM execution memory of a task 537 -> 675 MB; at 6 GB of input CPU 8474 -> 4884 s, shuffle 50.29 -> 31.75 GB, spill 0.00 -> 0.00 GB, read 5.72 -> 5.72 GB, longest task 19 -> 27 s, peak JVM execution memory of a task 673 -> 675 MB; with hot keys, at 1 GB of input CPU 1761 -> 1131 s, shuffle 7.52 -> 5.32 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 27 -> 31 s, peak JVM execution memory of a task 537 -> 675 MB.

@@ -50,27 +50,26 @@ def card_trips(ct: DataFrame, ch: DataFrame, br: DataFrame, gap: int = 7) -> Dat
     """
     state = F.upper(strip_ws("STATE"))
     homes = (ch.select(F.col("CREDIT_CARD_NO").alias("CUST_CC_NO"), F.col("CUST_STATE").alias("STATE"))
-             .where("CUST_CC_NO IS NOT NULL AND STATE IS NOT NULL").select("CUST_CC_NO", state.alias("STATE")).distinct())
+             .where("CUST_CC_NO IS NOT NULL AND STATE IS NOT NULL").groupBy("CUST_CC_NO").agg(F.collect_set(state).alias("HOMES")))
     places = br.select("BRANCH_CODE", F.col("BRANCH_STATE").alias("STATE")).where("STATE IS NOT NULL").select("BRANCH_CODE", state.alias("STATE"))
-    used = (ct.select("CUST_CC_NO", "BRANCH_CODE", "TRANSACTION_VALUE", date_key_to_date("TIMEID").alias("DAY"))
-            .where("CUST_CC_NO IS NOT NULL AND DAY IS NOT NULL").groupBy("CUST_CC_NO", "DAY", "BRANCH_CODE")
-            .agg(F.count("*").alias("N"), F.sum("TRANSACTION_VALUE").alias("V")).join(places, "BRANCH_CODE"))
-    at_home = F.col("HOME").isNotNull()
-    placed = (used.join(homes.select("CUST_CC_NO").distinct(), "CUST_CC_NO")
-              .join(homes.withColumn("HOME", F.lit(True)), ["CUST_CC_NO", "STATE"], "left"))
-    days = placed.groupBy("CUST_CC_NO", "DAY").agg(
-        F.max(at_home.cast("int")).alias("HOME"), F.sum(F.when(~at_home, F.col("N"))).alias("N"),
-        F.sum(F.when(~at_home, F.col("V"))).alias("V"), F.collect_set(F.when(~at_home, F.col("STATE"))).alias("STATES"))
+    used = (ct.select("CUST_CC_NO", "BRANCH_CODE", "TRANSACTION_VALUE", F.unix_date(date_key_to_date("TIMEID")).alias("DAY"))
+            .where("CUST_CC_NO IS NOT NULL").join(places, "BRANCH_CODE").groupBy("CUST_CC_NO", "DAY", "STATE")
+            .agg(F.count("*").alias("N"), F.sum("TRANSACTION_VALUE").alias("V")))
+    # Dealt by card once, the rows stay in place for all that follows.
+    placed = (used.repartition("CUST_CC_NO").join(homes, "CUST_CC_NO")
+              .select("CUST_CC_NO", "DAY", "STATE", "N", "V", F.array_contains("HOMES", F.col("STATE")).alias("HOME")))
 
     in_order = Window.partitionBy("CUST_CC_NO").orderBy("DAY")
-    away = (days.withColumn("HOMES", F.sum("HOME").over(in_order)).where("N IS NOT NULL")
-            .withColumn("LAST_AWAY", F.lag("DAY").over(in_order)).withColumn("LAST_HOMES", F.lag("HOMES").over(in_order)))
-    starts = (F.col("LAST_AWAY").isNull() | (F.datediff("DAY", "LAST_AWAY") > gap)
-              | (F.col("HOMES") - F.col("HOME") > F.col("LAST_HOMES")))
-    return (away.withColumn("TRIP", F.sum(starts.cast("int")).over(in_order)).groupBy("CUST_CC_NO", "TRIP").agg(
-        F.min("DAY").alias("FIRST_DAY"), F.max("DAY").alias("LAST_DAY"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("STATES")))).alias("STATES"),
-        F.sum("N").alias("TRANSACTION_COUNT"), F.sum("V").cast(schemas.MONEY_SUM).alias("TOTAL_VALUE")).drop("TRIP"))
+    earlier = in_order.rangeBetween(Window.unboundedPreceding, -1)
+    # A filter on the date before this would parse each transaction's date several times.
+    away = placed.select("*", F.max(F.when(F.col("HOME"), F.col("DAY"))).over(earlier).alias("LAST_HOME"),
+                         F.max(F.when(~F.col("HOME"), F.col("DAY"))).over(earlier).alias("LAST_AWAY")).where("NOT HOME AND DAY IS NOT NULL")
+    starts = F.col("LAST_AWAY").isNull() | (F.col("DAY") - F.col("LAST_AWAY") > gap) | (F.col("LAST_HOME") > F.col("LAST_AWAY"))
+    trips = away.withColumn("START", F.max(F.when(starts, F.col("DAY"))).over(in_order)).groupBy("CUST_CC_NO", "START")
+    return trips.agg(
+        F.date_from_unix_date(F.min("DAY")).alias("FIRST_DAY"), F.date_from_unix_date(F.max("DAY")).alias("LAST_DAY"),
+        F.array_sort(F.collect_set("STATE")).alias("STATES"), F.sum("N").alias("TRANSACTION_COUNT"),
+        F.sum("V").cast(schemas.MONEY_SUM).alias("TOTAL_VALUE")).drop("START")
 
 
 def purchase_sequences(ct: DataFrame, gap: int = 30, share: float = 0.05) -> DataFrame:

@@ -47,6 +47,25 @@ def test_trips_end_at_home_or_after_a_gap(spark):
                                          ("a", january[20], january[20], ["CA"], 1, None)]
 
 
+def test_trips_move_days_to_their_card_once(spark):
+    """Rows without a card, a real date or a known branch, and repeated ones, change no trip's days."""
+    odd = [(None, "20180102", 1, "x"), ("a", "20180230", 1, "x"), ("a", None, 2, "x"), ("a", "20180102", 9, "x")]
+    ct = txns(spark, *odd, ("a", "20180101", 2, "x"), ("a", "20180101", 2, "x"), ("a", "20180104", 2, "x"), *odd)
+    ch = spark.createDataFrame([("a", "NY"), ("a", "ny"), (None, "NJ")], "CREDIT_CARD_NO string, CUST_STATE string")
+    br = spark.createDataFrame([(1, "NY"), (2, "NJ")], "BRANCH_CODE long, BRANCH_STATE string")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        found = card_use.card_trips(ct, ch, br)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert [tuple(r) for r in found.collect()] == [("a", dt.date(2018, 1, 1), dt.date(2018, 1, 4), ["NJ"], 3, Decimal(3))]
+    finally:
+        spark.conf.set(limit, usual)
+    # Both sides of the branch join, the daily sums, and the days and home states of each card.
+    assert plan.count("Exchange hashpartitioning") == 5
+
+
 def shows(days: list[tuple[int, str]], types: tuple[str, ...], gap: int) -> bool:
     ends = {day for day, kind in days if kind == types[0]}
     for wanted in types[1:]:
