@@ -127,6 +127,18 @@ def test_an_outage_that_goes_on_is_found(spark):
     assert [tuple(r) for r in found] == [(1, days[14], 2, 10), (1, dt.date(2019, 2, 4), 0, 10), (1, dt.date(2019, 2, 5), 0, 10)]
 
 
+def test_quiet_days_count_transactions_once(spark):
+    """Dates outside the period or the calendar, and rows without a branch, neither open a branch nor count."""
+    days = [dt.date(2019, 1, 7) + dt.timedelta(i) for i in range(0, 28, 7)]
+    rows = [("c", f"{day:%Y%m%d}", 1, "x") for day in days for _ in range(1 if day == days[2] else 8)]
+    odd = [("c", "20181203", 1, "x"), ("c", "20190230", 1, "x"), ("c", None, 1, "x"), ("c", "20190401", 1, "x"), ("c", "20190107", None, "x")]
+    br = spark.createDataFrame([(1,), (2,)], "BRANCH_CODE long")
+    found = branch_watch.branch_quiet_days(txns(spark, *rows, *odd), br, first="2019-01-01", last="2019-02-04")
+    assert sorted(tuple(r) for r in found.collect()) == [(1, days[2], 1, 8), (1, dt.date(2019, 2, 4), 0, 8)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LogicalRDD") == 2
+
+
 def test_forecasts_look_only_back(spark):
     months = [f"{2016 + i // 12}{i % 12 + 1:02d}" for i in range(30)]
     values = [100 + 40 * (i % 12 == 11) for i in range(30)]
